@@ -38,6 +38,10 @@ alerts AS (SELECT sensor_id, line_no, read_at, 5 AS streak FROM l
 
 
 SENSOR_ALERT_JOB = f"""WITH {PARSED_CTE}, {_streak('line_no')}
+SELECT sensor_id, line_no, read_at, streak,
+       'sensor ' || sensor_id || ' read above 50 degrees 5 times in a row' AS message FROM alerts"""
+
+STREAK_ALERTS = f"""WITH {PARSED_CTE}, {_streak('line_no')}
 SELECT sensor_id, line_no, read_at, streak FROM alerts"""
 
 STREAK_ALERTS_EVENT_ORDER = f"""WITH {PARSED_CTE}, {_streak('read_at, line_no')}

@@ -81,3 +81,6 @@ d AS (SELECT client_id, CAST(received_at AS DATE) AS day, count(DISTINCT token)
       FROM tokens GROUP BY ALL)
 SELECT l.client_id, l.day, l.lines, l.blank_lines, l.tokens, coalesce(d.distinct_tokens, 0) AS distinct_tokens
 FROM l LEFT JOIN d ON d.client_id = l.client_id AND d.day = l.day"""
+
+TEXT_LINES = """
+SELECT line_id, received_at, client_id, value FROM text_lines"""

@@ -41,8 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
     Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set on
-    the context). Raises when neither is set: a machine-local folder would not
-    survive the loss of an executor.
+    the context). On a cluster it must be set: a machine-local folder would not
+    survive the loss of an executor, so this raises. Only under a ``local``
+    master, where every executor runs on this machine, is a fresh local
+    folder taken when nothing is set.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
@@ -51,9 +53,13 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             base = None
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder shared by all executors"
+            )
+        base = tempfile.mkdtemp(prefix="keyweave-checkpoints-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
     return base.rstrip("/")
 
 

@@ -1,0 +1,82 @@
+"""Stateful processors for ``transformWithStateInPandas``.
+
+Each processor keeps the smallest state that carries its operator across
+micro-batches and restarts, and does its per-batch work with numpy over the
+key's rows of that batch.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+COUNTER = T.StructType([T.StructField("count", T.IntegerType())])
+
+ALERT_SCHEMA = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("read_at", T.TimestampType()),
+    T.StructField("streak", T.IntegerType()),
+    T.StructField("message", T.StringType()),
+])
+
+
+def streak_positions(breach: np.ndarray, carried: int) -> np.ndarray:
+    """Position of every row in its run of consecutive breaches (0 for a
+    non-breach), where the first run continues a run of ``carried``."""
+    idx = np.arange(len(breach))
+    last_nb = np.maximum.accumulate(np.where(~breach, idx, -1))
+    pos = idx - last_nb
+    pos = np.where(breach, pos, 0)
+    return np.where(breach & (last_nb < 0), pos + carried, pos)
+
+
+class StreakCounter(StatefulProcessor):
+    """Per-sensor counter of consecutive readings above a threshold.
+
+    The counter rises on a breach, returns to 0 on any other reading, and
+    emits an alert and returns to 0 when it reaches ``n``. Rows of a key are
+    taken in ``line_no`` order within each micro-batch; micro-batches arrive
+    in line order. State: one integer per sensor (absent when 0). The state
+    can be seeded from an exported table through ``initialState``.
+    """
+
+    def __init__(self, threshold: int = 50, n: int = 5, message_format: str = ""):
+        self.threshold = threshold
+        self.n = n
+        self.message_format = message_format or "sensor {} read above {} degrees {} times in a row"
+
+    def init(self, handle) -> None:
+        self.count = handle.getValueState("count", COUNTER)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True).sort_values("line_no", kind="stable")
+        carried = int(self.count.get()[0]) if self.count.exists() else 0
+        breach = (pdf["temperature"].to_numpy() > self.threshold)
+        pos = streak_positions(breach, carried)
+        fire = breach & (pos > 0) & (pos % self.n == 0)
+        last = int(pos[-1] % self.n) if len(pos) and breach[-1] else 0
+        if last:
+            self.count.update((last,))
+        else:
+            self.count.clear()
+        hits = pdf[fire]
+        if len(hits):
+            sensor = key[0]
+            yield pd.DataFrame({
+                "sensor_id": hits["sensor_id"].to_numpy(),
+                "line_no": hits["line_no"].to_numpy(),
+                "read_at": hits["read_at"].to_numpy(),
+                "streak": np.full(len(hits), self.n, dtype=np.int32),
+                "message": [self.message_format.format(sensor, self.threshold, self.n)] * len(hits),
+            })
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        value = int(initialState["count"].iloc[0])
+        if value:
+            self.count.update((value,))
+
+    def close(self) -> None:
+        pass
