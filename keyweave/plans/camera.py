@@ -20,6 +20,7 @@ from keyweave.operators.scan import millis_chunk
 from keyweave.operators.sequences import next_value, previous_value, sessions
 from keyweave.operators.windows import (fill_empty_windows, periodic_status, sliding_sums,
                                         tumbling)
+from keyweave.session import stage
 from keyweave.sources.tables import read_table
 
 SECOND = 1_000_000
@@ -35,6 +36,12 @@ def frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame_ops.camera_frames(messages(spark, data_dir))
 
 
+def staged_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames written once to the shared folder, for plans that read
+    them along several branches."""
+    return stage(frames(spark, data_dir), "frames")
+
+
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined messages: msg_id, msg_key, received_at, payload, reason."""
     return frame_ops.camera_rejects(messages(spark, data_dir))
@@ -164,7 +171,7 @@ def filled_windows(spark: SparkSession, data_dir: str, size_s: int = 10,
                    idle_s: int = 300) -> DataFrame:
     """Frames and riders per camera window, empty windows inside active
     spells included with zeros."""
-    return fill_empty_windows(frames(spark, data_dir), ["camera_id"], "ts", size_s * SECOND,
+    return fill_empty_windows(staged_frames(spark, data_dir), ["camera_id"], "ts", size_s * SECOND,
                               idle_s * SECOND,
                               {"frames": F.count(F.lit(1)),
                                "riders": F.sum(F.col("pass_count").cast("bigint"))})
@@ -198,7 +205,7 @@ def classify_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def debounced(spark: SparkSession, data_dir: str, threshold: int = 1, peak_frames: int = 3,
               valley_frames: int = 10) -> DataFrame:
     """Rides with fixed settings for every camera."""
-    classified = ride_ops.classify_fixed(frames(spark, data_dir), threshold)
+    classified = ride_ops.classify_fixed(staged_frames(spark, data_dir), threshold)
     return ride_ops.debounced_rides(classified, peak_frames, valley_frames) \
         .select("camera_id", "start_time", "end_time", "riders")
 
@@ -207,7 +214,7 @@ def profile_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides with each camera's profile: camera_id, start_time, end_time,
     riders, closed_at. Cameras missing from the registry are skipped."""
     settings, thresholds = _profiles(spark, data_dir)
-    classified = ride_ops.classify_hourly(frames(spark, data_dir), settings, thresholds, None)
+    classified = ride_ops.classify_hourly(staged_frames(spark, data_dir), settings, thresholds, None)
     return ride_ops.debounced_rides(classified, F.col("peak_frames"), F.col("valley_frames"))
 
 
@@ -264,7 +271,7 @@ def site_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactivity(spark: SparkSession, data_dir: str, gap_s: int = 10) -> DataFrame:
     """A report per silence: no next frame within ``gap_s`` after a frame."""
-    f = frames(spark, data_dir).select("camera_id", "ts")
+    f = staged_frames(spark, data_dir).select("camera_id", "ts")
     nxt = next_value(f, ["camera_id"], ["ts"], millis_chunk(F.col("ts")), "ts", "_next")
     gap = gap_s * SECOND
     due = F.col("_next").isNull() | (F.unix_micros("_next") - F.unix_micros("ts") > gap)
@@ -273,7 +280,7 @@ def inactivity(spark: SparkSession, data_dir: str, gap_s: int = 10) -> DataFrame
 
 
 def camera_sessions(spark: SparkSession, data_dir: str, gap_s: int = 10) -> DataFrame:
-    f = frames(spark, data_dir).select("camera_id", "ts", "pass_count")
+    f = staged_frames(spark, data_dir).select("camera_id", "ts", "pass_count")
     tagged = sessions(f, ["camera_id"], "ts", millis_chunk(F.col("ts")), gap_s * SECOND,
                       "started_at")
     return tagged.groupBy("camera_id", "started_at").agg(
@@ -290,7 +297,7 @@ def ride_departures(spark: SparkSession, data_dir: str, span_s: int = 10,
 
 def coded_ride_cycles(spark: SparkSession, data_dir: str, threshold: int = 1, peaks: int = 3,
                       valleys: int = 10) -> DataFrame:
-    return ride_ops.coded_cycles(frames(spark, data_dir), threshold, peaks, valleys)
+    return ride_ops.coded_cycles(staged_frames(spark, data_dir), threshold, peaks, valleys)
 
 
 def event_timers(spark: SparkSession, data_dir: str, delay_s: int = 5) -> DataFrame:

@@ -92,6 +92,11 @@ SELECT camera_id, time_bucket(INTERVAL 10 SECOND, ts) AS window_start,
        count(*) AS frames, sum(pass_count) AS riders
 FROM frames GROUP BY ALL"""
 
+WINDOW_EARLY_UPDATES = f"""WITH {FRAMES_CTE}
+SELECT camera_id, time_bucket(INTERVAL 10 SECOND, ts) AS window_start, count(*) AS frames,
+       sum(pass_count) AS riders
+FROM frames GROUP BY ALL"""
+
 SLIDING_RIDERS = f"""WITH {FRAMES_CTE},
 starts AS (SELECT camera_id, pass_count,
                   time_bucket(INTERVAL 10 SECOND, ts) - INTERVAL (k * 10) SECOND AS window_start

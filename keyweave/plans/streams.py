@@ -106,3 +106,4 @@ def keyed_pass_through_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.keyed_pass_through_job(spark, feed_stream(spark, data_dir, "text_lines", "line_id"),
                                 f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out/records").drop("batch_id")
+

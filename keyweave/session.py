@@ -92,3 +92,20 @@ def ship_package(spark: SparkSession) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(out)
     _SHIPPED.add(id(sc))
+
+
+def stage(df, name: str):
+    """Write ``df`` once as a parquet table in the shared folder and return a
+    DataFrame reading it back.
+
+    Plans that read one derived table along several branches (a prefix scan
+    reads its input for the local scan and again for the chunk totals) would
+    otherwise recompute it per branch, since column pruning makes the
+    branches differ and keeps Spark from reusing the exchange. The written
+    table also cuts the lineage, so a lost executor does not force the
+    derivation to run again.
+    """
+    spark = df.sparkSession
+    path = f"{new_run_dir(spark, name)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -12,7 +12,9 @@ repeated or skipped. Files added to a watched folder are picked up by later
 micro-batches, provided their ids are larger than those already served.
 
 Options: ``path`` (a parquet file or folder) and ``order`` (an integer id
-column, default ``line_id``).
+column, default ``line_id``). The source has no rate limit: Spark asks for the
+latest offset before telling a resumed reader where it stopped, so a limit
+could not be applied without risking an offset that moves backwards.
 """
 
 from __future__ import annotations

@@ -318,3 +318,133 @@ def keyed_pass_through_job(spark: SparkSession, lines: DataFrame, out_dir: str,
         batch.unpersist()
 
     foreach_batch_sink(routed, checkpoint, sink)
+
+
+# --- camera windows on a stream ------------------------------------------------
+
+WINDOW_SCHEMA = T.StructType([
+    T.StructField("camera_id", T.StringType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()),
+    T.StructField("frames", T.LongType()),
+    T.StructField("riders", T.LongType()),
+])
+
+FRAME_EVENT = T.StructType([
+    T.StructField("camera_id", T.StringType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("pass_count", T.IntegerType()),
+])
+
+END_CAMERA = "__end_of_input__"
+
+
+def _frame_events(messages: DataFrame) -> DataFrame:
+    return (validate_camera_messages(messages).where("valid")
+            .select(*FRAME_EVENT.fieldNames()))
+
+
+def _close_frames(spark: SparkSession, control_dir: str) -> None:
+    marker = spark.createDataFrame([(END_CAMERA, 0)], "camera_id string, pass_count int") \
+        .select("camera_id", F.to_timestamp(F.lit(END_OF_INPUT)).alias("ts"), "pass_count")
+    marker.write.mode("append").parquet(control_dir)
+
+
+def run_until_idle(query, timeout_s: int = RUN_TIMEOUT_S) -> None:
+    """Let a continuously triggered query process everything available, then
+    stop it."""
+    import threading
+
+    timer = threading.Timer(timeout_s, query.stop)
+    timer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        timer.cancel()
+        query.stop()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def late_frame_drop_job(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint: str,
+                        size_s: int = 10, delay_s: int = 60) -> None:
+    """Frames and riders per camera and event-time window on a stream.
+
+    The watermark trails the latest frame time by ``delay_s``; a window is
+    emitted once (append mode) when the watermark passes its end, and frames
+    behind the watermark are dropped. Copies of a frame are dropped within
+    the watermark. Window rows go to ``out_dir/windows``; the rows dropped by
+    the watermark, per micro-batch, to ``out_dir/dropped``. Afterwards the
+    input is declared complete so the last windows close.
+    """
+    control = f"{out_dir}/_control"
+    _mkdirs(spark, control)
+    events = _frame_events(messages).unionByName(
+        spark.readStream.schema(FRAME_EVENT).parquet(control))
+    counted = (events.withWatermark("ts", f"{delay_s} seconds")
+               .dropDuplicatesWithinWatermark(["camera_id", "ts"])
+               .groupBy(F.window("ts", f"{size_s} seconds"), "camera_id")
+               .agg(F.count(F.lit(1)).alias("frames"),
+                    F.sum(F.col("pass_count").cast("bigint")).alias("riders"))
+               .select("camera_id", F.col("window.start").alias("window_start"),
+                       F.col("window.end").alias("window_end"), "frames", "riders"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.where(F.col("camera_id") != END_CAMERA), f"{out_dir}/windows", batch_id)
+
+    def run() -> None:
+        q = (counted.writeStream.outputMode("append").foreachBatch(sink)
+             .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
+        run_until_idle(q)
+        dropped = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0)
+                                      for op in p.get("stateOperators", [])))
+                   for p in q.recentProgress]
+        if dropped:
+            spark.createDataFrame(dropped, "batch_id bigint, dropped bigint") \
+                .write.mode("append").parquet(f"{out_dir}/dropped")
+
+    run()
+    for _ in range(2):
+        _close_frames(spark, control)
+        run()
+
+
+def window_early_updates_job(spark: SparkSession, messages: DataFrame, out_dir: str,
+                             checkpoint: str, size_s: int = 10, trigger_s: float = 1.0,
+                             delay_s: int | None = None) -> None:
+    """Per-camera window counts emitted and updated before windows close.
+
+    Update mode on a processing-time trigger: every micro-batch emits the new
+    totals of the windows it changed, tagged with the batch id, to
+    ``out_dir/emissions``. Frames are de-duplicated on (camera_id, ts). With
+    ``delay_s`` a watermark bounds the state (windows and frames older than
+    the watermark are forgotten, and later copies dropped); without it every
+    window stays open and the counts stay exact for any lateness.
+    """
+    events = _frame_events(messages)
+    if delay_s is not None:
+        events = events.withWatermark("ts", f"{delay_s} seconds") \
+            .dropDuplicatesWithinWatermark(["camera_id", "ts"])
+    else:
+        events = events.dropDuplicates(["camera_id", "ts"])
+    counted = (events.groupBy(F.window("ts", f"{size_s} seconds"), "camera_id")
+               .agg(F.count(F.lit(1)).alias("frames"),
+                    F.sum(F.col("pass_count").cast("bigint")).alias("riders"))
+               .select("camera_id", F.col("window.start").alias("window_start"), "frames", "riders"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.withColumn("emitted_in", F.lit(batch_id).cast("bigint")),
+                    f"{out_dir}/emissions", batch_id)
+
+    q = (counted.writeStream.outputMode("update").foreachBatch(sink)
+         .option("checkpointLocation", checkpoint)
+         .trigger(processingTime=f"{trigger_s} seconds").start())
+    run_until_idle(q)
+
+
+def latest_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The last emission of every camera window."""
+    em = spark.read.parquet(f"{out_dir}/emissions")
+    return em.groupBy("camera_id", "window_start").agg(
+        F.max_by("frames", "emitted_in").alias("frames"),
+        F.max_by("riders", "emitted_in").alias("riders"))
