@@ -14,7 +14,7 @@ from keyweave.functions.parse import parse_sensor_lines, sensor_readings
 from keyweave.functions.timecols import seconds_between, utc_date
 from keyweave.operators.detectors import (breach_runs, burst_counts, first_per_window,
                                           streak_alerts)
-from keyweave.operators.scan import micros_chunk, number_chunk
+from keyweave.operators.scan import LINE_CHUNK, micros_chunk, number_chunk
 from keyweave.operators.sequences import expiring_totals, previous_value, running_totals
 from keyweave.operators.scan import last_n
 from keyweave.operators.windows import tumbling
@@ -43,8 +43,8 @@ def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "line_no", "sensor_id", "temperature", "read_at", "gateway", "valid", "error")
 
 
-def _arrival_chunk():
-    return number_chunk(F.col("line_no"))
+def _arrival_chunk(width: int = LINE_CHUNK):
+    return number_chunk(F.col("line_no"), width)
 
 
 def _read_chunk():
@@ -55,11 +55,11 @@ def _breach():
     return F.col("temperature") > BREACH_ABOVE
 
 
-def alerts(spark: SparkSession, data_dir: str, n: int = STREAK) -> DataFrame:
+def alerts(spark: SparkSession, data_dir: str, n: int = STREAK, line_chunk: int = LINE_CHUNK) -> DataFrame:
     """Five-in-a-row alerts in arrival order: sensor_id, line_no, read_at,
     streak, message."""
     hits = streak_alerts(readings(spark, data_dir), ["sensor_id"], ["line_no"],
-                         _arrival_chunk(), _breach(), n)
+                         _arrival_chunk(line_chunk), _breach(), n)
     return hits.select("sensor_id", "line_no", "read_at", F.lit(n).alias("streak"),
                        alert_message(F.col("sensor_id"), F.lit(n)).alias("message"))
 
@@ -130,16 +130,16 @@ def routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("line_no", route.alias("route"), "sensor_id", "temperature")
 
 
-def running_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_average(spark: SparkSession, data_dir: str, line_chunk: int = LINE_CHUNK) -> DataFrame:
     r = readings(spark, data_dir).select("line_no", "sensor_id", "temperature")
-    out = running_totals(r, ["sensor_id"], ["line_no"], _arrival_chunk(), "temperature")
+    out = running_totals(r, ["sensor_id"], ["line_no"], _arrival_chunk(line_chunk), "temperature")
     return out.select("line_no", "sensor_id", "temperature", "n", "total",
                       (F.col("total") / F.col("n")).alias("mean"))
 
 
-def recent_readings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+def recent_readings(spark: SparkSession, data_dir: str, n: int = 5, line_chunk: int = LINE_CHUNK) -> DataFrame:
     r = readings(spark, data_dir).select("line_no", "sensor_id", "temperature")
-    out = last_n(r, ["sensor_id"], ["line_no"], _arrival_chunk(), "temperature", n, "recent")
+    out = last_n(r, ["sensor_id"], ["line_no"], _arrival_chunk(line_chunk), "temperature", n, "recent")
     return out.select("line_no", "sensor_id", "recent")
 
 
@@ -150,10 +150,10 @@ def expiring(spark: SparkSession, data_dir: str, gap_s: int = 10) -> DataFrame:
     return out.select("line_no", "sensor_id", "segment_start", "n", "total")
 
 
-def overheat_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def overheat_episodes(spark: SparkSession, data_dir: str, line_chunk: int = LINE_CHUNK) -> DataFrame:
     """Maximal runs of above-50 readings per sensor in arrival order."""
     r = readings(spark, data_dir).select("line_no", "sensor_id", "temperature", "read_at")
-    runs = breach_runs(r, ["sensor_id"], ["line_no"], _arrival_chunk(), _breach())
+    runs = breach_runs(r, ["sensor_id"], ["line_no"], _arrival_chunk(line_chunk), _breach())
     return runs.groupBy("sensor_id", "_run").agg(
         F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"),
         F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_temp"),
@@ -179,9 +179,9 @@ def gateway_silence(spark: SparkSession, data_dir: str, gap_s: int = 600) -> Dat
                         F.col("landed_at").alias("silent_to"), silence.alias("silence_s")))
 
 
-def deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def deltas(spark: SparkSession, data_dir: str, line_chunk: int = LINE_CHUNK) -> DataFrame:
     r = readings(spark, data_dir).select("line_no", "sensor_id", "temperature")
-    prev = previous_value(r, ["sensor_id"], ["line_no"], _arrival_chunk(), "temperature",
+    prev = previous_value(r, ["sensor_id"], ["line_no"], _arrival_chunk(line_chunk), "temperature",
                           "prev_temperature")
     return prev.select("line_no", "sensor_id", "temperature", "prev_temperature",
                        F.try_subtract("temperature", "prev_temperature").alias("delta"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keyweave.functions.text import explode_tokens, raw_pieces, tokens
 from keyweave.functions.timecols import hour_start, utc_date, utc_text
-from keyweave.operators.scan import number_chunk
+from keyweave.operators.scan import LINE_CHUNK, number_chunk
 from keyweave.operators.sequences import running_count
 from keyweave.operators.windows import top_k, tumbling
 from keyweave.sources.tables import read_table
@@ -89,10 +89,10 @@ def upper_processed(spark: SparkSession, data_dir: str) -> DataFrame:
                      F.concat(F.lit("Processed: "), F.upper("piece")).alias("processed")))
 
 
-def running_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def running_lines(spark: SparkSession, data_dir: str, line_chunk: int = LINE_CHUNK) -> DataFrame:
     """Global running count of lines in line_id order, as a chunked scan."""
     t = text_lines(spark, data_dir).select("line_id")
-    return running_count(t, "line_id", number_chunk(F.col("line_id")), "running_count")
+    return running_count(t, "line_id", number_chunk(F.col("line_id"), line_chunk), "running_count")
 
 
 def word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
