@@ -107,3 +107,132 @@ def keyed_pass_through_stream(spark: SparkSession, data_dir: str) -> DataFrame:
                                 f"{run}/out", f"{run}/checkpoint")
     return spark.read.parquet(f"{run}/out/records").drop("batch_id")
 
+
+
+# --- keyed event-time jobs on the camera topic and the feeds --------------------------
+
+def _frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from keyweave.streaming.jobs import _frame_events
+    return _frame_events(read_table_stream(spark, data_dir, "camera_messages"))
+
+
+def frame_timer_stream(spark: SparkSession, data_dir: str, delay_s: int = 5,
+                       lateness_s: int = 0) -> DataFrame:
+    """Each frame passed on and its event-time timer fired ``delay_s`` later,
+    up to the final watermark: the greatest frame time of the topic."""
+    from keyweave.plans.camera import frames
+    from keyweave.streaming.timers import FRAME_TIMER_OUT, FrameTimers
+
+    final = frames(spark, data_dir).select(F.max("ts").cast("string")).first()[0]
+    run = new_run_dir(spark, "frame_timers")
+    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
+                        FrameTimers(delay_s), FRAME_TIMER_OUT, f"{run}/out", f"{run}/checkpoint",
+                        delay_s=lateness_s, dedupe=["camera_id", "ts"], end_at=final)
+    return jobs.event_rows(spark, f"{run}/out", FRAME_TIMER_OUT)
+
+
+def inactivity_stream(spark: SparkSession, data_dir: str, gap_s: int = 10,
+                      lateness_s: int = 7200) -> DataFrame:
+    """Silence reports from per-camera event-time timers; frames up to
+    ``lateness_s`` late are placed by their own time."""
+    from keyweave.streaming.timers import INACTIVITY_OUT, Inactivity
+
+    run = new_run_dir(spark, "inactivity")
+    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
+                        Inactivity(gap_s), INACTIVITY_OUT, f"{run}/out", f"{run}/checkpoint",
+                        delay_s=lateness_s, dedupe=["camera_id", "ts"])
+    return jobs.event_rows(spark, f"{run}/out", INACTIVITY_OUT)
+
+
+def departure_stream(spark: SparkSession, data_dir: str, span_s: int = 10, threshold: int = 5,
+                     lateness_s: int = 7200) -> DataFrame:
+    """Departures detected on the stream; frames are held until the watermark
+    passes them, so late frames (up to ``lateness_s``) fall into place."""
+    from keyweave.streaming.ordered import DEPARTURE_OUT, Departures
+
+    run = new_run_dir(spark, "departures")
+    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
+                        Departures(span_s, threshold), DEPARTURE_OUT, f"{run}/out",
+                        f"{run}/checkpoint", delay_s=lateness_s, dedupe=["camera_id", "ts"])
+    return jobs.event_rows(spark, f"{run}/out", DEPARTURE_OUT)
+
+
+def cycle_stream(spark: SparkSession, data_dir: str, lateness_s: int = 7200) -> DataFrame:
+    """The cumulative detector with its counters carried in keyed state."""
+    from keyweave.streaming.ordered import CYCLES_OUT, CycleCounters
+
+    run = new_run_dir(spark, "cycles")
+    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
+                        CycleCounters(), CYCLES_OUT, f"{run}/out", f"{run}/checkpoint",
+                        delay_s=lateness_s, dedupe=["camera_id", "ts"])
+    return jobs.event_rows(spark, f"{run}/out", CYCLES_OUT)
+
+
+def ride_stream(spark: SparkSession, data_dir: str, lateness_s: int = 7200) -> DataFrame:
+    """Profile rides on the stream, upserted by (camera_id, start_time).
+
+    Each frame is classified with its camera's profile and hourly threshold
+    (a stream-static join with the registry), then the debounced detector runs
+    in frame-time order per camera. Reading the table keeps the latest row per
+    key, so a re-run batch leaves one row per ride.
+    """
+    from keyweave.operators import rides as ride_ops
+    from keyweave.streaming.ordered import RIDE_OUT, DebouncedRides
+
+    settings, thresholds = ride_ops.hourly_thresholds(
+        read_table(spark, data_dir, "cameras"), read_table(spark, data_dir, "ride_profiles"),
+        read_table(spark, data_dir, "profile_hours"))
+
+    def classify(frames_df: DataFrame) -> DataFrame:
+        c = ride_ops.classify_hourly(frames_df, settings, thresholds, None)
+        return c.select("camera_id", "ts", "status", "peak_frames", "valley_frames", "pass_count")
+
+    run = new_run_dir(spark, "rides")
+    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
+                        DebouncedRides(), RIDE_OUT, f"{run}/out", f"{run}/checkpoint",
+                        delay_s=lateness_s, dedupe=["camera_id", "ts"], prepare=classify)
+    rows = jobs.event_rows(spark, f"{run}/out", RIDE_OUT)
+    return rows.dropDuplicates(["camera_id", "start_time"])
+
+
+def read_time_streak_stream(spark: SparkSession, data_dir: str, lateness_s: int = 7200) -> DataFrame:
+    """Five-in-a-row alerts with each sensor's readings placed by read_at,
+    lines up to ``lateness_s`` late included."""
+    from keyweave.functions.parse import parse_sensor_lines
+    from keyweave.streaming.ordered import STREAK_OUT, ReadTimeStreaks
+
+    lines = feed_stream(spark, data_dir, "sensor_lines", "line_no")
+    readings = (parse_sensor_lines(lines).where("valid")
+                .select("sensor_id", "read_at", F.unix_micros("read_at").alias("read_at_us"),
+                        "line_no", "temperature"))
+    run = new_run_dir(spark, "read_time_streaks")
+    jobs.event_time_job(spark, readings, "sensor_id", "read_at", ReadTimeStreaks(), STREAK_OUT,
+                        f"{run}/out", f"{run}/checkpoint", delay_s=lateness_s)
+    return jobs.event_rows(spark, f"{run}/out", STREAK_OUT)
+
+
+def word_timer_stream(spark: SparkSession, data_dir: str, delay_s: int = 5,
+                      buckets: int = 256) -> DataFrame:
+    """Each token passed on with its own timer marker ``delay_s`` after arrival;
+    run to completion, every marker fires.
+
+    Tokens are keyed by a hash bucket of the word: every word stays with one
+    key, and each key serves many words in one vectorized call instead of one
+    call per distinct word.
+    """
+    from keyweave.functions.text import explode_tokens
+    from keyweave.plans.text import TIMER_LABEL
+    from keyweave.streaming.timers import TOKEN_TIMER_OUT, TokenTimers
+
+    lines = feed_stream(spark, data_dir, "text_lines", "line_id")
+
+    def tokens(df: DataFrame) -> DataFrame:
+        return explode_tokens(df.select("line_id", "received_at", "value")) \
+            .select("line_id", "received_at", "position", F.col("token").alias("word"),
+                    F.pmod(F.xxhash64("token"), F.lit(buckets)).alias("word_bucket"))
+
+    run = new_run_dir(spark, "word_timers")
+    jobs.event_time_job(spark, lines, "word_bucket", "received_at", TokenTimers(delay_s, TIMER_LABEL),
+                        TOKEN_TIMER_OUT, f"{run}/out", f"{run}/checkpoint", prepare=tokens,
+                        marker_col="client_id")
+    return jobs.event_rows(spark, f"{run}/out", TOKEN_TIMER_OUT)

@@ -448,3 +448,84 @@ def latest_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return em.groupBy("camera_id", "window_start").agg(
         F.max_by("frames", "emitted_in").alias("frames"),
         F.max_by("riders", "emitted_in").alias("riders"))
+
+
+# --- keyed event-time jobs -------------------------------------------------------
+
+FAR_FUTURE = "9999-12-31 00:00:00"
+
+
+def _write_marker(spark: SparkSession, control_dir: str, schema: T.StructType, marker_col: str,
+                  event_col: str, at: str) -> None:
+    row = {f.name: None for f in schema.fields}
+    row[marker_col] = END_CAMERA
+    marker = spark.createDataFrame([tuple(row.values())], schema).withColumn(
+        event_col, F.to_timestamp(F.lit(at)))
+    marker.write.mode("append").parquet(control_dir)
+
+
+def event_time_job(
+    spark: SparkSession,
+    events: DataFrame,
+    key_col: str,
+    event_col: str,
+    processor,
+    out_schema: T.StructType,
+    out_dir: str,
+    checkpoint: str,
+    delay_s: int = 0,
+    dedupe: list[str] | None = None,
+    prepare=None,
+    end_at: str | None = FAR_FUTURE,
+    marker_col: str | None = None,
+) -> None:
+    """Run a keyed event-time processor over ``events`` to completion.
+
+    The watermark trails the latest ``event_col`` by ``delay_s``; rows later
+    than that are dropped by the stateful operator. ``dedupe`` drops copies
+    within the watermark; ``prepare`` may transform the watermarked stream
+    (for example explode tokens) before it is grouped by ``key_col``; the
+    end-of-input marker is recognised by ``marker_col`` (default the key). Output
+    rows go to ``out_dir/rows``, one folder per micro-batch. With ``end_at``
+    the input is then declared complete at that event time: a marker row moves
+    the watermark there (``end_at`` plus the delay), and a second marker
+    provides the batch in which the timers due by then fire.
+    """
+    use_rocksdb_state(spark)
+    ship_package(spark)
+    control = f"{out_dir}/_control"
+    _mkdirs(spark, control)
+    schema = events.schema
+    both = events.unionByName(spark.readStream.schema(schema).parquet(control))
+    marked = both.withWatermark(event_col, f"{delay_s} seconds")
+    if dedupe:
+        marked = marked.dropDuplicatesWithinWatermark(dedupe)
+    marker_col = marker_col or key_col
+    # The condition names the event time so the optimizer keeps it above the
+    # watermark (filters that do not are pushed below it), which must still
+    # see the marker to advance.
+    is_marker = (F.col(marker_col) == END_CAMERA) & F.col(event_col).isNotNull()
+    marked = marked.where(~F.coalesce(is_marker, F.lit(False)))
+    if prepare is not None:
+        marked = prepare(marked)
+    out = marked.groupBy(key_col).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=out_schema, outputMode="Append",
+        timeMode="EventTime")
+
+    def run() -> None:
+        q = (out.writeStream.outputMode("append")
+             .foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/rows", i))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        run_to_end(q)
+
+    run()
+    if end_at is not None:
+        shifted = spark.sql(f"SELECT CAST(TIMESTAMP '{end_at}' + make_dt_interval(0, 0, 0, {delay_s}) AS STRING)") \
+            .first()[0] if end_at != FAR_FUTURE else FAR_FUTURE
+        for _ in range(2):
+            _write_marker(spark, control, schema, marker_col, event_col, shifted)
+            run()
+
+
+def event_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
+    return read_batches(spark, f"{out_dir}/rows", schema)

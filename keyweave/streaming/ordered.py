@@ -1,0 +1,304 @@
+"""Event-time ordered detectors on streams.
+
+Rows of a key can arrive out of event-time order. :class:`OrderedRelease`
+keeps each key's rows in list state until the watermark passes their event
+time, then hands the released rows, sorted, to a detector step together with
+the state the step carried from earlier rows. A row is therefore processed
+in its event-time place as long as it arrives before the watermark passes it;
+the watermark delay is the lateness the job tolerates.
+
+Each step is vectorized over the released block with numpy; only the small
+carried state crosses blocks.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+from keyweave.operators.rides import _Chunk
+from keyweave.streaming.processors import streak_positions
+
+MS = 1_000
+
+
+def _to_ms(ts: pd.Series) -> np.ndarray:
+    return (pd.to_datetime(ts).astype("datetime64[us]").astype("int64") // MS).to_numpy()
+
+
+def _from_ms(ms) -> pd.Series:
+    return pd.to_datetime(np.asarray(ms, dtype="int64"), unit="ms")
+
+
+class OrderedRelease(StatefulProcessor):
+    """Base processor: buffer rows, release them in event-time order.
+
+    Subclasses set ``buffer_schema`` (first field: event time in ms, then the
+    columns the step needs, in input order after ``event_col``),
+    ``carry_schema`` and implement :meth:`step`.
+    """
+
+    event_col = "ts"
+    sort_cols: tuple[str, ...] = ("_ms",)
+    buffer_schema: T.StructType
+    carry_schema: T.StructType
+    columns: tuple[str, ...] = ()
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", self.buffer_schema)
+        self.carry = handle.getValueState("carry", self.carry_schema)
+
+    def initial_carry(self) -> tuple:
+        raise NotImplementedError
+
+    def step(self, key, block: pd.DataFrame, carry: tuple):
+        """Process released rows (sorted); return (output or None, new carry)."""
+        raise NotImplementedError
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True)
+        ms = _to_ms(pdf[self.event_col])
+        values = [pdf[c].tolist() for c in self.columns]
+        self.buffer.appendList([(int(m), *vals) for m, *vals in zip(ms.tolist(), *values)])
+        self.handle.registerTimer(int(ms.min()))
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        wm = timerValues.getCurrentWatermarkInMs()
+        items = list(self.buffer.get())
+        if not items:
+            return
+        names = self.buffer_schema.fieldNames()
+        pdf = pd.DataFrame(items, columns=names)
+        ready = pdf["_ms"] <= wm
+        if not ready.any():
+            self.handle.registerTimer(int(pdf["_ms"].min()))
+            return
+        block = pdf[ready].sort_values(list(self.sort_cols), kind="stable").reset_index(drop=True)
+        rest = pdf[~ready]
+        self.buffer.clear()
+        if len(rest):
+            self.buffer.put([tuple(r) for r in rest.itertuples(index=False, name=None)])
+            self.handle.registerTimer(int(rest["_ms"].min()))
+        carry = self.carry.get() if self.carry.exists() else self.initial_carry()
+        out, carry = self.step(key, block, tuple(carry))
+        self.carry.update(carry)
+        if out is not None and len(out):
+            yield out
+
+    def close(self) -> None:
+        pass
+
+
+def _buffer(*fields: tuple[str, T.DataType]) -> T.StructType:
+    return T.StructType([T.StructField("_ms", T.LongType())] +
+                        [T.StructField(n, t) for n, t in fields])
+
+
+# --- cumulative ride cycles --------------------------------------------------------
+
+CYCLES_OUT = T.StructType([
+    T.StructField("camera_id", T.StringType()),
+    T.StructField("closed_at", T.TimestampType()),
+    T.StructField("people", T.LongType()),
+])
+
+
+class CycleCounters(OrderedRelease):
+    """Cumulative peak/valley/people counters per camera in frame-time order;
+    a cycle closes when peaks and valleys reach their thresholds."""
+
+    columns = ("pass_count",)
+    buffer_schema = _buffer(("pass_count", T.IntegerType()))
+    carry_schema = T.StructType([T.StructField("p", T.IntegerType()),
+                                 T.StructField("v", T.IntegerType()),
+                                 T.StructField("people", T.LongType())])
+
+    def __init__(self, threshold: int = 1, peaks: int = 3, valleys: int = 10):
+        self.threshold, self.need_p, self.need_v = threshold, peaks, valleys
+
+    def initial_carry(self):
+        return (0, 0, 0)
+
+    def step(self, key, block, carry):
+        p0, v0, people0 = carry
+        frame = pd.DataFrame({"ts": block["_ms"].to_numpy(), "pass_count": block["pass_count"].to_numpy()})
+        ch = _Chunk(frame, self.threshold, self.need_p, self.need_v)
+        q = ch.close_from(p0, v0, -1)
+        if q is None:
+            p1, v1, tail = ch.end_state(-1, p0, v0)
+            return None, (p1, v1, people0 + tail)
+        seq = ch.chain(q)
+        people = np.diff(np.concatenate([[0], ch.cum_people[seq]]))
+        people[0] += people0
+        p1, v1, tail = ch.end_state(seq[-1], p0, v0)
+        out = pd.DataFrame({"camera_id": key[0], "closed_at": _from_ms(ch.ts[seq]),
+                            "people": people.astype("int64")})
+        return out, (p1, v1, tail)
+
+
+# --- streak alerts in reading-time order ----------------------------------------------
+
+STREAK_OUT = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("read_at", T.TimestampType()),
+    T.StructField("streak", T.IntegerType()),
+])
+
+
+class ReadTimeStreaks(OrderedRelease):
+    """The five-in-a-row counter with readings taken by (read_at, line_no)."""
+
+    event_col = "read_at"
+    sort_cols = ("_us", "line_no")
+    columns = ("read_at_us", "line_no", "temperature")
+    buffer_schema = _buffer(("_us", T.LongType()), ("line_no", T.LongType()),
+                            ("temperature", T.IntegerType()))
+    carry_schema = T.StructType([T.StructField("count", T.IntegerType())])
+
+    def __init__(self, threshold: int = 50, n: int = 5):
+        self.threshold, self.n = threshold, n
+
+    def initial_carry(self):
+        return (0,)
+
+    def step(self, key, block, carry):
+        breach = block["temperature"].to_numpy() > self.threshold
+        pos = streak_positions(breach, int(carry[0]))
+        fire = breach & (pos > 0) & (pos % self.n == 0)
+        last = int(pos[-1] % self.n) if breach[-1] else 0
+        hits = block[fire]
+        out = pd.DataFrame({
+            "sensor_id": key[0], "line_no": hits["line_no"].to_numpy(),
+            "read_at": pd.to_datetime(hits["_us"].to_numpy(), unit="us"),
+            "streak": np.full(len(hits), self.n, dtype=np.int32)})
+        return out, (last,)
+
+
+# --- departures -----------------------------------------------------------------------
+
+DEPARTURE_OUT = T.StructType([
+    T.StructField("camera_id", T.StringType()),
+    T.StructField("departed_at", T.TimestampType()),
+    T.StructField("people", T.LongType()),
+])
+
+
+class Departures(OrderedRelease):
+    """People summed over (t - span, t] per camera; a departure at t when the
+    sum exceeds the threshold unless the previous frame, less than a span
+    earlier, exceeded it too. The frames of the last two spans are carried so
+    sums at the start of a block see their predecessors."""
+
+    columns = ("pass_count",)
+    buffer_schema = _buffer(("pass_count", T.IntegerType()))
+    carry_schema = T.StructType([T.StructField("ms", T.ArrayType(T.LongType())),
+                                 T.StructField("counts", T.ArrayType(T.LongType())),
+                                 T.StructField("sums", T.ArrayType(T.LongType()))])
+
+    def __init__(self, span_s: int = 10, threshold: int = 5):
+        self.span, self.threshold = span_s * MS, threshold
+
+    def initial_carry(self):
+        return ([], [], [])
+
+    def step(self, key, block, carry):
+        h_ms, h_counts, h_sums = (np.asarray(x, dtype="int64") for x in carry)
+        ms = np.concatenate([h_ms, block["_ms"].to_numpy().astype("int64")])
+        counts = np.concatenate([h_counts, block["pass_count"].to_numpy().astype("int64")])
+        cum = np.concatenate([[0], np.cumsum(counts)])
+        lo = np.searchsorted(ms, ms - self.span, side="right")
+        sums = cum[1:] - cum[lo]
+        n_hist = len(h_ms)
+        sums[:n_hist] = h_sums
+        prev_ms = np.concatenate([[np.iinfo("int64").min // 2], ms[:-1]])
+        prev_s = np.concatenate([[0], sums[:-1]])
+        cont = (ms - prev_ms < self.span) & (prev_s > self.threshold)
+        fire = (sums > self.threshold) & ~cont
+        fire[:n_hist] = False
+        out = pd.DataFrame({"camera_id": key[0], "departed_at": _from_ms(ms[fire]),
+                            "people": sums[fire]})
+        keep = ms > ms[-1] - 2 * self.span
+        return out, (ms[keep].tolist(), counts[keep].tolist(), sums[keep].tolist())
+
+
+# --- debounced rides ------------------------------------------------------------------
+
+RIDE_OUT = T.StructType([
+    T.StructField("camera_id", T.StringType()),
+    T.StructField("start_time", T.TimestampType()),
+    T.StructField("end_time", T.TimestampType()),
+    T.StructField("riders", T.LongType()),
+    T.StructField("closed_at", T.TimestampType()),
+])
+
+
+class DebouncedRides(OrderedRelease):
+    """Rides from debounced runs per camera, in frame-time order.
+
+    The carry holds the open run (class, length, first and last time, riders,
+    and whether it already ended an episode) and the open episode's qualifying
+    runs (first start, last end, riders). Released frames are cut into runs
+    with numpy; the loop is over runs, not frames. Rows carry their status and
+    the camera's P and V.
+    """
+
+    columns = ("status", "peak_frames", "valley_frames", "pass_count")
+    buffer_schema = _buffer(("status", T.IntegerType()), ("peak_frames", T.IntegerType()),
+                            ("valley_frames", T.IntegerType()), ("pass_count", T.IntegerType()))
+    carry_schema = T.StructType([
+        T.StructField("run_class", T.IntegerType()), T.StructField("length", T.LongType()),
+        T.StructField("first", T.LongType()), T.StructField("last", T.LongType()),
+        T.StructField("riders", T.LongType()), T.StructField("ended", T.BooleanType()),
+        T.StructField("q_first", T.LongType()), T.StructField("q_last", T.LongType()),
+        T.StructField("q_riders", T.LongType()),
+    ])
+
+    def initial_carry(self):
+        return (0, 0, -1, -1, 0, False, -1, -1, 0)
+
+    def step(self, key, block, carry):
+        cls0, length, first, last, riders, ended, q_first, q_last, q_riders = carry
+        ms = block["_ms"].to_numpy().astype("int64")
+        st = block["status"].to_numpy()
+        counts = block["pass_count"].to_numpy().astype("int64")
+        need_p = int(block["peak_frames"].iloc[-1])
+        need_v = int(block["valley_frames"].iloc[-1])
+        cut = np.flatnonzero(np.diff(st)) + 1
+        starts = np.concatenate([[0], cut])
+        ends = np.concatenate([cut, [len(st)]])
+        rides = []
+
+        def close_run(c, ln, f, l, r):
+            nonlocal q_first, q_last, q_riders
+            if c == 1 and ln >= need_p:
+                q_first = f if q_first < 0 else q_first
+                q_last, q_riders = l, q_riders + r
+
+        for a, b in zip(starts, ends):
+            c = int(st[a])
+            if c != cls0:
+                if cls0 != 0:
+                    close_run(cls0, length, first, last, riders)
+                cls0, length, first, riders, ended = c, 0, int(ms[a]), 0, False
+            before = length
+            length += b - a
+            last = int(ms[b - 1])
+            riders += int(counts[a:b].sum())
+            if c == -1 and not ended and before < need_v <= length:
+                closed_at = int(ms[a + (need_v - before) - 1])
+                if q_first >= 0:
+                    rides.append((q_first, q_last, q_riders, closed_at))
+                q_first, q_last, q_riders, ended = -1, -1, 0, True
+        out = pd.DataFrame({
+            "camera_id": key[0],
+            "start_time": _from_ms([r[0] for r in rides]),
+            "end_time": _from_ms([r[1] for r in rides]),
+            "riders": np.asarray([r[2] for r in rides], dtype="int64"),
+            "closed_at": _from_ms([r[3] for r in rides]),
+        })
+        return out, (cls0, length, first, last, riders, ended, q_first, q_last, q_riders)

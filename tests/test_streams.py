@@ -23,6 +23,19 @@ CASES = {
               ["line_id", "position", "key", "count"]),
     "feed_replay": (streams.text_feed_replay, text_sql.TEXT_LINES,
                     ["line_id", "received_at", "client_id", "value"]),
+    "frame_timers": (streams.frame_timer_stream, camera_sql.FRAME_EVENT_TIMER,
+                     ["camera_id", "ts", "kind", "at"]),
+    "inactivity": (streams.inactivity_stream, camera_sql.CAMERA_INACTIVITY,
+                   ["camera_id", "last_seen", "reported_at"]),
+    "departures": (streams.departure_stream, camera_sql.RIDE_DEPARTURE_JOB,
+                   ["camera_id", "departed_at", "people"]),
+    "cycles": (streams.cycle_stream, camera_sql.RIDE_CYCLES_CODED_JOB, ["camera_id", "closed_at", "people"]),
+    "profile_rides": (streams.ride_stream, camera_sql.CAMERA_RIDE_JOB,
+                      ["camera_id", "start_time", "end_time", "riders", "closed_at"]),
+    "read_time_streaks": (streams.read_time_streak_stream, sensors_sql.STREAK_ALERTS_EVENT_ORDER,
+                          ["sensor_id", "line_no", "read_at", "streak"]),
+    "word_timers": (streams.word_timer_stream, text_sql.WORD_TIMER_JOB,
+                    ["line_id", "position", "kind", "word", "at", "count"]),
 }
 
 
@@ -49,3 +62,28 @@ def test_keyed_pass_through_keeps_words_together(spark, data_root):
     got = spark_rows(df.withColumnRenamed("word", "key"), ["line_id", "position", "key", "count"])
     assert got == duck_rows(duck(data_dir), text_sql.WORD_PAIR_STREAM_JOB,
                             ["line_id", "position", "key", "count"])
+
+
+def test_ordered_release_across_blocks(spark, tmp_path):
+    """Rows released in several blocks (a watermark delay shorter than the
+    data) still give the uninterrupted result; the end marker must pass the
+    watermark for the last block to be released."""
+    import datetime as dt
+
+    from keyweave.streaming import jobs
+    from keyweave.streaming.ordered import STREAK_OUT, ReadTimeStreaks
+
+    t0 = dt.datetime(2026, 6, 1)
+    rows = [("s", t0 + dt.timedelta(minutes=i), i, 60) for i in range(30)]
+    src = str(tmp_path / "src")
+    spark.createDataFrame(rows, "sensor_id string, read_at timestamp, line_no long, temperature int") \
+        .write.parquet(src)
+    stream = (spark.readStream.schema("sensor_id string, read_at timestamp, line_no long, temperature int")
+              .parquet(src)
+              .select("sensor_id", "read_at", F.unix_micros("read_at").alias("read_at_us"), "line_no",
+                      "temperature"))
+    out = str(tmp_path / "out")
+    jobs.event_time_job(spark, stream, "sensor_id", "read_at", ReadTimeStreaks(), STREAK_OUT, out,
+                        str(tmp_path / "ck"), delay_s=600)
+    got = sorted(r.line_no for r in jobs.event_rows(spark, out, STREAK_OUT).collect())
+    assert got == [4, 9, 14, 19, 24, 29]
