@@ -96,6 +96,7 @@ def word_count_window_job(
     size_s: int = 10,
     delay_s: int = 0,
     finish: bool = True,
+    input_complete: bool = True,
 ) -> None:
     """Streaming word count per tumbling window of arrival time.
 
@@ -103,8 +104,9 @@ def word_count_window_job(
     value). Windows are emitted once the watermark (latest arrival minus
     ``delay_s``) passes their end, as rows in ``out_dir/counts`` and as text
     lines ``word|count|start|end`` in ``out_dir/text``. With ``finish`` the
-    input is declared complete afterwards and the job runs once more so the
-    last windows are emitted too.
+    input is declared complete so the last windows are emitted too; with
+    ``input_complete`` the available input is already all of it, so the
+    declaration goes in with the first run.
     """
     control = f"{out_dir}/_control"
     both = lines.select(*TEXT_LINES.fieldNames()).unionByName(control_stream(spark, control))
@@ -129,14 +131,17 @@ def word_count_window_job(
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         run_to_end(q)
 
+    # The batch that carries the end marker raises the watermark; windows are
+    # evicted by a batch after it, which a second marker guarantees. When the
+    # input is complete from the start, the first marker goes in with it.
+    markers = 2 if finish else 0
+    if finish and input_complete:
+        close_input(spark, control)
+        markers -= 1
     run()
-    if finish:
-        # The batch that carries the marker raises the watermark; windows are
-        # evicted by the batch after it, which an availableNow run does not
-        # start on its own, so a second marker provides that batch.
-        for _ in range(2):
-            close_input(spark, control)
-            run()
+    for _ in range(markers):
+        close_input(spark, control)
+        run()
 
 
 def word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -478,6 +483,7 @@ def event_time_job(
     prepare=None,
     end_at: str | None = FAR_FUTURE,
     marker_col: str | None = None,
+    input_complete: bool = True,
 ) -> None:
     """Run a keyed event-time processor over ``events`` to completion.
 
@@ -489,7 +495,8 @@ def event_time_job(
     rows go to ``out_dir/rows``, one folder per micro-batch. With ``end_at``
     the input is then declared complete at that event time: a marker row moves
     the watermark there (``end_at`` plus the delay), and a second marker
-    provides the batch in which the timers due by then fire.
+    provides the batch in which the timers due by then fire. With
+    ``input_complete`` the first marker goes in with the input.
     """
     use_rocksdb_state(spark)
     ship_package(spark)
@@ -518,13 +525,18 @@ def event_time_job(
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         run_to_end(q)
 
-    run()
+    markers = 0
     if end_at is not None:
         shifted = spark.sql(f"SELECT CAST(TIMESTAMP '{end_at}' + make_dt_interval(0, 0, 0, {delay_s}) AS STRING)") \
             .first()[0] if end_at != FAR_FUTURE else FAR_FUTURE
-        for _ in range(2):
+        markers = 2
+        if input_complete:
             _write_marker(spark, control, schema, marker_col, event_col, shifted)
-            run()
+            markers -= 1
+    run()
+    for _ in range(markers):
+        _write_marker(spark, control, schema, marker_col, event_col, shifted)
+        run()
 
 
 def event_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
