@@ -311,3 +311,23 @@ def event_timers(spark: SparkSession, data_dir: str, delay_s: int = 5) -> DataFr
         F.struct(F.lit("timer").alias("kind"), at.alias("at")))).alias("_e"))
     return (rows.select("camera_id", "ts", "_e.kind", "_e.at")
                 .where((F.col("kind") == "frame") | (F.col("at") <= final_wm)))
+
+
+def frame_gaps(spark: SparkSession, data_dir: str, gap_s: int = 10) -> DataFrame:
+    """Frames received against frames expected per camera session.
+
+    Sessions split where a camera sends nothing for more than ``gap_s``. A
+    registered camera should send one frame every ``frame_period_s`` while on,
+    so a session from first to last frame expects
+    ``floor(span / period) + 1`` frames; ``missing`` is the shortfall (0 when
+    the camera sent as many or more). Cameras missing from the registry have
+    no period and are left out.
+    """
+    cams = read_table(spark, data_dir, "cameras").select("camera_id", "frame_period_s")
+    per_session = camera_sessions(spark, data_dir, gap_s).join(cams, "camera_id")
+    span_s = seconds_between(F.col("last_frame_at"), F.col("started_at"))
+    expected = (F.floor(span_s / F.col("frame_period_s")) + 1).cast("bigint")
+    return per_session.select(
+        "camera_id", "started_at", "last_frame_at", "frame_period_s", "frames",
+        expected.alias("expected_frames"),
+        F.greatest(expected - F.col("frames"), F.lit(0)).cast("bigint").alias("missing"))

@@ -269,3 +269,16 @@ walk(camera_id, k, ts, peaks, valleys, people, closed) AS (
                   CASE WHEN w.closed THEN 0 ELSE w.people END + CASE WHEN s.pass_count >= 1 THEN s.pass_count ELSE 0 END AS people) n
 )
 SELECT camera_id, ts AS closed_at, people FROM walk WHERE closed"""
+
+CAMERA_FRAME_GAPS = f"""WITH {FRAMES_CTE},
+g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts > lag(ts) OVER w + INTERVAL 10 SECOND THEN 1 ELSE 0 END AS s
+      FROM frames WINDOW w AS (PARTITION BY camera_id ORDER BY ts)),
+i AS (SELECT *, sum(s) OVER (PARTITION BY camera_id ORDER BY ts) AS sid FROM g),
+sess AS (SELECT camera_id, min(ts) AS started_at, max(ts) AS last_frame_at, count(*) AS frames
+         FROM i GROUP BY camera_id, sid)
+SELECT s.camera_id, s.started_at, s.last_frame_at, c.frame_period_s, s.frames,
+       CAST(floor((epoch_us(s.last_frame_at) - epoch_us(s.started_at)) / 1e6 / c.frame_period_s) + 1 AS BIGINT)
+         AS expected_frames,
+       greatest(CAST(floor((epoch_us(s.last_frame_at) - epoch_us(s.started_at)) / 1e6 / c.frame_period_s) + 1 AS BIGINT)
+                - s.frames, 0) AS missing
+FROM sess s JOIN cameras c ON c.camera_id = s.camera_id"""

@@ -59,6 +59,9 @@ CASES = {
                                ["camera_id", "tick", "last_pass_count", "frames_last_period"]),
     "camera_sessions": (camera.camera_sessions, camera_sql.CAMERA_SESSIONS,
                         ["camera_id", "started_at", "last_frame_at", "frames", "riders"]),
+    "camera_frame_gaps": (camera.frame_gaps, camera_sql.CAMERA_FRAME_GAPS,
+                          ["camera_id", "started_at", "last_frame_at", "frame_period_s", "frames",
+                           "expected_frames", "missing"]),
     "ride_departure_job": (camera.ride_departures, camera_sql.RIDE_DEPARTURE_JOB,
                            ["camera_id", "departed_at", "people"]),
     "ride_cycles_coded_job": (camera.coded_ride_cycles, camera_sql.RIDE_CYCLES_CODED_JOB,
