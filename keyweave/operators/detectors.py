@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.operators.ranges import HALO_CHUNK, MICROS, home_rows, with_halo
-from keyweave.operators.scan import Agg, keyed_scan
+from keyweave.operators.scan import Agg, keyed_scan, run_positions
 
 MICROS_PER_SECOND = 1_000_000
 
@@ -31,16 +31,11 @@ def streak_alerts(
     The counter rises on a breach, returns to 0 on any other row, and returns
     to 0 after reaching ``n``. Within a run of consecutive breaches it therefore
     fires at the n-th, 2n-th, ... breach of the run, so the alert rows are the
-    breaches whose position in their run is a multiple of ``n``. Position =
-    rank - rank of the key's last non-breach, two prefix scans.
+    breaches whose position in their run is a multiple of ``n``: one pass of
+    :func:`run_positions`.
     """
-    tagged = readings.withColumn("_breach", F.coalesce(breach, F.lit(False)))
-    ranked = keyed_scan(tagged, keys, order, chunk, [Agg("_rank", "count", F.lit(1))])
-    last_nb = keyed_scan(ranked, keys, order, chunk,
-                         [Agg("_last_nb", "max", F.when(~F.col("_breach"), F.col("_rank")))])
-    pos = F.col("_rank") - F.coalesce(F.col("_last_nb"), F.lit(0))
-    return (last_nb.where(F.col("_breach") & (pos % n == 0))
-                   .drop("_breach", "_rank", "_last_nb", "_chunk"))
+    pos = run_positions(readings, keys, order, chunk, breach, "_pos")
+    return pos.where((F.col("_pos") > 0) & (F.col("_pos") % n == 0)).drop("_pos")
 
 
 def breach_runs(

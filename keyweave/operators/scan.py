@@ -174,3 +174,135 @@ def last_n(
                  F.col("_l_recent")))
     trimmed = F.slice(combined, F.greatest(F.size(combined) - (n - 1), F.lit(1)), n)
     return joined.select(*[c for c in base.columns], trimmed.alias(out))
+
+
+def _carry_open_segment(chunks: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    """Per chunk, the open segment carried in from earlier chunks.
+
+    ``chunks`` has, per (key, chunk): ``_has_start`` (a segment starts inside
+    the chunk), ``_end_start`` and ``_end_<s>`` (the segment open at the chunk's
+    end, when one starts inside it) and ``_all_<s>`` (the chunk's totals). The
+    segment open when chunk c begins started in the last earlier chunk j with a
+    start; its sums are j's open sums plus the totals of the chunks in between,
+    taken from prefix sums. With no such chunk the segment started at the
+    key's first row and carries the totals of all earlier chunks.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc())
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    with_prefix = chunks.select(
+        "*", *[F.sum(f"_all_{s}").over(upto).alias(f"_pre_{s}") for s in sums])
+    last = F.max(F.when(F.col("_has_start"), F.struct(
+        F.col(CHUNK).alias("c"), F.col("_end_start").alias("start"),
+        *[F.col(f"_end_{s}").alias(s) for s in sums],
+        *[F.col(f"_pre_{s}").alias(f"pre_{s}") for s in sums]))).over(before)
+    carried = with_prefix.withColumn("_j", last)
+    return carried.select(
+        *keys, CHUNK,
+        F.col("_j.start").alias("_carry_start"),
+        *[F.coalesce(F.col(f"_j.{s}") + (F.col(f"_pre_{s}") - F.col(f"_all_{s}")) - F.col(f"_j.pre_{s}"),
+                     F.col(f"_pre_{s}") - F.col(f"_all_{s}"))
+          .alias(f"_carry_{s}") for s in sums])
+
+
+def gap_segments(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    ts: str,
+    gap_us: int,
+    value: str | None = None,
+) -> DataFrame:
+    """Segments in one pass: a key's rows in ``order`` start a new segment at
+    the first row and after every gap of more than ``gap_us`` in ``ts``
+    (exactly ``gap_us`` continues). Adds ``segment_start`` (time of the
+    segment's first row) and, with ``value``, ``n`` and ``total`` (rows and
+    sum of ``value`` in the segment so far, the row included).
+
+    Within a chunk everything is local except the segment open at the chunk's
+    start, which the per-chunk table carries in (see
+    :func:`_carry_open_segment`); the first row of a chunk compares itself
+    with the last time of the chunk before.
+    """
+    keys = list(keys)
+    part = keys + [CHUNK]
+    v = F.col(value).cast("bigint") if value else F.lit(0).cast("bigint")
+    base = df.withColumn(CHUNK, chunk).withColumn("_m", F.unix_micros(ts)).withColumn("_v", v)
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = (base.withColumn("_prev_m", F.lag("_m").over(w))
+             .withColumn("_lcnt", F.count(F.lit(1)).over(upto))
+             .withColumn("_ltot", F.sum("_v").over(upto)))
+    inner_start = F.col("_prev_m").isNotNull() & (F.col("_m") - F.col("_prev_m") > gap_us)
+    start_info = F.struct(*[F.col(c) for c in order], F.col("_m").alias("m"),
+                          (F.col("_lcnt") - 1).alias("cnt_before"),
+                          (F.col("_ltot") - F.col("_v")).alias("tot_before"))
+    local = local.withColumn("_lstart", F.max(F.when(inner_start, start_info)).over(upto))
+
+    chunks = local.groupBy(*part).agg(
+        F.min("_m").alias("_first_m"), F.max("_m").alias("_last_m"),
+        F.count(F.lit(1)).alias("_all_n"), F.sum("_v").alias("_all_total"),
+        F.max(F.when(inner_start, start_info)).alias("_last_inner"))
+    cw = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc())
+    chunks = chunks.withColumn("_prev_last", F.lag("_last_m").over(cw))
+    first_starts = F.col("_prev_last").isNull() | (F.col("_first_m") - F.col("_prev_last") > gap_us)
+    inner = F.col("_last_inner")
+    chunks = chunks.select(
+        *part, "_first_m", first_starts.alias("_first_starts"), "_all_n", "_all_total",
+        (inner.isNotNull() | first_starts).alias("_has_start"),
+        F.when(inner.isNotNull(), inner["m"]).otherwise(F.col("_first_m")).alias("_end_start"),
+        F.when(inner.isNotNull(), F.col("_all_n") - inner["cnt_before"])
+         .otherwise(F.col("_all_n")).alias("_end_n"),
+        F.when(inner.isNotNull(), F.col("_all_total") - inner["tot_before"])
+         .otherwise(F.col("_all_total")).alias("_end_total"))
+    carry = _carry_open_segment(chunks, keys, ["n", "total"])
+    info = chunks.select(*part, "_first_m", "_first_starts").join(carry, on=part)
+    joined = local.join(info, on=part, how="left")
+    ls = F.col("_lstart")
+    start_m = (F.when(ls.isNotNull(), ls["m"])
+                .when(F.col("_first_starts"), F.col("_first_m"))
+                .otherwise(F.col("_carry_start")))
+    n = (F.when(ls.isNotNull(), F.col("_lcnt") - ls["cnt_before"])
+          .when(F.col("_first_starts"), F.col("_lcnt"))
+          .otherwise(F.col("_carry_n") + F.col("_lcnt")))
+    total = (F.when(ls.isNotNull(), F.col("_ltot") - ls["tot_before"])
+              .when(F.col("_first_starts"), F.col("_ltot"))
+              .otherwise(F.col("_carry_total") + F.col("_ltot")))
+    out = joined.select(*df.columns, F.timestamp_micros(start_m).alias("segment_start"),
+                        n.cast("bigint").alias("n"), total.cast("bigint").alias("total"))
+    return out if value else out.drop("n", "total")
+
+
+def run_positions(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    hit: Column,
+    out: str,
+) -> DataFrame:
+    """In one pass, each row's position in its run of consecutive ``hit`` rows
+    (1 for the first hit after a non-hit, 0 for a non-hit), per key in
+    ``order``. Runs cross chunk boundaries through the per-chunk table."""
+    keys = list(keys)
+    part = keys + [CHUNK]
+    base = df.withColumn(CHUNK, chunk).withColumn("_hit", F.coalesce(hit, F.lit(False)))
+    w = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    local = (base.withColumn("_lh", F.sum(F.col("_hit").cast("bigint")).over(upto))
+             .withColumn("_lmiss", F.max(F.when(~F.col("_hit"), F.col("_lh"))).over(upto)))
+    chunks = local.groupBy(*part).agg(
+        F.sum(F.col("_hit").cast("bigint")).alias("_all_h"),
+        F.max(F.when(~F.col("_hit"), F.col("_lh"))).alias("_last_miss_h"))
+    chunks = chunks.select(
+        *part, "_all_h",
+        F.col("_last_miss_h").isNotNull().alias("_has_start"),
+        F.lit(None).cast("long").alias("_end_start"),
+        (F.col("_all_h") - F.col("_last_miss_h")).alias("_end_h"))
+    carry = _carry_open_segment(chunks, keys, ["h"])
+    joined = local.join(carry.select(*part, "_carry_h"), on=part, how="left")
+    pos = (F.when(~F.col("_hit"), F.lit(0))
+            .when(F.col("_lmiss").isNotNull(), F.col("_lh") - F.col("_lmiss"))
+            .otherwise(F.coalesce(F.col("_carry_h"), F.lit(0)) + F.col("_lh")))
+    return joined.select(*df.columns, pos.cast("bigint").alias(out))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keyweave.operators.scan import Agg, keyed_scan
+from keyweave.operators.scan import Agg, gap_segments, keyed_scan
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
@@ -57,35 +57,12 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, chunk: Column, gap_us:
              out: str = "session_start") -> DataFrame:
     """Tag each row with the time of its session's first row; a session breaks
     where consecutive rows are more than ``gap_us`` apart. ``ts`` must be
-    unique within a key."""
-    flagged = gap_starts(df, keys, [ts], chunk, ts, gap_us)
-    tagged = keyed_scan(flagged, keys, [ts], chunk,
-                        [Agg(out, "max", F.when(F.col("_start"), F.col(ts)))])
-    return tagged.drop("_start", "_prev_ts", "_chunk")
+    unique within a key. One pass of :func:`gap_segments`."""
+    return gap_segments(df, keys, [ts], chunk, ts, gap_us).withColumnRenamed("segment_start", out)
 
 
 def expiring_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
                     ts: str, value: str, gap_us: int) -> DataFrame:
-    """Running count and sum per key that restart after an idle gap.
-
-    Adds segment_start, n and total. One scan gives the previous time and the
-    running count and sum; a second finds, for every row, the counts at its
-    segment's start (the latest start row at or before it), which are
-    subtracted.
-    """
-    last = F.struct(*[F.col(c) for c in order], F.col(ts).alias("_v"))
-    prev = keyed_scan(df, keys, order, chunk, [
-        Agg("_prevx", "max", last, inclusive=False),
-        Agg("_cn", "count", F.lit(1).cast("bigint")),
-        Agg("_ct", "sum", F.col(value).cast("bigint")),
-    ])
-    start = F.col("_prevx").isNull() | (
-        F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prevx._v")) > gap_us)
-    base = F.when(start, F.struct(*[F.col(c) for c in order], F.col(ts).alias("_s"),
-                                  (F.col("_cn") - 1).alias("_bn"),
-                                  (F.col("_ct") - F.col(value)).alias("_bt")))
-    seg = keyed_scan(prev, keys, order, chunk, [Agg("_base", "max", base)])
-    return (seg.withColumn("segment_start", F.col("_base._s"))
-               .withColumn("n", F.col("_cn") - F.col("_base._bn"))
-               .withColumn("total", F.col("_ct") - F.col("_base._bt"))
-               .drop("_base", "_prevx", "_cn", "_ct", "_chunk"))
+    """Running count and sum per key that restart after an idle gap: adds
+    segment_start, n and total in one pass of :func:`gap_segments`."""
+    return gap_segments(df, keys, order, chunk, ts, gap_us, value)
