@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keyweave.operators.ranges import HALO_CHUNK, MICROS, home_rows, with_halo
+from keyweave.operators.ranges import HALO_CHUNK, MICROS, home_rows, range_aggregate, with_halo
 from keyweave.operators.scan import Agg, keyed_scan, run_positions
 
 MICROS_PER_SECOND = 1_000_000
@@ -81,9 +81,7 @@ def burst_counts(
     out: str,
 ) -> DataFrame:
     """Each row with ``out`` = rows of the same key with time in (t - span, t]."""
-    h = with_halo(rows, ts, span_us)
-    w = Window.partitionBy(*keys, HALO_CHUNK).orderBy(MICROS).rangeBetween(-(span_us - 1), 0)
-    return home_rows(h.select("*", F.count(F.lit(1)).over(w).alias(out)))
+    return range_aggregate(rows, keys, ts, span_us, lambda w: [F.count(F.lit(1)).over(w).alias(out)])
 
 
 def departures(

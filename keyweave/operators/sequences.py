@@ -43,16 +43,6 @@ def next_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk:
             .withColumn(out, F.col("_next_row._v")).drop("_next_row", "_chunk"))
 
 
-def gap_starts(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: Column,
-               ts: str, gap_us: int, out: str = "_start") -> DataFrame:
-    """Flag rows that start a segment: the key's first row, and every row more
-    than ``gap_us`` after the previous row (exactly ``gap_us`` continues)."""
-    prev = previous_value(df, keys, order, chunk, ts, "_prev_ts")
-    starts = F.col("_prev_ts").isNull() | (
-        F.unix_micros(F.col(ts)) - F.unix_micros(F.col("_prev_ts")) > gap_us)
-    return prev.withColumn(out, starts)
-
-
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, chunk: Column, gap_us: int,
              out: str = "session_start") -> DataFrame:
     """Tag each row with the time of its session's first row; a session breaks

@@ -18,20 +18,6 @@ from pyspark.sql import SparkSession
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def tune(spark: SparkSession) -> None:
-    """Apply the runtime settings the library relies on.
-
-    Adaptive execution coalesces small shuffle partitions, converts joins whose
-    build side turns out small into broadcast joins at runtime, and splits
-    skewed join partitions.
-    """
-    conf = spark.conf
-    conf.set("spark.sql.adaptive.enabled", "true")
-    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    conf.set("spark.sql.execution.arrow.pyspark.enabled", "true")
-
-
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Select the RocksDB state store, needed by the stateful processors."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)

@@ -87,3 +87,21 @@ def test_ordered_release_across_blocks(spark, tmp_path):
                         str(tmp_path / "ck"), delay_s=600)
     got = sorted(r.line_no for r in jobs.event_rows(spark, out, STREAK_OUT).collect())
     assert got == [4, 9, 14, 19, 24, 29]
+
+
+def test_ingest_quarantine_matches_reference(spark, data_root):
+    from keyweave.session import new_run_dir
+    from keyweave.sources.tables import read_table_stream
+    from keyweave.streaming import jobs
+
+    data_dir = f"{data_root}/odd"
+    run = new_run_dir(spark, "ingest_test")
+    jobs.camera_ingest_job(spark, read_table_stream(spark, data_dir, "camera_messages"),
+                           f"{run}/out", f"{run}/checkpoint")
+    cols = ["msg_id", "msg_key", "received_at", "payload"]
+    got = spark_rows(jobs.camera_rejects_table(spark, f"{run}/out"), cols)
+    assert got == duck_rows(duck(data_dir), camera_sql.CAMERA_REJECTS, cols)
+    frames = spark_rows(jobs.frames_table(spark, f"{run}/out"),
+                        ["camera_id", "ts", "pass_count", "msg_id", "received_at"])
+    assert frames == duck_rows(duck(data_dir), camera_sql.CAMERA_FRAMES,
+                               ["camera_id", "ts", "pass_count", "msg_id", "received_at"])
