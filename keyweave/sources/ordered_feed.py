@@ -53,11 +53,25 @@ def _row_groups(path: str, order: str) -> list[tuple[str, int, int | None, int |
     return out
 
 
+def _utc_micros(table):
+    """Timestamps as microseconds in UTC, the form Spark reads. Files written
+    by Spark store INT96 timestamps, which read back as naive nanoseconds of
+    UTC instants."""
+    import pyarrow as pa
+
+    for i, field in enumerate(table.schema):
+        if pa.types.is_timestamp(field.type) and (field.type.unit != "us" or field.type.tz is None):
+            target = pa.timestamp("us", tz="UTC")
+            table = table.set_column(i, field.name, table.column(i).cast(target, safe=False))
+    return table
+
+
 def _read_slice(part: RowGroupSlice, order: str, columns: list[str]) -> Iterator:
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
     table = pq.ParquetFile(part.path).read_row_group(part.row_group, columns=columns)
+    table = _utc_micros(table)
     ids = table.column(order)
     mask = None
     if part.after is not None:
