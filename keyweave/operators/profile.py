@@ -1,0 +1,17 @@
+"""How work spreads over parallel tasks."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def partition_counts(df: DataFrame) -> DataFrame:
+    """Rows handled by each partition of ``df``: partition, rows, share.
+
+    Counted with an aggregation rather than counters in closures (each task
+    would only see its own copy), so the result is exact on any cluster.
+    """
+    counts = df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
+    total = df.select(F.count(F.lit(1))).scalar()
+    return counts.withColumn("share", F.col("rows") / total)

@@ -1,0 +1,11 @@
+"""Bounded integer sequences generated in parallel."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def sequence(spark: SparkSession, start: int, end: int, partitions: int | None = None) -> DataFrame:
+    """Integers from ``start`` to ``end``, both included, as column ``id``;
+    each partition generates its own range, nothing passes through the driver."""
+    return spark.range(start, end + 1, 1, partitions)

@@ -249,3 +249,23 @@ def test_ride_examples(spark):
            for r in rides.debounced_rides(rides.classify_fixed(df), 3, 10, width_ms=4_000).collect()}
     assert got == {("clean", at(0), at(2), 6), ("idle_first", at(10), at(13), 8),
                    ("short_pause", at(0), at(7), 15)}
+
+
+def test_sequence_partition_counts_and_fold(spark):
+    from keyweave.operators.profile import partition_counts
+    from keyweave.operators.windows import window_fold
+    from keyweave.sources.sequence import sequence
+
+    seq = sequence(spark, 1, 10, 8)
+    assert sorted(r.id for r in seq.collect()) == list(range(1, 11))
+    prof = partition_counts(seq).collect()
+    assert sum(r.rows for r in prof) == 10 and abs(sum(r.share for r in prof) - 1) < 1e-9
+
+    rows = [("k", at(t), v) for t, v in [(1, 3), (2, 4), (3, 5), (12, 7)]]
+    df = spark.createDataFrame(rows, "key string, ts timestamp, v int")
+    got = {r.window_start: r.total for r in
+           window_fold(df, ["key"], "ts", 10 * SECOND, "v", lambda a, x: a + x, "total").collect()}
+    assert got == {at(0): 12, at(10): 7}
+    got = {r.window_start: r.last for r in
+           window_fold(df, ["key"], "ts", 10 * SECOND, "v", lambda a, x: x, "last").collect()}
+    assert got == {at(0): 5, at(10): 7}
