@@ -28,6 +28,21 @@ END_OF_INPUT = "9999-12-31 00:00:00"
 RUN_TIMEOUT_S = 1800
 
 
+def wire_schema(schema: T.StructType) -> T.StructType:
+    """The schema a Python step emits: every timestamp field ``x`` becomes a
+    long ``x__us`` of epoch microseconds. Timestamps cross into pandas as
+    wall-clock values of the session zone; epoch numbers do not depend on it."""
+    return T.StructType([T.StructField(f"{f.name}__us", T.LongType()) if isinstance(f.dataType, T.TimestampType)
+                         else f for f in schema.fields])
+
+
+def from_wire(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Turn a Python step's output back into ``schema``."""
+    return df.select(*[F.timestamp_micros(F.col(f"{f.name}__us")).alias(f.name)
+                       if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
+                       for f in schema.fields])
+
+
 def batch_path(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id}"
 
@@ -183,12 +198,13 @@ def sensor_alert_job(
     rq = (rejects.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/rejects", i))
           .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
 
-    readings = parsed.where("valid").select("line_no", "sensor_id", "temperature", "read_at")
-    kwargs = dict(statefulProcessor=StreakCounter(threshold, n), outputStructType=ALERT_SCHEMA,
+    readings = parsed.where("valid").select("line_no", "sensor_id", "temperature",
+                                            F.unix_micros("read_at").alias("event_us"))
+    kwargs = dict(statefulProcessor=StreakCounter(threshold, n), outputStructType=wire_schema(ALERT_SCHEMA),
                   outputMode="Append", timeMode="None")
     if initial_state is not None:
         kwargs["initialState"] = initial_state.select("sensor_id", "count").groupBy("sensor_id")
-    alerts = readings.groupBy("sensor_id").transformWithStateInPandas(**kwargs)
+    alerts = from_wire(readings.groupBy("sensor_id").transformWithStateInPandas(**kwargs), ALERT_SCHEMA)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -515,9 +531,12 @@ def event_time_job(
     marked = marked.where(~F.coalesce(is_marker, F.lit(False)))
     if prepare is not None:
         marked = prepare(marked)
-    out = marked.groupBy(key_col).transformWithStateInPandas(
-        statefulProcessor=processor, outputStructType=out_schema, outputMode="Append",
-        timeMode="EventTime")
+    # Column names handed to the processor must not start with an underscore:
+    # the grouped rows are rebuilt as named tuples, which rename such fields.
+    marked = marked.withColumn("event_us", F.unix_micros(event_col))
+    out = from_wire(marked.groupBy(key_col).transformWithStateInPandas(
+        statefulProcessor=processor, outputStructType=wire_schema(out_schema), outputMode="Append",
+        timeMode="EventTime"), out_schema)
 
     def run() -> None:
         q = (out.writeStream.outputMode("append")

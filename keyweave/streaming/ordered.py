@@ -24,12 +24,8 @@ from keyweave.streaming.processors import streak_positions
 MS = 1_000
 
 
-def _to_ms(ts: pd.Series) -> np.ndarray:
-    return (pd.to_datetime(ts).astype("datetime64[us]").astype("int64") // MS).to_numpy()
-
-
-def _from_ms(ms) -> pd.Series:
-    return pd.to_datetime(np.asarray(ms, dtype="int64"), unit="ms")
+def _us_of_ms(ms) -> np.ndarray:
+    return np.asarray(ms, dtype="int64") * MS
 
 
 class OrderedRelease(StatefulProcessor):
@@ -37,10 +33,10 @@ class OrderedRelease(StatefulProcessor):
 
     Subclasses set ``buffer_schema`` (first field: event time in ms, then the
     columns the step needs, in input order after ``event_col``),
-    ``carry_schema`` and implement :meth:`step`.
+    ``carry_schema`` and implement :meth:`step`. Event times arrive as epoch
+    microseconds (``event_us``); output times are emitted as ``<name>__us``.
     """
 
-    event_col = "ts"
     sort_cols: tuple[str, ...] = ("_ms",)
     buffer_schema: T.StructType
     carry_schema: T.StructType
@@ -60,7 +56,7 @@ class OrderedRelease(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True)
-        ms = _to_ms(pdf[self.event_col])
+        ms = pdf["event_us"].to_numpy().astype("int64") // MS
         values = [pdf[c].tolist() for c in self.columns]
         self.buffer.appendList([(int(m), *vals) for m, *vals in zip(ms.tolist(), *values)])
         self.handle.registerTimer(int(ms.min()))
@@ -135,7 +131,7 @@ class CycleCounters(OrderedRelease):
         people = np.diff(np.concatenate([[0], ch.cum_people[seq]]))
         people[0] += people0
         p1, v1, tail = ch.end_state(seq[-1], p0, v0)
-        out = pd.DataFrame({"camera_id": key[0], "closed_at": _from_ms(ch.ts[seq]),
+        out = pd.DataFrame({"camera_id": key[0], "closed_at__us": _us_of_ms(ch.ts[seq]),
                             "people": people.astype("int64")})
         return out, (p1, v1, tail)
 
@@ -153,7 +149,6 @@ STREAK_OUT = T.StructType([
 class ReadTimeStreaks(OrderedRelease):
     """The five-in-a-row counter with readings taken by (read_at, line_no)."""
 
-    event_col = "read_at"
     sort_cols = ("_us", "line_no")
     columns = ("read_at_us", "line_no", "temperature")
     buffer_schema = _buffer(("_us", T.LongType()), ("line_no", T.LongType()),
@@ -174,7 +169,7 @@ class ReadTimeStreaks(OrderedRelease):
         hits = block[fire]
         out = pd.DataFrame({
             "sensor_id": key[0], "line_no": hits["line_no"].to_numpy(),
-            "read_at": pd.to_datetime(hits["_us"].to_numpy(), unit="us"),
+            "read_at__us": hits["_us"].to_numpy().astype("int64"),
             "streak": np.full(len(hits), self.n, dtype=np.int32)})
         return out, (last,)
 
@@ -220,7 +215,7 @@ class Departures(OrderedRelease):
         cont = (ms - prev_ms < self.span) & (prev_s > self.threshold)
         fire = (sums > self.threshold) & ~cont
         fire[:n_hist] = False
-        out = pd.DataFrame({"camera_id": key[0], "departed_at": _from_ms(ms[fire]),
+        out = pd.DataFrame({"camera_id": key[0], "departed_at__us": _us_of_ms(ms[fire]),
                             "people": sums[fire]})
         keep = ms > ms[-1] - 2 * self.span
         return out, (ms[keep].tolist(), counts[keep].tolist(), sums[keep].tolist())
@@ -296,9 +291,9 @@ class DebouncedRides(OrderedRelease):
                 q_first, q_last, q_riders, ended = -1, -1, 0, True
         out = pd.DataFrame({
             "camera_id": key[0],
-            "start_time": _from_ms([r[0] for r in rides]),
-            "end_time": _from_ms([r[1] for r in rides]),
+            "start_time__us": _us_of_ms([r[0] for r in rides]),
+            "end_time__us": _us_of_ms([r[1] for r in rides]),
             "riders": np.asarray([r[2] for r in rides], dtype="int64"),
-            "closed_at": _from_ms([r[3] for r in rides]),
+            "closed_at__us": _us_of_ms([r[3] for r in rides]),
         })
         return out, (cls0, length, first, last, riders, ended, q_first, q_last, q_riders)

@@ -40,7 +40,8 @@ class StreakCounter(StatefulProcessor):
     emits an alert and returns to 0 when it reaches ``n``. Rows of a key are
     taken in ``line_no`` order within each micro-batch; micro-batches arrive
     in line order. State: one integer per sensor (absent when 0). The state
-    can be seeded from an exported table through ``initialState``.
+    can be seeded from an exported table through ``initialState``. Read times
+    arrive as epoch microseconds (``event_us``) and leave as ``read_at__us``.
     """
 
     def __init__(self, threshold: int = 50, n: int = 5, message_format: str = ""):
@@ -68,7 +69,7 @@ class StreakCounter(StatefulProcessor):
             yield pd.DataFrame({
                 "sensor_id": hits["sensor_id"].to_numpy(),
                 "line_no": hits["line_no"].to_numpy(),
-                "read_at": hits["read_at"].to_numpy(),
+                "read_at__us": hits["event_us"].to_numpy(),
                 "streak": np.full(len(hits), self.n, dtype=np.int32),
                 "message": [self.message_format.format(sensor, self.threshold, self.n)] * len(hits),
             })

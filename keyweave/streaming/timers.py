@@ -1,5 +1,7 @@
 """Keyed event-time timers on streams.
 
+Event times arrive as epoch microseconds (``event_us``) and output times
+leave as ``<name>__us`` columns, so no step depends on the session time zone.
 Each processor keeps a key's pending deadlines in list state and arms a
 single Spark timer at the earliest one. When it fires, every deadline the
 watermark has reached is handled at once and the timer is re-armed at the
@@ -29,12 +31,8 @@ MS = 1_000
 US = 1_000_000
 
 
-def _to_us(ts: pd.Series) -> np.ndarray:
-    return pd.to_datetime(ts).astype("datetime64[us]").astype("int64").to_numpy()
-
-
-def _from_us(us) -> pd.Series:
-    return pd.to_datetime(np.asarray(us, dtype="int64"), unit="us")
+def event_us(pdf: pd.DataFrame) -> np.ndarray:
+    return pdf["event_us"].to_numpy().astype("int64")
 
 
 def _ceil_ms(us: int) -> int:
@@ -91,17 +89,16 @@ class FrameTimers(_Deadlines):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True)
-        us = _to_us(pdf["ts"])
+        us = event_us(pdf)
         self._add([(int(u) + self.delay,) for u in us])
-        yield pd.DataFrame({"camera_id": key[0], "ts": _from_us(us), "kind": "frame",
-                            "at": _from_us(us)})
+        yield pd.DataFrame({"camera_id": key[0], "ts__us": us, "kind": "frame", "at__us": us})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         due = self._due(timerValues)
         if due is not None:
-            d = due["deadline_us"].to_numpy()
-            yield pd.DataFrame({"camera_id": key[0], "ts": _from_us(d - self.delay),
-                                "kind": "timer", "at": _from_us(d)})
+            d = due["deadline_us"].to_numpy().astype("int64")
+            yield pd.DataFrame({"camera_id": key[0], "ts__us": d - self.delay,
+                                "kind": "timer", "at__us": d})
 
 
 TOKEN_TIMER_OUT = T.StructType([
@@ -124,11 +121,11 @@ class TokenTimers(_Deadlines):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True)
-        us = _to_us(pdf["received_at"])
+        us = event_us(pdf)
         self._add(list(zip((us + self.delay).tolist(), pdf["line_id"].tolist(),
                            pdf["position"].tolist())))
         yield pd.DataFrame({"line_id": pdf["line_id"], "position": pdf["position"].astype("int32"),
-                            "kind": "token", "word": pdf["word"], "at": pdf["received_at"],
+                            "kind": "token", "word": pdf["word"], "at__us": us,
                             "count": np.ones(len(pdf), dtype=np.int32)})
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
@@ -138,7 +135,7 @@ class TokenTimers(_Deadlines):
             yield pd.DataFrame({"line_id": due["line_id"].astype("int64"),
                                 "position": due["position"].astype("int32"),
                                 "kind": ["timer"] * n, "word": [self.label] * n,
-                                "at": _from_us(due["deadline_us"].to_numpy()),
+                                "at__us": due["deadline_us"].to_numpy().astype("int64"),
                                 "count": np.ones(n, dtype=np.int32)})
 
 
@@ -162,7 +159,7 @@ class Inactivity(_Deadlines):
 
     def handleInputRows(self, key, rows, timerValues):
         pdf = pd.concat(list(rows), ignore_index=True)
-        us = np.unique(_to_us(pdf["ts"]))
+        us = np.unique(event_us(pdf))
         self._add([(int(u) + self.gap, int(u)) for u in us])
         return iter([])
 
@@ -178,5 +175,5 @@ class Inactivity(_Deadlines):
                        np.iinfo("int64").max)
         silent = t[nxt > t + self.gap]
         if len(silent):
-            yield pd.DataFrame({"camera_id": key[0], "last_seen": _from_us(silent),
-                                "reported_at": _from_us(silent + self.gap)})
+            yield pd.DataFrame({"camera_id": key[0], "last_seen__us": silent,
+                                "reported_at__us": silent + self.gap})

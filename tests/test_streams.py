@@ -105,3 +105,15 @@ def test_ingest_quarantine_matches_reference(spark, data_root):
                         ["camera_id", "ts", "pass_count", "msg_id", "received_at"])
     assert frames == duck_rows(duck(data_dir), camera_sql.CAMERA_FRAMES,
                                ["camera_id", "ts", "pass_count", "msg_id", "received_at"])
+
+
+def test_streams_do_not_depend_on_session_zone(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        cols = ["camera_id", "closed_at", "people"]
+        got = spark_rows(streams.cycle_stream(spark, data_dir), cols)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == duck_rows(duck(data_dir), camera_sql.RIDE_CYCLES_CODED_JOB, cols)
