@@ -91,14 +91,19 @@ def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivery delay per camera and UTC hour of frame time."""
-    delay = seconds_between(F.col("received_at"), F.col("ts"))
-    return (frames(spark, data_dir).withColumn("_d", delay)
+    """Delivery delay per camera and UTC hour of frame time.
+
+    Delays are summed as whole microseconds, so the sum is exact and the mean
+    does not depend on the order in which partial sums are combined.
+    """
+    delay_us = F.unix_micros("received_at") - F.unix_micros("ts")
+    return (frames(spark, data_dir).withColumn("_d", delay_us)
             .groupBy("camera_id", hour_start(F.col("ts")).alias("hour_start")).agg(
                 F.count(F.lit(1)).alias("frames"),
-                F.sum((F.col("_d") > LATE_AFTER_S).cast("bigint")).alias("late_frames"),
-                F.max("_d").alias("max_delay_s"),
-                F.avg("_d").alias("mean_delay_s")))
+                F.sum((F.col("_d") > LATE_AFTER_S * SECOND).cast("bigint")).alias("late_frames"),
+                (F.max("_d") / F.lit(float(SECOND))).alias("max_delay_s"),
+                (F.sum("_d").cast("double") / F.count(F.lit(1)) / F.lit(float(SECOND)))
+                .alias("mean_delay_s")))
 
 
 def skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,9 +77,11 @@ GROUP BY i.camera_id, c.camera_id"""
 
 MESSAGE_LATENESS = f"""WITH {FRAMES_CTE},
 d AS (SELECT camera_id, date_trunc('hour', ts) AS hour_start,
-             (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS delay FROM frames)
-SELECT camera_id, hour_start, count(*) AS frames, count(CASE WHEN delay > 60 THEN 1 END) AS late_frames,
-       max(delay) AS max_delay_s, avg(delay) AS mean_delay_s
+             epoch_us(received_at) - epoch_us(ts) AS delay_us FROM frames)
+SELECT camera_id, hour_start, count(*) AS frames,
+       count(CASE WHEN delay_us > 60000000 THEN 1 END) AS late_frames,
+       max(delay_us) / 1e6 AS max_delay_s,
+       CAST(sum(delay_us) AS DOUBLE) / count(*) / 1e6 AS mean_delay_s
 FROM d GROUP BY camera_id, hour_start"""
 
 CAMERA_SKEW_PROFILE = """
