@@ -68,6 +68,14 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if id(sc) in _SHIPPED:
         return
+    # Functions and classes handed to Python workers (processors, grouped
+    # pandas steps, the data source, which is also planned in a worker of its
+    # own) travel by value, so they do not depend on the package being
+    # importable there.
+    import keyweave
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(keyweave)
     pkg = os.path.dirname(os.path.abspath(__file__))
     out = os.path.join(tempfile.mkdtemp(prefix="keyweave-"), "keyweave.zip")
     with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as z:

@@ -195,8 +195,6 @@ def sensor_alert_job(
     parsed = parse_sensor_lines(lines)
 
     rejects = parsed.where(~F.col("valid")).select("line_no", "line", "error")
-    rq = (rejects.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/rejects", i))
-          .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
 
     readings = parsed.where("valid").select("line_no", "sensor_id", "temperature",
                                             F.unix_micros("read_at").alias("event_us"))
@@ -212,9 +210,12 @@ def sensor_alert_job(
         write_batch(batch.select("message"), f"{out_dir}/alert_text", batch_id, "text")
         batch.unpersist()
 
+    # The two outputs run one after the other, each on its own checkpoint.
     aq = (alerts.writeStream.outputMode("append").foreachBatch(sink)
           .option("checkpointLocation", f"{checkpoint}/alerts").trigger(availableNow=True).start())
     run_to_end(aq)
+    rq = (rejects.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/rejects", i))
+          .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
     run_to_end(rq)
 
 
