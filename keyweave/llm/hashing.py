@@ -6,9 +6,10 @@ very long text needs little more memory than its own bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK = 1 << 20
 _SPACE = np.zeros(256, bool)
@@ -58,18 +59,21 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), starts
 
 
-def together(texts: Iterable[bytes | None], limit: int = 4 * BLOCK) -> Iterator[list[bytes]]:
-    """Consecutive texts in lists of about ``limit`` bytes; null becomes empty."""
+def text_groups(batch: pa.RecordBatch, limit: int = 4 * BLOCK) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Consecutive rows of a batch with about ``limit`` bytes of ``text``, and those texts.
+
+    A null text becomes an empty one.
+    """
+    first, size = 0, 0
     group: list[bytes] = []
-    size = 0
-    for text in texts:
-        group.append(text or b"")
+    for text in batch.column("text"):
+        group.append(text.as_py() or b"")
         size += len(group[-1])
         if size >= limit:
-            yield group
-            group, size = [], 0
+            yield batch.slice(first, len(group)), group
+            first, size, group = first + len(group), 0, []
     if group:
-        yield group
+        yield batch.slice(first), group
 
 
 def words_by_text(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

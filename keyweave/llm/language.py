@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.llm.hashing import ngram_counts, together
+from keyweave.llm.hashing import ngram_counts, text_groups
 from keyweave.llm.sample import per_label
 from keyweave.llm.text import read
 from keyweave.session import ship_package
@@ -82,12 +82,10 @@ def learn_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE
     """Fit on at most ``per_language`` rows (``doc_id``, ``text``, ``lang``) of each language."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for group in together(batch.column("text").to_pylist()):
+            for part, group in text_groups(batch):
                 yield pa.RecordBatch.from_pydict({
-                    "lang": batch.column("lang")[at:at + len(group)],
+                    "lang": part.column("lang"),
                     "x": pa.array([row.tobytes() for row in features(group)], pa.binary())})
-                at += len(group)
 
     ship_package(labelled.sparkSession)
     ids = per_label(labelled.filter("lang is not null and text is not null").select("doc_id", "lang"),
@@ -111,9 +109,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN])
         for batch in batches:
-            at = 0
-            for group in together(batch.column("text").to_pylist()):
-                part = batch.slice(at, len(group))
+            for part, group in text_groups(batch):
                 known = np.array(part.column("has_letter").to_pylist(), bool) & bool(model.languages)
                 best, score, lead = np.full(len(group), -1), np.zeros(len(group)), np.zeros(len(group))
                 for start in range(0, len(group), 1024) if model.languages else ():
@@ -127,7 +123,6 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
                     "lang_pred": pa.array(names[np.where(known, best, -1)].tolist(), pa.string()),
                     "score": pa.array(np.where(known, score, 0.0)),
                     "ambiguous": pa.array(~known | (lead < min_lead))})
-                at += len(group)
 
     ship_package(documents.sparkSession)
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"),

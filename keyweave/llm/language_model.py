@@ -28,13 +28,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.llm.hashing import mix, together, words_by_text
+from keyweave.llm.hashing import mix, text_groups, words_by_text
 from keyweave.llm.text import read
 from keyweave.session import ship_package, stage
 
-BLOCK_BYTES = 8 << 20
-# Bytes of text for each range of hashes, about 2 million messages' n-grams.
-RANGE_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+# Bytes of text for each range of hashes, about a million n-grams to count.
+RANGE_BYTES = 8 << 20
 END = np.uint64(1)     # stands for the end of a text, and for what comes before its first word
 # One learned document in so many is deleted from the counts to learn the weights.
 DELETED = 8
@@ -60,10 +60,7 @@ class Block(NamedTuple):
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
     made = 0
     for batch in batches:
-        at = 0
-        for group in together(batch.column("text").to_pylist(), BLOCK_BYTES):
-            part = batch.slice(at, len(group))
-            at += len(group)
+        for part, group in text_groups(batch, BLOCK_BYTES):
             fold = part.column("fold").to_numpy()
             for deleted in (False, True):
                 rows = np.flatnonzero((fold == 2) == deleted)
@@ -110,7 +107,7 @@ def _questions(ranges: int) -> Callable:
 
 
 QUESTION = "n int, range int, block string, deleted boolean, ngrams array<long>, seen array<int>"
-ANSWER = ("n int, range int, block string, total array<long>, without_deleted array<long>, "
+ANSWER = ("n int, range int, block string, deleted boolean, total array<long>, without_deleted array<long>, "
           "distinct long, tokens long, deleted_tokens long")
 
 
@@ -122,11 +119,13 @@ def _answer(questions: pa.Table) -> pa.Table:
     deleted = np.repeat(questions["deleted"].to_numpy(), lengths)
     total = np.bincount(place, weights=seen, minlength=len(distinct)).astype(np.int64)
     missing = np.bincount(place, weights=seen * deleted, minlength=len(distinct)).astype(np.int64)
-    bounds = np.concatenate(([0], np.cumsum(lengths)))
+    bounds = lambda sizes: np.concatenate(([0], np.cumsum(sizes)))
     once = np.arange(len(lengths)) == 0     # sums of the range go with its first answer
     return pa.table({
         "n": questions["n"], "range": questions["range"], "block": questions["block"],
-        "total": _lists(total[place], bounds), "without_deleted": _lists((total - missing)[place], bounds),
+        "deleted": questions["deleted"], "total": _lists(total[place], bounds(lengths)),
+        # Only deleted blocks are scored without themselves.
+        "without_deleted": _lists((total - missing)[place[deleted]], bounds(lengths * questions["deleted"].to_numpy())),
         "distinct": once * np.count_nonzero(total), "tokens": once * total.sum(),
         "deleted_tokens": once * missing.sum()})
 
@@ -239,10 +238,8 @@ def score_texts(documents: DataFrame) -> DataFrame:
     distinct, tokens, deleted = (x or 0 for x in sums)
 
     def with_counts(column: str, only_deleted: bool, use: Callable[[Counts], pa.Table], schema: str) -> DataFrame:
-        counts = answers.select("block", "n", "range", column)
+        counts = (answers.filter("deleted") if only_deleted else answers).select("block", "n", "range", column)
         blocks = texts.mapInArrow(_payload(only_deleted), PAYLOAD)
-        if only_deleted:
-            counts = counts.join(blocks.select("block"), "block", "left_semi")
         return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
             lambda block, answer: use(_counts(block, answer, ranges, column)), schema)
 

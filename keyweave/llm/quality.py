@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.llm.hashing import together, words_by_text
+from keyweave.llm.hashing import text_groups, words_by_text
 from keyweave.llm.sample import per_label
 from keyweave.llm.text import read
 from keyweave.session import ship_package
@@ -39,7 +39,7 @@ def features(texts: list[bytes]) -> np.ndarray:
         rows[i, :128] = np.log1p(200 * counts[:128] / size)
         _, repeats = np.unique(words, return_counts=True)
         rows[i, 128:] = (
-            np.log1p(200 * counts[65:91].sum() / size) ,
+            np.log1p(200 * counts[65:91].sum() / size),
             np.log1p(200 * counts[128:].sum() / size),
             np.log1p(n),
             5 * np.count_nonzero(words[1:] == words[:-1]) / n,
@@ -101,12 +101,10 @@ def learn_quality(labelled: DataFrame, documents: DataFrame, per_quality: int =
     """Fit on at most ``per_quality`` rows (``doc_id``, ``quality`` 1 or 0) of either label."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for group in together(batch.column("text").to_pylist()):
+            for part, group in text_groups(batch):
                 yield pa.RecordBatch.from_pydict({
-                    "quality": batch.column("quality")[at:at + len(group)],
+                    "quality": part.column("quality"),
                     "x": pa.array([row.tobytes() for row in features(group)], pa.binary())})
-                at += len(group)
 
     ship_package(documents.sparkSession)
     labelled = labelled.select("doc_id", F.col("quality").cast("int").alias("quality")).filter(
@@ -126,12 +124,10 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id``, ``score`` and ``predicted`` of every document; null texts count as empty."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = 0
-            for group in together(batch.column("text").to_pylist()):
+            for part, group in text_groups(batch):
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": batch.column("doc_id")[at:at + len(group)],
+                    "doc_id": part.column("doc_id"),
                     "score": pa.array(model.score(features(group)).astype(float))})
-                at += len(group)
 
     ship_package(documents.sparkSession)
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
