@@ -93,8 +93,8 @@ def registry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery delay per camera and UTC hour of frame time.
 
-    Delays are summed as whole microseconds, so the sum is exact and the mean
-    does not depend on the order in which partial sums are combined.
+    Delays are summed as whole microseconds in a decimal, so the sum is exact and
+    cannot overflow: a frame sent with its time in seconds seems 56 years late.
     """
     delay_us = F.unix_micros("received_at") - F.unix_micros("ts")
     return (frames(spark, data_dir).withColumn("_d", delay_us)
@@ -102,7 +102,7 @@ def lateness(spark: SparkSession, data_dir: str) -> DataFrame:
                 F.count(F.lit(1)).alias("frames"),
                 F.sum((F.col("_d") > LATE_AFTER_S * SECOND).cast("bigint")).alias("late_frames"),
                 (F.max("_d") / F.lit(float(SECOND))).alias("max_delay_s"),
-                (F.sum("_d").cast("double") / F.count(F.lit(1)) / F.lit(float(SECOND)))
+                (F.sum(F.col("_d").cast("decimal(20,0)")).cast("double") / F.count(F.lit(1)) / F.lit(float(SECOND)))
                 .alias("mean_delay_s")))
 
 
@@ -218,8 +218,13 @@ def debounced(spark: SparkSession, data_dir: str, threshold: int = 1, peak_frame
 def profile_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides with each camera's profile: camera_id, start_time, end_time,
     riders, closed_at. Cameras missing from the registry are skipped."""
+    return rides_in(staged_frames(spark, data_dir), spark, data_dir)
+
+
+def rides_in(f: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rides of any frames table, with the profiles registered in ``data_dir``."""
     settings, thresholds = _profiles(spark, data_dir)
-    classified = ride_ops.classify_hourly(staged_frames(spark, data_dir), settings, thresholds, None)
+    classified = ride_ops.classify_hourly(f, settings, thresholds, None)
     return ride_ops.debounced_rides(classified, F.col("peak_frames"), F.col("valley_frames"))
 
 
@@ -276,7 +281,11 @@ def site_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inactivity(spark: SparkSession, data_dir: str, gap_s: int = 10) -> DataFrame:
     """A report per silence: no next frame within ``gap_s`` after a frame."""
-    f = staged_frames(spark, data_dir).select("camera_id", "ts")
+    return silences_in(staged_frames(spark, data_dir), gap_s)
+
+
+def silences_in(f: DataFrame, gap_s: int = 10) -> DataFrame:
+    f = f.select("camera_id", "ts")
     nxt = next_value(f, ["camera_id"], ["ts"], millis_chunk(F.col("ts")), "ts", "_next")
     gap = gap_s * SECOND
     due = F.col("_next").isNull() | (F.unix_micros("_next") - F.unix_micros("ts") > gap)
@@ -295,7 +304,11 @@ def camera_sessions(spark: SparkSession, data_dir: str, gap_s: int = 10) -> Data
 
 def ride_departures(spark: SparkSession, data_dir: str, span_s: int = 10,
                     threshold: int = 5) -> DataFrame:
-    f = frames(spark, data_dir).select("camera_id", "ts", "pass_count")
+    return departures_in(frames(spark, data_dir), span_s, threshold)
+
+
+def departures_in(f: DataFrame, span_s: int = 10, threshold: int = 5) -> DataFrame:
+    f = f.select("camera_id", "ts", "pass_count")
     return departures(f, ["camera_id"], "ts", "pass_count", span_s * SECOND, threshold) \
         .select("camera_id", F.col("ts").alias("departed_at"), "people")
 
@@ -308,7 +321,11 @@ def coded_ride_cycles(spark: SparkSession, data_dir: str, threshold: int = 1, pe
 def event_timers(spark: SparkSession, data_dir: str, delay_s: int = 5) -> DataFrame:
     """Each frame, plus a timer row ``delay_s`` later for every frame whose
     timer is reached by the final watermark (the greatest frame time)."""
-    f = frames(spark, data_dir).select("camera_id", "ts")
+    return timers_in(frames(spark, data_dir), delay_s)
+
+
+def timers_in(f: DataFrame, delay_s: int = 5) -> DataFrame:
+    f = f.select("camera_id", "ts")
     final_wm = f.select(F.max("ts")).scalar()
     at = F.timestamp_micros(F.unix_micros("ts") + delay_s * SECOND)
     rows = f.select("camera_id", "ts", F.explode(F.array(

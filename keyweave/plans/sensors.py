@@ -71,7 +71,11 @@ def alert_message(sensor_id, streak):
 
 def alerts_by_read_time(spark: SparkSession, data_dir: str, n: int = STREAK) -> DataFrame:
     """The streak alert with readings in (read_at, line_no) order."""
-    hits = streak_alerts(readings(spark, data_dir), ["sensor_id"], ["read_at", "line_no"],
+    return read_time_alerts_in(readings(spark, data_dir), n)
+
+
+def read_time_alerts_in(rows: DataFrame, n: int = STREAK) -> DataFrame:
+    hits = streak_alerts(rows, ["sensor_id"], ["read_at", "line_no"],
                          _read_chunk(), _breach(), n)
     return hits.select("sensor_id", "line_no", "read_at", F.lit(n).alias("streak"))
 

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.session import new_run_dir
+from keyweave.functions.parse import sensor_readings
+from keyweave.operators.rides import coded_cycles
+from keyweave.plans import camera, sensors
+from keyweave.session import new_run_dir, stage
 from keyweave.sources import ordered_feed
 from keyweave.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
 from keyweave.streaming import jobs
@@ -53,7 +56,8 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_line(spark: SparkSession, data_dir: str, table: str, column: str) -> int:
-    return int(read_table(spark, data_dir, table).select(F.median(column)).first()[0])
+    """About the middle id of a table, from partial summaries of its parts."""
+    return int(read_table(spark, data_dir, table).select(F.percentile_approx(column, 0.5)).first()[0])
 
 
 def streak_reseed(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:
@@ -108,107 +112,61 @@ def keyed_pass_through_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out/records").drop("batch_id")
 
 
+# --- detectors on running feeds -------------------------------------------------------
+#
+# Each job adds what arrived to a table and detects over the whole table. So late rows
+# fall into place however late they are, and a job may be stopped and started again:
+# give the same ``job_dir`` to go on where it stopped.
 
-# --- keyed event-time jobs on the camera topic and the feeds --------------------------
-
-def _frame_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    from keyweave.streaming.jobs import _frame_events
-    return _frame_events(read_table_stream(spark, data_dir, "camera_messages"))
+def _ingested_frames(spark: SparkSession, data_dir: str, job_dir: str) -> DataFrame:
+    """The frames table of a job after taking in all new messages, for several reads."""
+    jobs.camera_ingest_job(spark, read_table_stream(spark, data_dir, "camera_messages"),
+                           f"{job_dir}/out", f"{job_dir}/checkpoint")
+    return stage(jobs.frames_table(spark, f"{job_dir}/out"), "frames")
 
 
 def frame_timer_stream(spark: SparkSession, data_dir: str, delay_s: int = 5,
-                       lateness_s: int = 0) -> DataFrame:
-    """Each frame passed on and its event-time timer fired ``delay_s`` later,
-    up to the final watermark: the greatest frame time of the topic."""
-    from keyweave.plans.camera import frames
-    from keyweave.streaming.timers import FRAME_TIMER_OUT, FrameTimers
-
-    final = frames(spark, data_dir).select(F.max("ts").cast("string")).first()[0]
-    run = new_run_dir(spark, "frame_timers")
-    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
-                        FrameTimers(delay_s), FRAME_TIMER_OUT, f"{run}/out", f"{run}/checkpoint",
-                        delay_s=lateness_s, dedupe=["camera_id", "ts"], end_at=final)
-    return jobs.event_rows(spark, f"{run}/out", FRAME_TIMER_OUT)
+                       job_dir: str | None = None) -> DataFrame:
+    """Each frame passed on and its event-time timer fired ``delay_s`` later, up to the
+    greatest frame time so far."""
+    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "frame_timers"))
+    return camera.timers_in(f, delay_s)
 
 
 def inactivity_stream(spark: SparkSession, data_dir: str, gap_s: int = 10,
-                      lateness_s: int = 7200) -> DataFrame:
-    """Silence reports from per-camera event-time timers; frames up to
-    ``lateness_s`` late are placed by their own time."""
-    from keyweave.streaming.timers import INACTIVITY_OUT, Inactivity
-
-    run = new_run_dir(spark, "inactivity")
-    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
-                        Inactivity(gap_s), INACTIVITY_OUT, f"{run}/out", f"{run}/checkpoint",
-                        delay_s=lateness_s, dedupe=["camera_id", "ts"])
-    return jobs.event_rows(spark, f"{run}/out", INACTIVITY_OUT)
+                      job_dir: str | None = None) -> DataFrame:
+    """A report for each silence of a camera; late frames are placed by their own time."""
+    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "inactivity"))
+    return camera.silences_in(f, gap_s)
 
 
 def departure_stream(spark: SparkSession, data_dir: str, span_s: int = 10, threshold: int = 5,
-                     lateness_s: int = 7200) -> DataFrame:
-    """Departures detected on the stream; frames are held until the watermark
-    passes them, so late frames (up to ``lateness_s``) fall into place."""
-    from keyweave.streaming.ordered import DEPARTURE_OUT, Departures
-
-    run = new_run_dir(spark, "departures")
-    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
-                        Departures(span_s, threshold), DEPARTURE_OUT, f"{run}/out",
-                        f"{run}/checkpoint", delay_s=lateness_s, dedupe=["camera_id", "ts"])
-    return jobs.event_rows(spark, f"{run}/out", DEPARTURE_OUT)
-
-
-def cycle_stream(spark: SparkSession, data_dir: str, lateness_s: int = 7200) -> DataFrame:
-    """The cumulative detector with its counters carried in keyed state."""
-    from keyweave.streaming.ordered import CYCLES_OUT, CycleCounters
-
-    run = new_run_dir(spark, "cycles")
-    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
-                        CycleCounters(), CYCLES_OUT, f"{run}/out", f"{run}/checkpoint",
-                        delay_s=lateness_s, dedupe=["camera_id", "ts"])
-    return jobs.event_rows(spark, f"{run}/out", CYCLES_OUT)
-
-
-def ride_stream(spark: SparkSession, data_dir: str, lateness_s: int = 7200) -> DataFrame:
-    """Profile rides on the stream, upserted by (camera_id, start_time).
-
-    Each frame is classified with its camera's profile and hourly threshold
-    (a stream-static join with the registry), then the debounced detector runs
-    in frame-time order per camera. Reading the table keeps the latest row per
-    key, so a re-run batch leaves one row per ride.
-    """
-    from keyweave.operators import rides as ride_ops
-    from keyweave.streaming.ordered import RIDE_OUT, DebouncedRides
+                     job_dir: str | None = None) -> DataFrame:
+    """Departures: more than ``threshold`` people within ``span_s``."""
+    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "departures"))
+    return camera.departures_in(f, span_s, threshold)
 
-    settings, thresholds = ride_ops.hourly_thresholds(
-        read_table(spark, data_dir, "cameras"), read_table(spark, data_dir, "ride_profiles"),
-        read_table(spark, data_dir, "profile_hours"))
 
-    def classify(frames_df: DataFrame) -> DataFrame:
-        c = ride_ops.classify_hourly(frames_df, settings, thresholds, None)
-        return c.select("camera_id", "ts", "status", "peak_frames", "valley_frames", "pass_count")
+def cycle_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Cycles of the cumulative peak and valley counters."""
+    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "cycles"))
+    return coded_cycles(f, 1, 3, 10)
 
-    run = new_run_dir(spark, "rides")
-    jobs.event_time_job(spark, _frame_stream(spark, data_dir), "camera_id", "ts",
-                        DebouncedRides(), RIDE_OUT, f"{run}/out", f"{run}/checkpoint",
-                        delay_s=lateness_s, dedupe=["camera_id", "ts"], prepare=classify)
-    rows = jobs.event_rows(spark, f"{run}/out", RIDE_OUT)
-    return rows.dropDuplicates(["camera_id", "start_time"])
 
+def ride_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Rides with each camera's profile, one row per (camera_id, start_time)."""
+    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "rides"))
+    return camera.rides_in(f, spark, data_dir)
 
-def read_time_streak_stream(spark: SparkSession, data_dir: str, lateness_s: int = 7200) -> DataFrame:
-    """Five-in-a-row alerts with each sensor's readings placed by read_at,
-    lines up to ``lateness_s`` late included."""
-    from keyweave.functions.parse import parse_sensor_lines
-    from keyweave.streaming.ordered import STREAK_OUT, ReadTimeStreaks
 
+def read_time_streak_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
+    """Five-in-a-row alerts with each sensor's readings placed by read_at."""
+    job_dir = job_dir or new_run_dir(spark, "read_time_streaks")
     lines = feed_stream(spark, data_dir, "sensor_lines", "line_no")
-    readings = (parse_sensor_lines(lines).where("valid")
-                .select("sensor_id", "read_at", F.unix_micros("read_at").alias("read_at_us"),
-                        "line_no", "temperature"))
-    run = new_run_dir(spark, "read_time_streaks")
-    jobs.event_time_job(spark, readings, "sensor_id", "read_at", ReadTimeStreaks(), STREAK_OUT,
-                        f"{run}/out", f"{run}/checkpoint", delay_s=lateness_s)
-    return jobs.event_rows(spark, f"{run}/out", STREAK_OUT)
+    jobs.foreach_batch_sink(lines, f"{job_dir}/checkpoint",
+                            lambda batch, i: jobs.write_batch(batch, f"{job_dir}/lines", i))
+    landed = jobs.read_batches(spark, f"{job_dir}/lines", SCHEMAS["sensor_lines"])
+    return sensors.read_time_alerts_in(sensor_readings(landed))
 
 
 def word_timer_stream(spark: SparkSession, data_dir: str, delay_s: int = 5,
@@ -216,9 +174,9 @@ def word_timer_stream(spark: SparkSession, data_dir: str, delay_s: int = 5,
     """Each token passed on with its own timer marker ``delay_s`` after arrival;
     run to completion, every marker fires.
 
-    Tokens are keyed by a hash bucket of the word: every word stays with one
-    key, and each key serves many words in one vectorized call instead of one
-    call per distinct word.
+    Tokens are keyed by a hash bucket of their line, so a frequent word spreads over
+    all keys, and each key serves many tokens in one vectorized call. The records are
+    also printed as text lines, to ``text`` beside the rows.
     """
     from keyweave.functions.text import explode_tokens
     from keyweave.plans.text import TIMER_LABEL
@@ -229,10 +187,12 @@ def word_timer_stream(spark: SparkSession, data_dir: str, delay_s: int = 5,
     def tokens(df: DataFrame) -> DataFrame:
         return explode_tokens(df.select("line_id", "received_at", "value")) \
             .select("line_id", "received_at", "position", F.col("token").alias("word"),
-                    F.pmod(F.xxhash64("token"), F.lit(buckets)).alias("word_bucket"))
+                    F.pmod(F.xxhash64("line_id"), F.lit(buckets)).alias("line_bucket"))
 
     run = new_run_dir(spark, "word_timers")
-    jobs.event_time_job(spark, lines, "word_bucket", "received_at", TokenTimers(delay_s, TIMER_LABEL),
+    jobs.event_time_job(spark, lines, "line_bucket", "received_at", TokenTimers(delay_s, TIMER_LABEL),
                         TOKEN_TIMER_OUT, f"{run}/out", f"{run}/checkpoint", prepare=tokens,
                         marker_col="client_id")
-    return jobs.event_rows(spark, f"{run}/out", TOKEN_TIMER_OUT)
+    rows = jobs.event_rows(spark, f"{run}/out", TOKEN_TIMER_OUT)
+    rows.select(F.format_string("(%s,%d)", "word", "count")).write.text(f"{run}/out/text")
+    return rows

@@ -32,25 +32,49 @@ FORMAT = "keyweave_feed"
 @dataclass
 class RowGroupSlice(InputPartition):
     """One row group of one file, restricted to ids in (after, upto]."""
+    filesystem: object
     path: str
     row_group: int
     after: int | None
     upto: int | None
 
 
-def _row_groups(path: str, order: str) -> list[tuple[str, int, int | None, int | None]]:
-    """(file, row group, min id, max id) for every row group, from footers only."""
-    import pyarrow.dataset as ds
+class _Footers:
+    """Row groups of a table with their id ranges, read once per file.
 
-    dataset = ds.dataset(path, format="parquet")
-    out = []
-    for frag in dataset.get_fragments():
-        frag.ensure_complete_metadata()
-        for rg in frag.row_groups:
-            stats = rg.statistics or {}
-            lo_hi = stats.get(order) or {}
-            out.append((frag.path, rg.id, lo_hi.get("min"), lo_hi.get("max")))
-    return out
+    Files are opened through the table's own filesystem. A file is read again
+    only if its size or modification time has changed.
+    """
+
+    def __init__(self, path: str, order: str):
+        self.path, self.order, self.known = path, order, {}
+
+    def row_groups(self) -> list[tuple[object, str, int, int | None, int | None]]:
+        """(filesystem, file, row group, min id, max id); no ids for an empty row group."""
+        import pyarrow.dataset as ds
+
+        dataset = ds.dataset(self.path, format="parquet")
+        out = []
+        for frag in dataset.get_fragments():
+            info = dataset.filesystem.get_file_info(frag.path)
+            key = (frag.path, info.size, info.mtime_ns)
+            if key not in self.known:
+                frag.ensure_complete_metadata()
+                self.known[key] = [(dataset.filesystem, frag.path, rg.id, *self._range(dataset.filesystem, frag.path, rg))
+                                   for rg in frag.row_groups]
+            out += self.known[key]
+        return out
+
+    def _range(self, filesystem, path: str, rg) -> tuple[int | None, int | None]:
+        """From the statistics, or from the id column of a row group without any."""
+        import pyarrow.compute as pc
+        import pyarrow.parquet as pq
+
+        stats = (rg.statistics or {}).get(self.order)
+        if not stats:
+            with filesystem.open_input_file(path) as file:
+                stats = pc.min_max(pq.ParquetFile(file).read_row_group(rg.id, columns=[self.order])[self.order]).as_py()
+        return stats["min"], stats["max"]
 
 
 def _utc_micros(table):
@@ -70,7 +94,8 @@ def _read_slice(part: RowGroupSlice, order: str, columns: list[str]) -> Iterator
     import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
-    table = pq.ParquetFile(part.path).read_row_group(part.row_group, columns=columns)
+    with part.filesystem.open_input_file(part.path) as file:
+        table = pq.ParquetFile(file).read_row_group(part.row_group, columns=columns)
     table = _utc_micros(table)
     ids = table.column(order)
     mask = None
@@ -87,10 +112,10 @@ def _read_slice(part: RowGroupSlice, order: str, columns: list[str]) -> Iterator
 
 class _BatchReader(DataSourceReader):
     def __init__(self, path: str, order: str, schema: StructType):
-        self.path, self.order, self.columns = path, order, schema.fieldNames()
+        self.order, self.columns, self.footers = order, schema.fieldNames(), _Footers(path, order)
 
     def partitions(self):
-        return [RowGroupSlice(p, rg, None, None) for p, rg, _, _ in _row_groups(self.path, self.order)]
+        return [RowGroupSlice(fs, p, rg, None, None) for fs, p, rg, _, _ in self.footers.row_groups()]
 
     def read(self, partition):
         yield from _read_slice(partition, self.order, self.columns)
@@ -98,13 +123,13 @@ class _BatchReader(DataSourceReader):
 
 class _StreamReader(DataSourceStreamReader):
     def __init__(self, path: str, order: str, schema: StructType):
-        self.path, self.order, self.columns = path, order, schema.fieldNames()
+        self.order, self.columns, self.footers = order, schema.fieldNames(), _Footers(path, order)
 
     def initialOffset(self) -> dict:
         return {"upto": None}
 
     def latestOffset(self) -> dict:
-        highs = [hi for _, _, _, hi in _row_groups(self.path, self.order) if hi is not None]
+        highs = [hi for *_, hi in self.footers.row_groups() if hi is not None]
         return {"upto": max(highs) if highs else None}
 
     def partitions(self, start: dict, end: dict):
@@ -112,12 +137,12 @@ class _StreamReader(DataSourceStreamReader):
         if upto is None or (after is not None and upto <= after):
             return []
         parts = []
-        for p, rg, lo, hi in _row_groups(self.path, self.order):
+        for fs, p, rg, lo, hi in self.footers.row_groups():
             if hi is not None and after is not None and hi <= after:
                 continue
             if lo is not None and lo > upto:
                 continue
-            parts.append(RowGroupSlice(p, rg, after, upto))
+            parts.append(RowGroupSlice(fs, p, rg, after, upto))
         return parts
 
     def read(self, partition):

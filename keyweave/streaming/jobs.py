@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from keyweave.functions.parse import parse_sensor_lines, validate_camera_messages
 from keyweave.functions.text import explode_tokens, tokens
@@ -25,7 +26,6 @@ from keyweave.streaming.processors import ALERT_SCHEMA, StreakCounter
 # Event time of the end-of-input marker: later than any real row, so it
 # advances the watermark past every open window.
 END_OF_INPUT = "9999-12-31 00:00:00"
-RUN_TIMEOUT_S = 1800
 
 
 def wire_schema(schema: T.StructType) -> T.StructType:
@@ -56,16 +56,21 @@ def read_batches(spark: SparkSession, out: str, schema: T.StructType | str) -> D
     """All micro-batch outputs written by :func:`write_batch` (empty if none)."""
     try:
         return spark.read.schema(schema).parquet(out).drop("batch_id")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def run_to_end(query, timeout_s: int = RUN_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query; fail loudly if it failed or hung."""
-    finished = query.awaitTermination(timeout_s)
+def run_to_end(query, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query, however long it takes.
+
+    With ``timeout_s``, stop the query and raise once that many seconds have passed.
+    """
+    finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() or True
     if not finished:
         query.stop()
-        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s}s")
+        raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s} s")
     if query.exception() is not None:
         raise query.exception()
 
@@ -325,12 +330,15 @@ def word_pair_stream_job(spark: SparkSession, lines: DataFrame, out_dir: str, ch
 
 
 def keyed_pass_through_job(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint: str,
-                           partitions: int = 8) -> None:
+                           partitions: int | None = None) -> None:
     """(word, 1) records hash-partitioned by word on a stream; every record is
-    passed on unchanged, tagged with the partition that handled it."""
+    passed on unchanged, tagged with the partition that handled it.
+
+    Without ``partitions`` there are as many as the session's shuffles have; the
+    checkpoint keeps that number for later runs."""
     pairs = (explode_tokens(lines.select("line_id", "value"))
              .select("line_id", "position", F.col("token").alias("word"), F.lit(1).alias("count")))
-    routed = pairs.repartition(partitions, "word").withColumn("part", F.spark_partition_id())
+    routed = pairs.repartition(*([partitions] if partitions else []), "word").withColumn("part", F.spark_partition_id())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -372,17 +380,12 @@ def _close_frames(spark: SparkSession, control_dir: str) -> None:
     marker.write.mode("append").parquet(control_dir)
 
 
-def run_until_idle(query, timeout_s: int = RUN_TIMEOUT_S) -> None:
+def run_until_idle(query) -> None:
     """Let a continuously triggered query process everything available, then
     stop it."""
-    import threading
-
-    timer = threading.Timer(timeout_s, query.stop)
-    timer.start()
     try:
         query.processAllAvailable()
     finally:
-        timer.cancel()
         query.stop()
     if query.exception() is not None:
         raise query.exception()

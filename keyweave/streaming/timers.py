@@ -6,18 +6,12 @@ Each processor keeps a key's pending deadlines in list state and arms a
 single Spark timer at the earliest one. When it fires, every deadline the
 watermark has reached is handled at once and the timer is re-armed at the
 earliest remaining deadline. Deadlines that coincide are kept apart, so each
-frame or token gets its own marker even though Spark keeps one timer per key
+token gets its own marker even though Spark keeps one timer per key
 and time.
 
-* :class:`FrameTimers` passes every frame on and fires its timer ``delay``
-  later.
 * :class:`TokenTimers` passes every token on and emits its marker ``delay``
   after its arrival (deadlines in microseconds, the arrival time's precision).
-  Its key may be the word or a hash bucket of it; rows carry their word.
-* :class:`Inactivity` reports a camera silent for ``gap`` after a frame. A
-  frame's report is decided once the watermark passes ``t + gap``; by then
-  every frame that could prevent it has arrived or is later than the
-  watermark delay, so late frames are placed by their own time.
+  Its key may be any hash bucket; rows carry their word.
 """
 
 from __future__ import annotations
@@ -73,34 +67,6 @@ class _Deadlines(StatefulProcessor):
         pass
 
 
-FRAME_TIMER_OUT = T.StructType([
-    T.StructField("camera_id", T.StringType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("kind", T.StringType()),
-    T.StructField("at", T.TimestampType()),
-])
-
-
-class FrameTimers(_Deadlines):
-    pending_schema = T.StructType([T.StructField("deadline_us", T.LongType())])
-
-    def __init__(self, delay_s: int = 5):
-        self.delay = delay_s * US
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = pd.concat(list(rows), ignore_index=True)
-        us = event_us(pdf)
-        self._add([(int(u) + self.delay,) for u in us])
-        yield pd.DataFrame({"camera_id": key[0], "ts__us": us, "kind": "frame", "at__us": us})
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        due = self._due(timerValues)
-        if due is not None:
-            d = due["deadline_us"].to_numpy().astype("int64")
-            yield pd.DataFrame({"camera_id": key[0], "ts__us": d - self.delay,
-                                "kind": "timer", "at__us": d})
-
-
 TOKEN_TIMER_OUT = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("position", T.IntegerType()),
@@ -137,43 +103,3 @@ class TokenTimers(_Deadlines):
                                 "kind": ["timer"] * n, "word": [self.label] * n,
                                 "at__us": due["deadline_us"].to_numpy().astype("int64"),
                                 "count": np.ones(n, dtype=np.int32)})
-
-
-INACTIVITY_OUT = T.StructType([
-    T.StructField("camera_id", T.StringType()),
-    T.StructField("last_seen", T.TimestampType()),
-    T.StructField("reported_at", T.TimestampType()),
-])
-
-
-class Inactivity(_Deadlines):
-    """Pending rows are (decision time t + gap, t). A decided frame is
-    reported when no frame of the camera lies in (t, t + gap]; the frames that
-    could prevent it are the pending ones and the due ones together."""
-
-    pending_schema = T.StructType([T.StructField("decide_us", T.LongType()),
-                                   T.StructField("t_us", T.LongType())])
-
-    def __init__(self, gap_s: int = 10):
-        self.gap = gap_s * US
-
-    def handleInputRows(self, key, rows, timerValues):
-        pdf = pd.concat(list(rows), ignore_index=True)
-        us = np.unique(event_us(pdf))
-        self._add([(int(u) + self.gap, int(u)) for u in us])
-        return iter([])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        before = [r[1] for r in self.pending.get()]
-        due = self._due(timerValues)
-        if due is None:
-            return
-        times = np.unique(np.asarray(before, dtype="int64"))
-        t = np.unique(due["t_us"].to_numpy())
-        after = np.searchsorted(times, t, side="right")
-        nxt = np.where(after < len(times), times[np.minimum(after, len(times) - 1)],
-                       np.iinfo("int64").max)
-        silent = t[nxt > t + self.gap]
-        if len(silent):
-            yield pd.DataFrame({"camera_id": key[0], "last_seen__us": silent,
-                                "reported_at__us": silent + self.gap})

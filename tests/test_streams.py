@@ -64,29 +64,57 @@ def test_keyed_pass_through_keeps_words_together(spark, data_root):
                             ["line_id", "position", "key", "count"])
 
 
-def test_ordered_release_across_blocks(spark, tmp_path):
-    """Rows released in several blocks (a watermark delay shorter than the
-    data) still give the uninterrupted result; the end marker must pass the
-    watermark for the last block to be released."""
-    import datetime as dt
-
-    from keyweave.streaming import jobs
-    from keyweave.streaming.ordered import STREAK_OUT, ReadTimeStreaks
-
-    t0 = dt.datetime(2026, 6, 1)
-    rows = [("s", t0 + dt.timedelta(minutes=i), i, 60) for i in range(30)]
-    src = str(tmp_path / "src")
-    spark.createDataFrame(rows, "sensor_id string, read_at timestamp, line_no long, temperature int") \
-        .write.parquet(src)
-    stream = (spark.readStream.schema("sensor_id string, read_at timestamp, line_no long, temperature int")
-              .parquet(src)
-              .select("sensor_id", "read_at", F.unix_micros("read_at").alias("read_at_us"), "line_no",
-                      "temperature"))
-    out = str(tmp_path / "out")
-    jobs.event_time_job(spark, stream, "sensor_id", "read_at", ReadTimeStreaks(), STREAK_OUT, out,
-                        str(tmp_path / "ck"), delay_s=600)
-    got = sorted(r.line_no for r in jobs.event_rows(spark, out, STREAK_OUT).collect())
-    assert got == [4, 9, 14, 19, 24, 29]
+def test_detectors_resume_and_place_late_frames(spark, data_root, tmp_path):
+    """Messages land in two parts, in no order of time, with a stop in between. One
+    frame comes with two counts; the smaller msg_id lands last and wins."""
+    import shutil
+
+    from keyweave.sources.tables import read_table
+
+    source, folder = f"{data_root}/sf0.001", str(tmp_path / "data")
+    messages = read_table(spark, source, "camera_messages")
+    payload = '{"camera_id": "cam-twice", "ts": 1780305528027, "cross_count": %d}'
+    twice = messages.limit(1).select(
+        F.explode(F.array(*[F.struct(F.lit(i).cast("long").alias("msg_id"), F.lit(payload % n).alias("payload"))
+                            for i, n in ((-2, 9), (-1, 1))])).alias("m"), "topic_partition", "received_at", "msg_key"
+    ).select("m.msg_id", "topic_partition", "received_at", "msg_key", "m.payload")
+    messages = messages.unionByName(twice)
+    late = (F.pmod(F.xxhash64("msg_id"), F.lit(2)) == 0) & (F.col("msg_id") >= 0) | (F.col("msg_id") == -2)
+    jobs = {"departed": (streams.departure_stream, camera_sql.RIDE_DEPARTURE_JOB, ["camera_id", "departed_at", "people"]),
+            "rides": (streams.ride_stream, camera_sql.CAMERA_RIDE_JOB, ["camera_id", "start_time", "end_time", "riders"]),
+            "silent": (streams.inactivity_stream, camera_sql.CAMERA_INACTIVITY, ["camera_id", "last_seen", "reported_at"])}
+    for part in (~late, late):
+        part_rows = messages.where(part)
+        part_rows.write.mode("append").parquet(f"{folder}/camera_messages.parquet")
+        for name in ("cameras", "ride_profiles", "profile_hours"):
+            shutil.copy(f"{source}/{name}.parquet", folder)
+        found = {name: spark_rows(run(spark, folder, job_dir=str(tmp_path / name)), cols)
+                 for name, (run, _, cols) in jobs.items()}
+    con = duck(source)
+    con.execute(f"CREATE OR REPLACE VIEW camera_messages AS SELECT * FROM read_parquet('{folder}/camera_messages.parquet/*.parquet')")
+    for name, (_, sql, cols) in jobs.items():
+        want = duck_rows(con, sql, cols)
+        assert found[name] == want, diff(found[name], want)
+    assert [r[2] for r in found["departed"] if r[0] == "cam-twice"] == [9]
+
+
+def test_waiting_has_no_limit_but_a_given_one(spark):
+    from keyweave.streaming.jobs import run_to_end
+
+    rate = lambda: spark.readStream.format("rate").load().writeStream.format("noop").start()
+    with pytest.raises(TimeoutError):
+        run_to_end(rate(), timeout_s=1)
+
+
+def test_lateness_of_frames_sent_in_seconds(spark, tmp_path):
+    from keyweave.plans import camera
+
+    rows = spark.range(6000).selectExpr(
+        "id msg_id", "1 topic_partition", "timestamp '2026-06-01 10:00:00' received_at", "'cam-1' msg_key",
+        """concat('{"camera_id": "cam-1", "ts": ', 1780305528 + id, ', "cross_count": 1}') payload""")
+    rows.write.parquet(str(tmp_path / "camera_messages.parquet"))
+    found = camera.lateness(spark, str(tmp_path)).collect()
+    assert sum(r["frames"] for r in found) == 6000 and all(r["mean_delay_s"] > 1.7e9 for r in found)
 
 
 def test_ingest_quarantine_matches_reference(spark, data_root):
