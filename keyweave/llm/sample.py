@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Spark cuts groups to their first rows before the shuffle up to this limit.
+RANKED_BEFORE_SHUFFLE = 1000
+
 
 def per_label(rows: DataFrame, label: str, key: str, most: int) -> DataFrame:
     """Up to ``most`` rows of each label, chosen by a hash of ``key``; the same on every run.
 
-    Spark keeps only ``most`` rows per label and task before the shuffle.
+    Labels are ranked in parts small enough for Spark to drop the other rows
+    before the shuffle, so a frequent label doesn't gather in one task.
     """
-    chosen = Window.partitionBy(label).orderBy(F.xxhash64(F.lit("sample"), key), key)
-    return rows.withColumn("_rank", F.row_number().over(chosen)).filter(F.col("_rank") <= most).drop("_rank")
+    parts = math.ceil(most / RANKED_BEFORE_SHUFFLE)
+    chosen = (Window.partitionBy(label, F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)))
+              .orderBy(F.xxhash64(F.lit("sample"), key), key))
+    return rows.withColumn("_rank", F.row_number().over(chosen)).filter(F.col("_rank") <= most // parts).drop("_rank")
