@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.llm.text import SPACES, ascii_lower, bind, read
+from keyweave.llm.text import SPACES, ascii_lower, bind, broadcast_if_small, keep, read
+
+# Common lines up to this many are broadcast: about 16 MB of hashes.
+BROADCAST_ROWS = 1_000_000
 
 
 def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_length: int = 1) -> DataFrame:
@@ -27,10 +30,10 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_length:
         F.length(F.btrim(line, F.lit(SPACES))) >= min_length, F.xxhash64(F.btrim(line, F.lit(SPACES)))))
     hashed = (documents.select("doc_id", F.posexplode(hashes).alias("position", "hash"))
               .filter("hash is not null"))
-    common = (documents.select(F.explode(F.array_distinct(hashes)).alias("hash"))
-              .filter("hash is not null").groupBy("hash").count()
-              .filter(F.col("count") >= min_documents).select("hash"))
-    dropped = (hashed.join(common, "hash").groupBy("doc_id")
+    common = keep(documents.select(F.explode(F.array_distinct(hashes)).alias("hash"))
+                  .filter("hash is not null").groupBy("hash").count()
+                  .filter(F.col("count") >= min_documents).select("hash"))
+    dropped = (hashed.join(broadcast_if_small(common, BROADCAST_ROWS), "hash").groupBy("doc_id")
                .agg(F.collect_set("position").alias("_dropped")))
     kept = bind(lines, lambda all_lines: F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), "_dropped"),
