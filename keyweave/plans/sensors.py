@@ -69,6 +69,15 @@ def alert_message(sensor_id, streak):
                            sensor_id, F.lit(BREACH_ABOVE), streak)
 
 
+def alert_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each alert fires: from the reading that completes it to its landing."""
+    completing = alerts(spark, data_dir).select("line_no", "sensor_id")
+    landed = lines(spark, data_dir).select("line_no", "gateway", "read_at", "landed_at")
+    delay_us = F.unix_micros("landed_at") - F.unix_micros("read_at")
+    return completing.join(landed, "line_no").select(
+        "line_no", "sensor_id", "gateway", "read_at", "landed_at", (delay_us / float(SECOND)).alias("delay_s"))
+
+
 def alerts_by_read_time(spark: SparkSession, data_dir: str, n: int = STREAK) -> DataFrame:
     """The streak alert with readings in (read_at, line_no) order."""
     return read_time_alerts_in(readings(spark, data_dir), n)

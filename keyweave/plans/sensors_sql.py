@@ -115,3 +115,9 @@ SELECT line_no, sensor_id, temperature,
        lag(temperature) OVER (PARTITION BY sensor_id ORDER BY line_no) AS prev_temperature,
        temperature - lag(temperature) OVER (PARTITION BY sensor_id ORDER BY line_no) AS delta
 FROM readings"""
+
+SENSOR_ALERT_DELAY = f"""
+SELECT a.line_no, a.sensor_id, l.gateway, l.read_at, l.landed_at,
+       (epoch_us(l.landed_at) - epoch_us(l.read_at)) / 1e6 AS delay_s
+FROM ({STREAK_ALERTS}) a JOIN sensor_lines l USING (line_no)
+"""
