@@ -7,7 +7,9 @@ holding a large share of the lines does not land in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyweave.functions.parse import parse_sensor_lines, sensor_readings
@@ -198,3 +200,22 @@ def deltas(spark: SparkSession, data_dir: str, line_chunk: int = LINE_CHUNK) ->
                           "prev_temperature")
     return prev.select("line_no", "sensor_id", "temperature", "prev_temperature",
                        F.try_subtract("temperature", "prev_temperature").alias("delta"))
+
+
+def hotter(first: Column, second: Column) -> Column:
+    """The reading with the higher temperature, the first of the two when equal."""
+    return F.when(second["temperature"] > first["temperature"], second).otherwise(first)
+
+
+def folded_readings(spark: SparkSession, data_dir: str,
+                    fold: Callable[[Column, Column], Column] = hotter, size_s: int = 10) -> DataFrame:
+    """The readings of each gateway and window folded into one, in line_no order.
+
+    ``fold`` takes two readings (line_no, sensor_id, read_at, temperature) and returns
+    one. A lone reading stays as it is. Only one window's readings are held together.
+    """
+    reading = F.struct("line_no", "sensor_id", "read_at", "temperature")
+    rows = tumbling(readings(spark, data_dir), ["gateway"], "read_at", size_s * SECOND,
+                    [F.array_sort(F.collect_list(reading)).alias("_all")], with_end=False)
+    kept = F.aggregate(F.slice("_all", 2, F.size("_all")), F.element_at("_all", 1), fold)
+    return rows.select("gateway", "window_start", kept.alias("_kept")).select("gateway", "window_start", "_kept.*")

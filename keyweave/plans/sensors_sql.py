@@ -121,3 +121,11 @@ SELECT a.line_no, a.sensor_id, l.gateway, l.read_at, l.landed_at,
        (epoch_us(l.landed_at) - epoch_us(l.read_at)) / 1e6 AS delay_s
 FROM ({STREAK_ALERTS}) a JOIN sensor_lines l USING (line_no)
 """
+
+HOTTEST_READINGS = f"""WITH {PARSED_CTE}
+SELECT gateway, make_timestamptz(epoch_us(read_at) // 10000000 * 10000000) AS window_start,
+       line_no, sensor_id, read_at, temperature
+FROM lines_p WHERE valid
+QUALIFY row_number() OVER (PARTITION BY gateway, epoch_us(read_at) // 10000000
+                           ORDER BY temperature DESC, line_no) = 1
+"""

@@ -80,6 +80,8 @@ CASES = {
                             ["sensor_id", "window_start", "n", "min_temp", "max_temp", "mean_temp"]),
     "sensor_data_quality": (sensors.data_quality, sensors_sql.SENSOR_DATA_QUALITY,
                             ["gateway", "lines", "rejects", "resends", "late", "max_delay_s"]),
+    "window_reading_fold": (sensors.folded_readings, sensors_sql.HOTTEST_READINGS,
+                            ["gateway", "window_start", "line_no", "sensor_id", "read_at", "temperature"]),
     "sensor_alert_delay": (sensors.alert_delay, sensors_sql.SENSOR_ALERT_DELAY,
                            ["line_no", "sensor_id", "gateway", "read_at", "landed_at", "delay_s"]),
     "sensor_alert_throttle": (sensors.throttled_alerts, sensors_sql.SENSOR_ALERT_THROTTLE,
