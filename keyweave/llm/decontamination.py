@@ -4,7 +4,8 @@ A seed is a mask over ``SPAN`` consecutive words: the words under ``x`` are
 hashed, the others ignored. Every word lies under a gap of one of the masks, so a
 window with one replaced word still meets its original under that mask. Windows
 are taken at every word of the benchmark and at every ``stride``-th word of the
-documents; any shared passage of ``min_words`` words holds such a window whole.
+documents; any shared passage of ``min_words`` words, or a whole shorter text, holds
+such a window whole.
 Words around each hit are then compared one by one.
 """
 
@@ -65,8 +66,11 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, min_words: int =
     """
     documents = documents.select("doc_id", "text").filter("doc_id is not null")
     items = benchmark.select("item_id", "text").filter("item_id is not null")
+    longer = items.select(F.size(terms(F.col("text"))).alias("words")).filter(F.col("words") >= SPAN)
+    shortest = longer.agg(F.min("words")).first()[0] or min_words
+    stride = min(shortest, min_words) - SPAN + 1
     seeds = broadcast_if_small(_hashed(items, "item_id", "item_at", 1).distinct(), BROADCAST_ROWS)
-    hits = (_hashed(documents, "doc_id", "doc_at", min_words - SPAN + 1).join(seeds, "hash")
+    hits = (_hashed(documents, "doc_id", "doc_at", stride).join(seeds, "hash")
             .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("first_word"))
             .distinct())
     hits = hits.join(items.select("item_id", terms(F.col("text")).alias("item")), "item_id")

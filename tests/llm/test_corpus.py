@@ -186,6 +186,16 @@ def test_leaks_survive_replaced_words(spark, odd, empty):
     assert decontamination.leaked_passages(empty, bench).count() == 0
 
 
+def test_short_benchmark_texts_are_found_at_any_place(spark):
+    rng = random.Random(10)
+    item = sentence(rng, 9)
+    docs = spark.createDataFrame([(i, f"{sentence(rng, i)} {item} {sentence(rng, 20)}") for i in range(1, 8)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(10, item)], "item_id long, text string")
+    found = decontamination.leaked_passages(docs, bench).collect()
+    assert {(r["doc_id"], r["first_word"], r["matched_words"]) for r in found} == {(i, i, 9) for i in range(1, 8)}
+
+
 def test_license_phrases_and_templates(spark, odd, empty):
     rng = random.Random(4)
     phrases = {label: p.split() for label, p in licenses.PHRASES.items()}
