@@ -83,21 +83,15 @@ def _mkdirs(spark: SparkSession, path: str) -> None:
 
 # --- windowed word count ---------------------------------------------------------
 
-def control_stream(spark: SparkSession, control_dir: str) -> DataFrame:
-    """The control folder of a text job, read as lines; it holds nothing
-    until :func:`close_input` writes the end-of-input marker."""
-    _mkdirs(spark, control_dir)
-    return spark.readStream.schema(TEXT_LINES).parquet(control_dir)
-
-
-def close_input(spark: SparkSession, control_dir: str) -> None:
-    """Declare the input complete: a marker line with no tokens whose arrival
-    time moves the watermark past every window, so the last ones close."""
-    marker = spark.createDataFrame(
-        [(-1, "__end_of_input__", "")], "line_id bigint, client_id string, value string"
-    ).select("line_id", F.to_timestamp(F.lit(END_OF_INPUT)).alias("received_at"),
-             "client_id", "value")
-    marker.write.mode("append").parquet(control_dir)
+def open_groups(spark: SparkSession, checkpoint: str) -> tuple[DataFrame, int] | None:
+    """The groups that a stopped aggregation has not emitted yet, as ``key`` and
+    ``value``, and the id of its last batch; None before the first batch."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    saved = operators.where("operatorName = 'stateStoreSave'").select("operatorId", "maxBatchId").first()
+    if saved is None:
+        return None
+    groups = spark.read.format("statestore").option("operatorId", saved.operatorId).load(checkpoint)
+    return groups.select("key", "value"), saved.maxBatchId
 
 
 WORD_COUNT_SCHEMA = T.StructType([
@@ -115,57 +109,52 @@ def word_count_window_job(
     checkpoint: str,
     size_s: int = 10,
     delay_s: int = 0,
-    finish: bool = True,
-    input_complete: bool = True,
+    trigger: dict | None = None,
 ) -> None:
     """Streaming word count per tumbling window of arrival time.
 
     ``lines`` is a stream of text lines (line_id, received_at, client_id,
     value). Windows are emitted once the watermark (latest arrival minus
     ``delay_s``) passes their end, as rows in ``out_dir/counts`` and as text
-    lines ``word|count|start|end`` in ``out_dir/text``. With ``finish`` the
-    input is declared complete so the last windows are emitted too; with
-    ``input_complete`` the available input is already all of it, so the
-    declaration goes in with the first run.
+    lines ``word|count|start|end`` in ``out_dir/text``. When the available input
+    is used up, the windows still open are written with their counts so far to
+    ``out_dir/open`` and ``out_dir/open_text``. They stay open: a later run on the
+    same checkpoint goes on counting them. With a ``trigger`` such as
+    ``{"processingTime": "10 seconds"}`` the job keeps running.
     """
-    control = f"{out_dir}/_control"
-    both = lines.select(*TEXT_LINES.fieldNames()).unionByName(control_stream(spark, control))
-    counted = (both.withWatermark("received_at", f"{delay_s} seconds")
+    counted = (lines.withWatermark("received_at", f"{delay_s} seconds")
                .select("received_at", F.explode(tokens(F.col("value"))).alias("word"))
                .groupBy(F.window("received_at", f"{size_s} seconds"), "word")
                .agg(F.count(F.lit(1)).alias("count"))
                .select(F.col("window.start").alias("window_start"),
                        F.col("window.end").alias("window_end"), "word", "count"))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, f"{out_dir}/counts", batch_id)
-        text = batch.select(F.concat_ws("|", "word", F.col("count").cast("string"),
-                                        F.col("window_start").cast("string"),
-                                        F.col("window_end").cast("string")).alias("value"))
-        write_batch(text, f"{out_dir}/text", batch_id, "text")
-        batch.unpersist()
-
-    def run() -> None:
-        q = (counted.writeStream.outputMode("append").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-        run_to_end(q)
-
-    # The batch that carries the end marker raises the watermark; windows are
-    # evicted by a batch after it, which a second marker guarantees. When the
-    # input is complete from the start, the first marker goes in with it.
-    markers = 2 if finish else 0
-    if finish and input_complete:
-        close_input(spark, control)
-        markers -= 1
-    run()
-    for _ in range(markers):
-        close_input(spark, control)
-        run()
+    def write(rows: DataFrame, batch_id: int, table: str, text_table: str) -> None:
+        rows.persist()
+        write_batch(rows, f"{out_dir}/{table}", batch_id)
+        text = rows.select(F.concat_ws("|", "word", F.col("count").cast("string"),
+                                       F.col("window_start").cast("string"),
+                                       F.col("window_end").cast("string")).alias("value"))
+        write_batch(text, f"{out_dir}/{text_table}", batch_id, "text")
+        rows.unpersist()
+
+    run_to_end(counted.writeStream.outputMode("append")
+               .foreachBatch(lambda batch, i: write(batch, i, "counts", "text"))
+               .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    still_open = open_groups(spark, checkpoint)
+    if still_open:
+        groups, last_batch = still_open
+        write(groups.select("key.*", "value.count").select("window.start", "window.end", "word", "count")
+              .toDF(*WORD_COUNT_SCHEMA.fieldNames()), last_batch, "open", "open_text")
 
 
 def word_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/counts", WORD_COUNT_SCHEMA)
+    """The latest count of every window and word, whether closed or still open.
+
+    A count only grows until its window closes, so the greatest is the latest.
+    """
+    closed, still_open = (read_batches(spark, f"{out_dir}/{table}", WORD_COUNT_SCHEMA) for table in ("counts", "open"))
+    return closed.unionByName(still_open).groupBy("window_start", "window_end", "word").agg(F.max("count").alias("count"))
 
 
 # --- overheating alerts -----------------------------------------------------------

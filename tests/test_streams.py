@@ -98,6 +98,23 @@ def test_detectors_resume_and_place_late_frames(spark, data_root, tmp_path):
     assert [r[2] for r in found["departed"] if r[0] == "cam-twice"] == [9]
 
 
+def test_word_count_goes_on_after_it_has_finished(spark, tmp_path):
+    """Three runs on one checkpoint: the first finds no input, the second stops inside
+    a window, and the third adds to that window and opens another."""
+    from keyweave.sources.tables import TEXT_LINES
+    from keyweave.streaming import jobs
+
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    line = ("id line_id", "timestamp_seconds(1780305600 + id div 10) received_at", "'c' client_id", "'one two one' value")
+    found = []
+    for first, last in ((0, 0), (0, 150), (150, 250)):
+        spark.range(first, last).selectExpr(*line).write.mode("append").parquet(feed)
+        jobs.word_count_window_job(spark, spark.readStream.schema(TEXT_LINES).parquet(feed), out, str(tmp_path / "checkpoint"))
+        rows = jobs.word_counts(spark, out).where("word = 'one'").orderBy("window_start").collect()
+        found.append([r["count"] for r in rows])
+    assert found == [[], [200, 100], [200, 200, 100]]
+
+
 def test_waiting_has_no_limit_but_a_given_one(spark):
     from keyweave.streaming.jobs import run_to_end
 
