@@ -23,10 +23,6 @@ from keyweave.session import ship_package, use_rocksdb_state
 from keyweave.sources.tables import TEXT_LINES
 from keyweave.streaming.processors import ALERT_SCHEMA, StreakCounter
 
-# Event time of the end-of-input marker: later than any real row, so it
-# advances the watermark past every open window.
-END_OF_INPUT = "9999-12-31 00:00:00"
-
 
 def wire_schema(schema: T.StructType) -> T.StructType:
     """The schema a Python step emits: every timestamp field ``x`` becomes a
@@ -363,12 +359,6 @@ def _frame_events(messages: DataFrame) -> DataFrame:
             .select(*FRAME_EVENT.fieldNames()))
 
 
-def _close_frames(spark: SparkSession, control_dir: str) -> None:
-    marker = spark.createDataFrame([(END_CAMERA, 0)], "camera_id string, pass_count int") \
-        .select("camera_id", F.to_timestamp(F.lit(END_OF_INPUT)).alias("ts"), "pass_count")
-    marker.write.mode("append").parquet(control_dir)
-
-
 def run_until_idle(query) -> None:
     """Let a continuously triggered query process everything available, then
     stop it."""
@@ -387,40 +377,38 @@ def late_frame_drop_job(spark: SparkSession, messages: DataFrame, out_dir: str,
     The watermark trails the latest frame time by ``delay_s``; a window is
     emitted once (append mode) when the watermark passes its end, and frames
     behind the watermark are dropped. Copies of a frame are dropped within
-    the watermark. Window rows go to ``out_dir/windows``; the rows dropped by
-    the watermark, per micro-batch, to ``out_dir/dropped``. Afterwards the
-    input is declared complete so the last windows close.
+    the watermark. Final windows go to ``out_dir/windows``; the rows dropped by
+    the watermark, per micro-batch, to ``out_dir/dropped``. Windows still open when
+    the available input is used up go to ``out_dir/open`` as they are so far; a later
+    run on the same checkpoint goes on with them.
     """
-    control = f"{out_dir}/_control"
-    _mkdirs(spark, control)
-    events = _frame_events(messages).unionByName(
-        spark.readStream.schema(FRAME_EVENT).parquet(control))
-    counted = (events.withWatermark("ts", f"{delay_s} seconds")
+    counted = (_frame_events(messages).withWatermark("ts", f"{delay_s} seconds")
                .dropDuplicatesWithinWatermark(["camera_id", "ts"])
                .groupBy(F.window("ts", f"{size_s} seconds"), "camera_id")
                .agg(F.count(F.lit(1)).alias("frames"),
                     F.sum(F.col("pass_count").cast("bigint")).alias("riders"))
                .select("camera_id", F.col("window.start").alias("window_start"),
                        F.col("window.end").alias("window_end"), "frames", "riders"))
+    q = (counted.writeStream.outputMode("append").foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/windows", i))
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_end(q)
+    dropped = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", [])))
+               for p in q.recentProgress]
+    if dropped:
+        spark.createDataFrame(dropped, "batch_id bigint, dropped bigint") \
+            .write.mode("append").parquet(f"{out_dir}/dropped")
+    still_open = open_groups(spark, checkpoint)
+    if still_open:
+        groups, last_batch = still_open
+        write_batch(groups.select("key.camera_id", "key.window.start", "key.window.end", "value.*")
+                    .toDF(*WINDOW_SCHEMA.fieldNames()), f"{out_dir}/open", last_batch)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.where(F.col("camera_id") != END_CAMERA), f"{out_dir}/windows", batch_id)
-
-    def run() -> None:
-        q = (counted.writeStream.outputMode("append").foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
-        run_until_idle(q)
-        dropped = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0)
-                                      for op in p.get("stateOperators", [])))
-                   for p in q.recentProgress]
-        if dropped:
-            spark.createDataFrame(dropped, "batch_id bigint, dropped bigint") \
-                .write.mode("append").parquet(f"{out_dir}/dropped")
 
-    run()
-    for _ in range(2):
-        _close_frames(spark, control)
-        run()
+def window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest counts of every camera window, final or still open."""
+    final, still_open = (read_batches(spark, f"{out_dir}/{table}", WINDOW_SCHEMA) for table in ("windows", "open"))
+    return (final.unionByName(still_open).groupBy("camera_id", "window_start", "window_end")
+            .agg(F.max("frames").alias("frames"), F.max("riders").alias("riders")))
 
 
 def window_early_updates_job(spark: SparkSession, messages: DataFrame, out_dir: str,

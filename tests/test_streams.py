@@ -115,6 +115,25 @@ def test_word_count_goes_on_after_it_has_finished(spark, tmp_path):
     assert found == [[], [200, 100], [200, 200, 100]]
 
 
+def test_frames_behind_the_watermark_are_dropped(spark, tmp_path):
+    """Two runs on one checkpoint. The second brings a frame for the window left open,
+    and one for a window that the watermark has passed."""
+    from keyweave.sources.tables import CAMERA_MESSAGES
+    from keyweave.streaming import jobs
+
+    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    payload = '{"camera_id": "cam-1", "ts": %d, "cross_count": 2}'
+    for seconds in ([0, 1, 200], [2, 201]):
+        spark.createDataFrame([(s, payload % (1780305600000 + 1000 * s)) for s in seconds], "msg_id long, payload string") \
+            .selectExpr("msg_id", "1 topic_partition", "timestamp '2026-06-01 10:00:00' received_at", "'cam-1' msg_key",
+                        "payload").write.mode("append").parquet(topic)
+        jobs.late_frame_drop_job(spark, spark.readStream.schema(CAMERA_MESSAGES).parquet(topic), out,
+                                 str(tmp_path / "checkpoint"))
+    found = jobs.window_counts(spark, out).orderBy("window_start").collect()
+    assert [(r["frames"], r["riders"]) for r in found] == [(2, 4), (2, 4)]
+    assert spark.read.parquet(f"{out}/dropped").agg(F.sum("dropped")).first()[0] == 1
+
+
 def test_waiting_has_no_limit_but_a_given_one(spark):
     from keyweave.streaming.jobs import run_to_end
 
