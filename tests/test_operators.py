@@ -251,14 +251,11 @@ def test_ride_examples(spark):
                    ("short_pause", at(0), at(7), 15)}
 
 
-def test_sequence_partition_counts_and_fold(spark):
+def test_partition_counts_and_fold(spark):
     from keyweave.operators.profile import partition_counts
     from keyweave.operators.windows import window_fold
-    from keyweave.sources.sequence import sequence
 
-    seq = sequence(spark, 1, 10, 8)
-    assert sorted(r.id for r in seq.collect()) == list(range(1, 11))
-    prof = partition_counts(seq).collect()
+    prof = partition_counts(spark.range(1, 11, 1, 8)).collect()
     assert sum(r.rows for r in prof) == 10 and abs(sum(r.share for r in prof) - 1) < 1e-9
 
     rows = [("k", at(t), v) for t, v in [(1, 3), (2, 4), (3, 5), (12, 7)]]
