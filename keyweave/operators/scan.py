@@ -23,7 +23,7 @@ are expressed.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -205,48 +205,50 @@ def _carry_open_segment(chunks: DataFrame, keys: list[str], sums: list[str]) ->
           .alias(f"_carry_{s}") for s in sums])
 
 
-def gap_segments(
+def segments(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     chunk: Column,
     ts: str,
-    gap_us: int,
+    compared: Column,
+    breaks: Callable[[Column, Column], Column],
     value: str | None = None,
 ) -> DataFrame:
-    """Segments in one pass: a key's rows in ``order`` start a new segment at
-    the first row and after every gap of more than ``gap_us`` in ``ts``
-    (exactly ``gap_us`` continues). Adds ``segment_start`` (time of the
-    segment's first row) and, with ``value``, ``n`` and ``total`` (rows and
-    sum of ``value`` in the segment so far, the row included).
-
-    Within a chunk everything is local except the segment open at the chunk's
-    start, which the per-chunk table carries in (see
+    """Segments in one pass: a key's rows in ``order`` start a new segment at the
+    first row and wherever ``breaks(before, now)`` holds for the ``compared`` values
+    of two rows in a row. Adds ``segment_start`` (time of the segment's first row),
+    and ``n`` and ``total`` (rows and sum of ``value`` in the segment so far, the row
+    included).
+
+    ``ts`` is the first column of ``order``; rows that share it have equal ``compared``
+    values. Within a chunk everything is local except the segment open at the
+    chunk's start, which the per-chunk table carries in (see
     :func:`_carry_open_segment`); the first row of a chunk compares itself
-    with the last time of the chunk before.
+    with the last one of the chunk before.
     """
     keys = list(keys)
     part = keys + [CHUNK]
     v = F.col(value).cast("bigint") if value else F.lit(0).cast("bigint")
-    base = df.withColumn(CHUNK, chunk).withColumn("_m", F.unix_micros(ts)).withColumn("_v", v)
+    base = df.withColumns({CHUNK: chunk, "_m": F.unix_micros(ts), "_x": compared, "_v": v})
     w = Window.partitionBy(*part).orderBy(*[F.col(c).asc() for c in order])
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    local = (base.withColumn("_prev_m", F.lag("_m").over(w))
+    local = (base.withColumn("_prev_x", F.lag("_x").over(w))
              .withColumn("_lcnt", F.count(F.lit(1)).over(upto))
              .withColumn("_ltot", F.sum("_v").over(upto)))
-    inner_start = F.col("_prev_m").isNotNull() & (F.col("_m") - F.col("_prev_m") > gap_us)
+    inner_start = F.col("_prev_x").isNotNull() & breaks(F.col("_prev_x"), F.col("_x"))
     start_info = F.struct(*[F.col(c) for c in order], F.col("_m").alias("m"),
                           (F.col("_lcnt") - 1).alias("cnt_before"),
                           (F.col("_ltot") - F.col("_v")).alias("tot_before"))
     local = local.withColumn("_lstart", F.max(F.when(inner_start, start_info)).over(upto))
 
     chunks = local.groupBy(*part).agg(
-        F.min("_m").alias("_first_m"), F.max("_m").alias("_last_m"),
+        F.min("_m").alias("_first_m"), F.min_by("_x", "_m").alias("_first_x"), F.max_by("_x", "_m").alias("_last_x"),
         F.count(F.lit(1)).alias("_all_n"), F.sum("_v").alias("_all_total"),
         F.max(F.when(inner_start, start_info)).alias("_last_inner"))
     cw = Window.partitionBy(*keys).orderBy(F.col(CHUNK).asc())
-    chunks = chunks.withColumn("_prev_last", F.lag("_last_m").over(cw))
-    first_starts = F.col("_prev_last").isNull() | (F.col("_first_m") - F.col("_prev_last") > gap_us)
+    chunks = chunks.withColumn("_before_x", F.lag("_last_x").over(cw))
+    first_starts = F.col("_before_x").isNull() | breaks(F.col("_before_x"), F.col("_first_x"))
     inner = F.col("_last_inner")
     chunks = chunks.select(
         *part, "_first_m", first_starts.alias("_first_starts"), "_all_n", "_all_total",
@@ -269,8 +271,22 @@ def gap_segments(
     total = (F.when(ls.isNotNull(), F.col("_ltot") - ls["tot_before"])
               .when(F.col("_first_starts"), F.col("_ltot"))
               .otherwise(F.col("_carry_total") + F.col("_ltot")))
-    out = joined.select(*df.columns, F.timestamp_micros(start_m).alias("segment_start"),
-                        n.cast("bigint").alias("n"), total.cast("bigint").alias("total"))
+    return joined.select(*df.columns, F.timestamp_micros(start_m).alias("segment_start"),
+                         n.cast("bigint").alias("n"), total.cast("bigint").alias("total"))
+
+
+def gap_segments(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    ts: str,
+    gap_us: int,
+    value: str | None = None,
+) -> DataFrame:
+    """:func:`segments` that start after every gap of more than ``gap_us`` in ``ts``
+    (exactly ``gap_us`` continues). Without ``value`` only ``segment_start`` is added."""
+    out = segments(df, keys, order, chunk, ts, F.unix_micros(ts), lambda before, now: now - before > gap_us, value)
     return out if value else out.drop("n", "total")
 
 
