@@ -84,9 +84,14 @@ def validate_camera_messages(messages: DataFrame) -> DataFrame:
     so a later filter on ``valid`` cannot be pushed down into the parse, where
     it would inline (and repeat) every variant expression per row.
     """
+    return check_camera_fields(camera_fields(messages), messages.columns)
+
+
+def camera_fields(messages: DataFrame) -> DataFrame:
+    """The raw columns plus the JSON type and value of each payload field, unchecked."""
     raw = messages.columns
     stage1 = fence(messages, raw, [F.expr("try_parse_json(payload)").alias("_v")])
-    stage2 = stage1.select(
+    return stage1.select(
         *raw,
         F.col("_v").isNull().alias("_bad_json"),
         F.expr("schema_of_variant(variant_get(_v, '$.camera_id'))").alias("_cid_t"),
@@ -94,7 +99,13 @@ def validate_camera_messages(messages: DataFrame) -> DataFrame:
         F.expr("schema_of_variant(variant_get(_v, '$.cross_count'))").alias("_cc_t"),
         F.expr("try_variant_get(_v, '$.camera_id', 'string')").alias("_cid"),
         F.expr("try_variant_get(_v, '$.ts', 'bigint')").alias("_ts"),
-        F.expr("try_variant_get(_v, '$.cross_count', 'bigint')").alias("_cc"))
+        F.expr("try_variant_get(_v, '$.cross_count', 'bigint')").alias("_cc"),
+        F.expr("try_variant_get(_v, '$.cross_count', 'string')").alias("_cc_text"))
+
+
+def check_camera_fields(fields: DataFrame, keep: list[str]) -> DataFrame:
+    """Validate the fields of :func:`camera_fields`: the ``keep`` columns plus camera_id,
+    ts, pass_count, valid and reason."""
     cid_t, ts_t, cc_t = F.col("_cid_t"), F.col("_ts_t"), F.col("_cc_t")
     reason = (F.when(F.col("payload").isNull(), F.lit("null payload"))
                .when(F.col("_bad_json"), F.lit("unparsable JSON"))
@@ -108,9 +119,9 @@ def validate_camera_messages(messages: DataFrame) -> DataFrame:
                .when(cc_t != "BIGINT", F.lit("cross_count is not an integer"))
                .when(F.col("_cc") < 0, F.lit("cross_count is negative"))
                .when(F.col("_cc") > INT32_MAX, F.lit("cross_count beyond 32 bits")))
-    stage3 = stage2.select(*raw, "_cid", "_ts", "_cc", reason.alias("reason"))
+    checked = fields.select(*keep, "_cid", "_ts", "_cc", reason.alias("reason"))
     valid = F.col("reason").isNull()
-    return fence(stage3, raw, [
+    return fence(checked, keep, [
         F.when(valid, F.col("_cid")).alias("camera_id"),
         F.when(valid, F.timestamp_millis(F.col("_ts"))).alias("ts"),
         F.when(valid, F.col("_cc").cast("int")).alias("pass_count"),

@@ -20,7 +20,7 @@ from keyweave.operators.scan import millis_chunk
 from keyweave.operators.sequences import next_value, previous_value, sessions
 from keyweave.operators.windows import (fill_empty_windows, periodic_status, sliding_sums,
                                         tumbling)
-from keyweave.session import stage
+from keyweave.session import new_run_dir, stage
 from keyweave.sources.tables import read_table
 
 SECOND = 1_000_000
@@ -47,6 +47,13 @@ def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame_ops.camera_rejects(messages(spark, data_dir))
 
 
+def repaired(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the frames recovered from known sender faults to the new folder ``out_dir``."""
+    out_dir = out_dir or new_run_dir(spark, "repaired_frames")
+    frame_ops.repaired_frames(messages(spark, data_dir), read_table(spark, data_dir, "cameras")).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producer key: rows, messages, invalid, duplicates and late frames.
 

@@ -284,3 +284,50 @@ SELECT s.camera_id, s.started_at, s.last_frame_at, c.frame_period_s, s.frames,
        greatest(CAST(floor((epoch_us(s.last_frame_at) - epoch_us(s.started_at)) / 1e6 / c.frame_period_s) + 1 AS BIGINT)
                 - s.frames, 0) AS missing
 FROM sess s JOIN cameras c ON c.camera_id = s.camera_id"""
+
+CAMERA_REPAIR = rf"""WITH {FRAMES_CTE},
+sent AS (SELECT msg_id, doc ->> '$.camera_id' AS cid, TRY_CAST(doc ->> '$.ts' AS BIGINT) AS ts_ms,
+                doc ->> '$.cross_count' AS cc, cc_t = 'VARCHAR' AS quoted
+         FROM fields WHERE jt = 'OBJECT' AND cid_t = 'VARCHAR' AND ts_t IN ('BIGINT', 'UBIGINT')
+           AND (cc_t IN ('BIGINT', 'UBIGINT')
+                OR (cc_t = 'VARCHAR' AND regexp_full_match(doc ->> '$.cross_count', '[0-9]+')))),
+ids AS (SELECT lower(trim(camera_id, ' ')) AS k, any_value(camera_id) AS id FROM cameras
+        GROUP BY k HAVING count(DISTINCT camera_id) = 1),
+fixed AS (SELECT msg_id, coalesce(id, cid) AS camera_id, TRY_CAST(cc AS BIGINT) AS cc,
+                 make_timestamp(CASE WHEN ts_ms BETWEEN 1 AND 99999999999 THEN ts_ms * 1000 ELSE ts_ms END * 1000) AS ts,
+                 CAST(quoted AS INTEGER) + CAST(ts_ms BETWEEN 1 AND 99999999999 AS INTEGER)
+                 + CAST(coalesce(id <> cid, false) AS INTEGER) AS faults
+          FROM sent LEFT JOIN ids ON k = lower(trim(cid, ' ')))
+SELECT camera_id, ts, CAST(arg_min(cc, msg_id) AS INTEGER) AS pass_count, min(msg_id) AS msg_id,
+       arg_min(faults, msg_id) AS faults
+FROM fixed WHERE faults > 0 AND cc BETWEEN 0 AND 2147483647
+  AND NOT EXISTS (SELECT 1 FROM frames f WHERE f.camera_id = fixed.camera_id AND f.ts = fixed.ts)
+GROUP BY camera_id, ts"""
+
+RIDE_WAITS = f"""{_PROFILE_RIDES},
+r AS (SELECT *, lag(end_time) OVER (PARTITION BY camera_id ORDER BY end_time) AS previous FROM rides_closed),
+w AS (SELECT r.camera_id, r.start_time, r.end_time, r.riders, coalesce(sum(f.pass_count), 0) AS waiting
+      FROM r LEFT JOIN frames f ON f.camera_id = r.camera_id AND f.ts < r.start_time
+                               AND (r.previous IS NULL OR f.ts > r.previous)
+      GROUP BY ALL)
+SELECT camera_id, start_time, end_time, waiting, riders, waiting / nullif(riders, 0) AS wait_ratio FROM w"""
+
+
+def settings_backtest(peak_frames: int, valley_frames: int, min_pass: int) -> str:
+    """Rides and departures per camera under one setting."""
+    return f"""WITH {FRAMES_CTE},
+{_rides_cte('frames', f'pass_count >= {min_pass}', str(peak_frames), str(valley_frames))},
+d AS ({RIDE_DEPARTURE_JOB}),
+held AS (SELECT d.camera_id, d.departed_at, r.start_time FROM d JOIN rides_closed r
+         ON r.camera_id = d.camera_id AND d.departed_at BETWEEN r.start_time AND r.end_time)
+SELECT c.camera_id, {peak_frames} AS peak_frames, {valley_frames} AS valley_frames, {min_pass} AS min_pass,
+       (SELECT count(*) FROM rides_closed r WHERE r.camera_id = c.camera_id) AS rides,
+       (SELECT coalesce(sum(riders), 0) FROM rides_closed r WHERE r.camera_id = c.camera_id) AS riders,
+       (SELECT count(DISTINCT start_time) FROM held h WHERE h.camera_id = c.camera_id) AS confirmed,
+       (SELECT count(*) FROM d WHERE d.camera_id = c.camera_id)
+       - (SELECT count(DISTINCT departed_at) FROM held h WHERE h.camera_id = c.camera_id) AS missed
+FROM (SELECT DISTINCT camera_id FROM frames) c"""
+
+
+SETTINGS_BACKTEST = " UNION ALL ".join(
+    f"({settings_backtest(p, v, m)})" for p in (2, 3, 5) for v in (5, 10, 20) for m in (1, 2, 3))

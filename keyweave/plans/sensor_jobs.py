@@ -1,6 +1,6 @@
 """Batch jobs that write the sensor feed's tables.
 
-Each job takes the folder of raw tables and an output folder, writes its
+Each job takes the folder of raw tables and a new output folder, writes its
 tables and returns what it wrote, read back from storage.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.plans.sensors import parsed_lines, routes
+from keyweave.plans.sensors import overheat_incidents, parsed_lines, routes
 from keyweave.session import new_run_dir, stage
 
 INGEST_COLUMNS = ["line_no", "sensor_id", "temperature", "read_at", "gateway", "valid", "error"]
@@ -21,9 +21,9 @@ def ingest_sensor_lines(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     both, one row per line."""
     parsed = stage(parsed_lines(spark, data_dir), "parsed_lines")
     (parsed.where("valid").select("line_no", "sensor_id", "temperature", "read_at", "gateway")
-           .write.mode("overwrite").parquet(f"{out_dir}/readings"))
+           .write.parquet(f"{out_dir}/readings"))
     (parsed.where("not valid").select("line_no", "read_at", "gateway", "error")
-           .write.mode("overwrite").parquet(f"{out_dir}/rejects"))
+           .write.parquet(f"{out_dir}/rejects"))
     readings = spark.read.parquet(f"{out_dir}/readings").select(
         *INGEST_COLUMNS[:5], F.lit(True).alias("valid"), F.lit(None).cast("string").alias("error"))
     rejects = spark.read.parquet(f"{out_dir}/rejects").select(
@@ -36,10 +36,17 @@ def ingest_sensor_lines(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 def route_sensor_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Route every line to 'reject', 'breach' or 'normal' and write each route
     to its own folder (``out_dir/route=<name>``). Returns all routed lines."""
-    routes(spark, data_dir).write.mode("overwrite").partitionBy("route").parquet(out_dir)
+    routes(spark, data_dir).write.partitionBy("route").parquet(out_dir)
     return spark.read.parquet(out_dir).select("line_no", "route", "sensor_id", "temperature")
 
 
+def group_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the overheating incidents of all gateways to ``out_dir``."""
+    out_dir = out_dir or new_run_dir(spark, "overheat_incidents")
+    overheat_incidents(spark, data_dir).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_sensor_lines(spark, data_dir, new_run_dir(spark, "sensor_ingest"))
 

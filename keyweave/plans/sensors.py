@@ -16,10 +16,10 @@ from keyweave.functions.parse import parse_sensor_lines, sensor_readings
 from keyweave.functions.timecols import seconds_between, utc_date
 from keyweave.operators.detectors import (breach_runs, burst_counts, first_per_window,
                                           streak_alerts)
-from keyweave.operators.scan import LINE_CHUNK, micros_chunk, number_chunk
+from keyweave.operators.scan import LINE_CHUNK, Agg, keyed_scan, last_n, micros_chunk, number_chunk
 from keyweave.operators.sequences import expiring_totals, previous_value, running_totals
-from keyweave.operators.scan import last_n
 from keyweave.operators.windows import tumbling
+from keyweave.session import stage
 from keyweave.sources.tables import read_table
 
 SECOND = 1_000_000
@@ -176,6 +176,31 @@ def overheat_episodes(spark: SparkSession, data_dir: str, line_chunk: int = LINE
         F.max_by("read_at", "line_no").alias("ended_at")).drop("_run")
 
 
+def overheat_incidents(spark: SparkSession, data_dir: str, at_least: int = STREAK,
+                       read_chunk_us: int = READ_CHUNK_US) -> DataFrame:
+    """Overheating that sensors of a gateway show at the same time, as one incident.
+
+    Episodes of at least ``at_least`` readings whose times overlap or touch, also
+    through others, form an incident: gateway, started_at, ended_at, sensors,
+    episodes, max_temp. An episode belongs to the gateway of its first reading.
+    """
+    runs = breach_runs(readings(spark, data_dir), ["sensor_id"], ["line_no"], _arrival_chunk(), _breach())
+    episodes = stage(runs.groupBy("sensor_id", "_run").agg(
+        F.min_by("gateway", "line_no").alias("gateway"), F.min("line_no").alias("line_no"),
+        F.min("read_at").alias("from"), F.max("read_at").alias("to"),
+        F.count(F.lit(1)).alias("readings"), F.max("temperature").alias("max_temp")).where(F.col("readings") >= at_least),
+        "episodes")
+    in_order = (["gateway"], ["from", "line_no"], micros_chunk(F.col("from"), read_chunk_us))
+    reached = keyed_scan(episodes, *in_order, [Agg("_reached", "max", F.col("to"))], inclusive=False)
+    opens = F.when(F.col("_reached").isNull() | (F.col("from") > F.col("_reached")), F.col("from"))
+    per_sensor = (keyed_scan(reached, *in_order, [Agg("started_at", "max", opens)])
+                  .groupBy("gateway", "started_at", "sensor_id").agg(
+                      F.max("to").alias("to"), F.count(F.lit(1)).alias("episodes"), F.max("max_temp").alias("max_temp")))
+    return per_sensor.groupBy("gateway", "started_at").agg(
+        F.max("to").alias("ended_at"), F.count(F.lit(1)).alias("sensors"),
+        F.sum("episodes").alias("episodes"), F.max("max_temp").alias("max_temp"))
+
+
 def alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     a = alerts(spark, data_dir)
     return a.groupBy("sensor_id", utc_date(F.col("read_at")).alias("day")).agg(

@@ -129,3 +129,17 @@ FROM lines_p WHERE valid
 QUALIFY row_number() OVER (PARTITION BY gateway, epoch_us(read_at) // 10000000
                            ORDER BY temperature DESC, line_no) = 1
 """
+
+OVERHEAT_INCIDENTS = f"""WITH {PARSED_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY line_no)
+             - row_number() OVER (PARTITION BY sensor_id, temperature > 50 ORDER BY line_no) AS grp FROM readings),
+e AS (SELECT sensor_id, arg_min(gateway, line_no) AS gateway, min(line_no) AS line_no, min(read_at) AS a,
+             max(read_at) AS b, max(temperature) AS max_temp
+      FROM r WHERE temperature > 50 GROUP BY sensor_id, grp HAVING count(*) >= 5),
+p AS (SELECT *, max(b) OVER (PARTITION BY gateway ORDER BY a, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS reached FROM e),
+i AS (SELECT *, sum(CASE WHEN a <= reached THEN 0 ELSE 1 END) OVER (PARTITION BY gateway ORDER BY a, line_no) AS n FROM p)
+SELECT gateway, min(a) AS started_at, max(b) AS ended_at, count(DISTINCT sensor_id) AS sensors, count(*) AS episodes,
+       max(max_temp) AS max_temp
+FROM i GROUP BY gateway, n
+"""

@@ -266,3 +266,31 @@ def test_partition_counts_and_fold(spark):
     got = {r.window_start: r.last for r in
            window_fold(df, ["key"], "ts", 10 * SECOND, "v", lambda a, x: x, "last").collect()}
     assert got == {at(0): 5, at(10): 7}
+
+
+def test_repairs_known_sender_faults(spark):
+    """The payloads are made up for this test."""
+    from keyweave.operators.frames import repaired_frames, topic_messages
+
+    payloads = [
+        '{"camera_id": "c1", "ts": 1780000000000, "cross_count": 1}',
+        '{"camera_id": " C1", "ts": 1780000000, "cross_count": "2"}',       # c1 has this frame already
+        '{"camera_id": "C1 ", "ts": 1780000001, "cross_count": "03"}',      # all three faults
+        '{"camera_id": "c1", "ts": 1780000001000, "cross_count": "4"}',     # same frame, greater id
+        '{"camera_id": "TWIN", "ts": 1780000002000, "cross_count": 5}',     # two registered ids fit
+        '{"camera_id": "c1", "ts": 1780000003000, "cross_count": "-6"}',    # not digits
+        '{"camera_id": "c1", "ts": 1780000004000, "cross_count": "99999999999"}',
+        None, "", "[]"]
+    rows = [(b"k", None if p is None else p.encode(), 0, i, at(i)) for i, p in enumerate(payloads)]
+    topic = spark.createDataFrame(rows, "key binary, value binary, partition int, offset long, timestamp timestamp")
+    cameras = spark.createDataFrame([("c1",), ("c1",), ("twin",), ("Twin",)], "camera_id string")
+    got = repaired_frames(topic_messages(topic), cameras).selectExpr(
+        "camera_id", "unix_millis(ts)", "pass_count", "msg_id", "faults").collect()
+    assert [tuple(r) for r in got] == [("c1", 1780000001000, 3, 2, 3)]
+
+
+def test_incidents_across_chunks(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    cols = ["gateway", "started_at", "ended_at", "sensors", "episodes", "max_temp"]
+    got = spark_rows(sensors.overheat_incidents(spark, data_dir, read_chunk_us=60 * SECOND), cols)
+    assert got and got == duck_rows(duck(data_dir), sensors_sql.OVERHEAT_INCIDENTS, cols)

@@ -7,7 +7,8 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from keyweave.plans import camera, camera_sql, sensors, sensors_sql, text, text_sql
+from keyweave.plans import (camera, camera_sql, ride_reports, sensor_jobs, sensors, sensors_sql, text,
+                            text_sql)
 
 # (query function, reference SQL, columns compared). Columns whose wording is
 # free (reasons, messages) are left out.
@@ -66,6 +67,15 @@ CASES = {
                            ["camera_id", "departed_at", "people"]),
     "ride_cycles_coded_job": (camera.coded_ride_cycles, camera_sql.RIDE_CYCLES_CODED_JOB,
                               ["camera_id", "closed_at", "people"]),
+    "camera_repair_job": (camera.repaired, camera_sql.CAMERA_REPAIR,
+                          ["camera_id", "ts", "pass_count", "msg_id", "faults"]),
+    "ride_wait_estimate": (ride_reports.ride_waits, camera_sql.RIDE_WAITS,
+                           ["camera_id", "start_time", "end_time", "waiting", "riders", "wait_ratio"]),
+    "ride_settings_backtest_job": (ride_reports.settings_backtest, camera_sql.SETTINGS_BACKTEST,
+                                   ["camera_id", "peak_frames", "valley_frames", "min_pass", "rides", "riders",
+                                    "confirmed", "missed"]),
+    "overheat_incident_job": (sensor_jobs.group_incidents, sensors_sql.OVERHEAT_INCIDENTS,
+                              ["gateway", "started_at", "ended_at", "sensors", "episodes", "max_temp"]),
     "sensor_ingest_job": (sensors.parsed_lines, sensors_sql.SENSOR_INGEST_JOB,
                           ["line_no", "sensor_id", "temperature", "read_at", "gateway", "valid"]),
     "split_reading_routes": (sensors.routes, sensors_sql.SPLIT_READING_ROUTES,
