@@ -228,11 +228,15 @@ def profile_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides_in(staged_frames(spark, data_dir), spark, data_dir)
 
 
+def frames_by_profile(f: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames of registered cameras, classified with the profiles in ``data_dir``."""
+    settings, thresholds = _profiles(spark, data_dir)
+    return ride_ops.classify_hourly(f, settings, thresholds, None)
+
+
 def rides_in(f: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides of any frames table, with the profiles registered in ``data_dir``."""
-    settings, thresholds = _profiles(spark, data_dir)
-    classified = ride_ops.classify_hourly(f, settings, thresholds, None)
-    return ride_ops.debounced_rides(classified, F.col("peak_frames"), F.col("valley_frames"))
+    return ride_ops.debounced_rides(frames_by_profile(f, spark, data_dir), F.col("peak_frames"), F.col("valley_frames"))
 
 
 def _rides_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:

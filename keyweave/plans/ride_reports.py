@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyweave.operators.rides import PEAK, VALLEY, class_runs, episodes_of
 from keyweave.operators.scan import Agg, keyed_scan, millis_chunk
 from keyweave.operators.sequences import previous_value, running_totals
-from keyweave.plans.camera import departures_in, rides_in, staged_frames
+from keyweave.plans.camera import departures_in, frames_by_profile, rides_in, staged_frames
 from keyweave.session import stage
 
 
@@ -75,3 +75,21 @@ def settings_backtest(spark: SparkSession, data_dir: str, peak_frames: Sequence[
     figures = ["rides", "riders", "confirmed", "missed"]
     return (per_ride.drop("ride").unionByName(cameras, allowMissingColumns=True).groupBy(*keys)
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in figures]))
+
+
+def board_of(frames: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each registered camera stands after ``frames``.
+
+    Columns: camera_id, last_frame_at, last_pass_count, last_departed_at and last_riders
+    (of its latest ride, null if none), and boarded: riders of the episode still open.
+    """
+    keys = ["camera_id", "peak_frames", "valley_frames"]
+    classified = frames_by_profile(frames, spark, data_dir)
+    last_frames = classified.groupBy("camera_id").agg(
+        F.max("ts").alias("last_frame_at"), F.max_by("pass_count", "ts").alias("last_pass_count"))
+    departed = F.when(F.col("ended"), F.col("end_time"))
+    rides = (episodes_of(class_runs(classified, keys), keys, F.col("peak_frames"), F.col("valley_frames"))
+             .groupBy("camera_id").agg(
+                 F.max(departed).alias("last_departed_at"), F.max_by("riders", departed).alias("last_riders"),
+                 F.coalesce(F.sum(F.when(~F.col("ended"), F.col("riders"))), F.lit(0)).alias("boarded")))
+    return last_frames.join(rides, "camera_id")

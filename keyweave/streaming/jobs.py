@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 
 from keyweave.functions.parse import parse_sensor_lines, validate_camera_messages
 from keyweave.functions.text import explode_tokens, tokens
-from keyweave.operators.frames import dedupe_frames
+from keyweave.operators.frames import dedupe_frames, topic_messages
 from keyweave.session import ship_package, use_rocksdb_state
 from keyweave.sources.tables import TEXT_LINES
 from keyweave.streaming.processors import ALERT_SCHEMA, StreakCounter
@@ -241,7 +241,8 @@ CAMERA_REJECT_SCHEMA = T.StructType([
 ])
 
 
-def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint: str) -> None:
+def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint: str,
+                      trigger: dict | None = None, then: Callable[[DataFrame, int], None] | None = None) -> None:
     """Validate the camera topic on a stream into a frames table and a
     quarantine.
 
@@ -251,6 +252,10 @@ def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, ch
     (camera_id, ts): :func:`frames_table` keeps the winner across all batches,
     so replays, retries in later batches and re-run batches leave one row per
     key and the result does not depend on how the input was split.
+
+    ``then`` is called with the frames of each micro-batch and its id once they are
+    written. With a ``trigger`` such as ``{"processingTime": "10 seconds"}`` the job keeps
+    running until its query is stopped.
     """
     checked = validate_camera_messages(messages)
 
@@ -261,10 +266,12 @@ def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, ch
         write_batch(bad, f"{out_dir}/rejects", batch_id)
         good = dedupe_frames(batch.where("valid")).select(*FRAME_SCHEMA.fieldNames())
         write_batch(good, f"{out_dir}/frames", batch_id)
+        if then:
+            then(good, batch_id)
         batch.unpersist()
 
     q = (checked.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+         .trigger(**(trigger or {"availableNow": True})).start())
     run_to_end(q)
 
 
@@ -278,6 +285,45 @@ def camera_rejects_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/rejects", CAMERA_REJECT_SCHEMA).distinct()
 
 
+# --- ride board -------------------------------------------------------------------
+
+BOARD_SCHEMA = T.StructType([
+    T.StructField("camera_id", T.StringType()),
+    T.StructField("last_frame_at", T.TimestampType()),
+    T.StructField("last_pass_count", T.IntegerType()),
+    T.StructField("last_departed_at", T.TimestampType()),
+    T.StructField("last_riders", T.LongType()),
+    T.StructField("boarded", T.LongType()),
+    T.StructField("updated_in", T.LongType()),
+])
+
+
+def ride_board_job(spark: SparkSession, topic: DataFrame, board_of: Callable[[DataFrame], DataFrame],
+                   out_dir: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Keep one current row per camera from a stream of Kafka rows.
+
+    Each micro-batch adds its frames to the frames table, then ``board_of`` works out the
+    rows of the cameras it touched from all their frames, so late frames and replays
+    count as if they had come in order. :func:`ride_board` reads the board. With a
+    ``trigger`` the job keeps running, as :func:`camera_ingest_job` does.
+    """
+    def update(new: DataFrame, batch_id: int) -> None:
+        touched = new.select("camera_id").distinct()
+        frames = frames_table(spark, out_dir).join(touched, "camera_id", "left_semi").persist()
+        rows = board_of(frames).withColumn("updated_in", F.lit(batch_id).cast("bigint"))
+        write_batch(rows.select(*BOARD_SCHEMA.fieldNames()), f"{out_dir}/board", batch_id)
+        frames.unpersist()
+
+    camera_ingest_job(spark, topic_messages(topic), out_dir, checkpoint, trigger, update)
+
+
+def ride_board(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest row of every camera."""
+    columns = BOARD_SCHEMA.fieldNames()[1:-1]
+    return (read_batches(spark, f"{out_dir}/board", BOARD_SCHEMA).groupBy("camera_id")
+            .agg(F.max_by(F.struct(*columns), "updated_in").alias("_row")).select("camera_id", "_row.*"))
+
+
 # --- token streams ----------------------------------------------------------------
 
 def foreach_batch_sink(df: DataFrame, checkpoint: str,
