@@ -128,22 +128,3 @@ def top_k(df: DataFrame, group: Sequence[str], item: str, score: str, k: int,
     w2 = Window.partitionBy(*group).orderBy(*order)
     return (pre.withColumn("rank", F.row_number().over(w2).cast("int"))
                .where(F.col("rank") <= k).drop("_slice", "_r"))
-
-
-def window_fold(df: DataFrame, keys: Sequence[str], ts: str, size_us: int, value: str,
-                fold, out: str) -> DataFrame:
-    """A pairwise fold of ``value`` per key and tumbling window, in time order.
-
-    ``fold(acc, x)`` combines two Column values; the fold is seeded with the
-    window's first value, so a single value is returned unchanged. The window
-    is collected per group, which suits bounded windows (a window of unique
-    millisecond times holds at most ``size`` / 1 ms values). Built-in
-    aggregates (sum, min, max) should be preferred when they express the fold.
-    """
-    grouped = tumbling(df, keys, ts, size_us,
-                       [F.array_sort(F.collect_list(F.struct(F.col(ts).alias("t"),
-                                                             F.col(value).alias("v")))).alias("_vals")])
-    vals = F.transform("_vals", lambda s: s["v"])
-    folded = F.aggregate(F.slice(vals, 2, F.greatest(F.size(vals) - 1, F.lit(0))),
-                         F.element_at(vals, 1), fold)
-    return grouped.select(*keys, "window_start", "window_end", folded.alias(out))

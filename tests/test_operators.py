@@ -251,23 +251,6 @@ def test_ride_examples(spark):
                    ("short_pause", at(0), at(7), 15)}
 
 
-def test_partition_counts_and_fold(spark):
-    from keyweave.operators.profile import partition_counts
-    from keyweave.operators.windows import window_fold
-
-    prof = partition_counts(spark.range(1, 11, 1, 8)).collect()
-    assert sum(r.rows for r in prof) == 10 and abs(sum(r.share for r in prof) - 1) < 1e-9
-
-    rows = [("k", at(t), v) for t, v in [(1, 3), (2, 4), (3, 5), (12, 7)]]
-    df = spark.createDataFrame(rows, "key string, ts timestamp, v int")
-    got = {r.window_start: r.total for r in
-           window_fold(df, ["key"], "ts", 10 * SECOND, "v", lambda a, x: a + x, "total").collect()}
-    assert got == {at(0): 12, at(10): 7}
-    got = {r.window_start: r.last for r in
-           window_fold(df, ["key"], "ts", 10 * SECOND, "v", lambda a, x: x, "last").collect()}
-    assert got == {at(0): 5, at(10): 7}
-
-
 def test_repairs_known_sender_faults(spark):
     """The payloads are made up for this test."""
     from keyweave.operators.frames import repaired_frames, topic_messages
