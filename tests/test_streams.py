@@ -200,3 +200,32 @@ def test_streams_do_not_depend_on_session_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == duck_rows(duck(data_dir), camera_sql.RIDE_CYCLES_CODED_JOB, cols)
+
+
+def test_camera_ingest_keeps_running_until_stopped(spark, data_root, tmp_path):
+    import threading
+
+    from keyweave.streaming import jobs
+
+    messages = spark.read.parquet(f"{data_root}/sf0.001/camera_messages.parquet")
+    parts = [messages.where("msg_id % 2 = 0"), messages.where("msg_id % 2 = 1")]
+    parts[0].coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+    stream = spark.readStream.schema(messages.schema).parquet(f"{tmp_path}/topic")
+    landed = [threading.Event(), threading.Event()]
+    job = threading.Thread(target=jobs.camera_ingest_job, args=(
+        spark, stream, f"{tmp_path}/out", f"{tmp_path}/checkpoint", {"processingTime": "1 second"},
+        lambda frames, batch_id: landed[batch_id].set()))
+    job.start()
+    try:
+        assert landed[0].wait(60)
+        parts[1].coalesce(1).write.mode("append").parquet(f"{tmp_path}/topic")
+        assert landed[1].wait(60) and job.is_alive()
+    finally:
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    job.join(60)
+    assert not job.is_alive()
+    cols = ["camera_id", "ts", "pass_count", "msg_id", "received_at"]
+    got = spark_rows(jobs.frames_table(spark, f"{tmp_path}/out"), cols)
+    assert got == duck_rows(duck(f"{data_root}/sf0.001"), camera_sql.CAMERA_FRAMES, cols)
