@@ -3,9 +3,8 @@
 A seed is a mask over ``SPAN`` consecutive words: the words under ``x`` are
 hashed, the others ignored. Every word lies under a gap of one of the masks, so a
 window with one replaced word still meets its original under that mask. Windows
-are taken at every word of the benchmark and at every ``stride``-th word of the
-documents; any shared passage of ``min_words`` words, or a whole shorter text, holds
-such a window whole.
+are taken at every word of the benchmark and of the documents: a copy with several
+replaced words may hold a single window that meets its original.
 Words around each hit are then compared one by one.
 """
 
@@ -22,19 +21,19 @@ SPAN = len(MASKS[0])
 BROADCAST_ROWS = 1_000_000
 
 
-def _seeds(words: Column, stride: int) -> Column:
+def _seeds(words: Column) -> Column:
     """An array of windows: the place of the first word, and the words."""
     return bind(words, lambda w: F.when(F.size(w) >= SPAN, F.transform(
-        F.sequence(F.lit(0), F.size(w) - SPAN, F.lit(stride)),
+        F.sequence(F.lit(0), F.size(w) - SPAN),
         lambda at: F.struct(at.alias("at"), F.slice(w, at + 1, SPAN).alias("words")))))
 
 
-def _hashed(texts: DataFrame, key: str, place: str, stride: int) -> DataFrame:
+def _hashed(texts: DataFrame, key: str, place: str) -> DataFrame:
     """Rows of ``key``, ``place`` and ``hash``, one for each window and mask."""
     window = F.col("window.words")
     hashes = F.array(*[F.xxhash64(F.lit(n), *[window[i] for i, c in enumerate(mask) if c == "x"])
                        for n, mask in enumerate(MASKS)])
-    return (texts.select(key, F.explode(_seeds(terms(F.col("text")), stride)).alias("window"))
+    return (texts.select(key, F.explode(_seeds(terms(F.col("text")))).alias("window"))
             .select(key, F.col("window.at").alias(place), F.explode(hashes).alias("hash")))
 
 
@@ -66,11 +65,8 @@ def leaked_passages(documents: DataFrame, benchmark: DataFrame, min_words: int =
     """
     documents = documents.select("doc_id", "text").filter("doc_id is not null")
     items = benchmark.select("item_id", "text").filter("item_id is not null")
-    longer = items.select(F.size(terms(F.col("text"))).alias("words")).filter(F.col("words") >= SPAN)
-    shortest = longer.agg(F.min("words")).first()[0] or min_words
-    stride = min(shortest, min_words) - SPAN + 1
-    seeds = broadcast_if_small(_hashed(items, "item_id", "item_at", 1).distinct(), BROADCAST_ROWS)
-    hits = (_hashed(documents, "doc_id", "doc_at", stride).join(seeds, "hash")
+    seeds = broadcast_if_small(_hashed(items, "item_id", "item_at").distinct(), BROADCAST_ROWS)
+    hits = (_hashed(documents, "doc_id", "doc_at").join(seeds, "hash")
             .select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("first_word"))
             .distinct())
     hits = hits.join(items.select("item_id", terms(F.col("text")).alias("item")), "item_id")

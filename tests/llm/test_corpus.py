@@ -196,6 +196,20 @@ def test_short_benchmark_texts_are_found_at_any_place(spark):
     assert {(r["doc_id"], r["first_word"], r["matched_words"]) for r in found} == {(i, i, 9) for i in range(1, 8)}
 
 
+def test_short_copies_with_replaced_words_are_found_at_any_place(spark):
+    rng = random.Random(12)
+    items = {n: sentence(rng, n).split() for n in (15, 16, 18)}
+    rows, expected = [], set()
+    for n, replaced in ((15, (4, 9)), (16, (5, 10)), (16, (4, 8, 12)), (18, (4, 9, 13))):
+        copy = ["other" if i in replaced else word for i, word in enumerate(items[n])]
+        for before in range(8):
+            expected.add((len(rows), n, before, n - len(replaced)))
+            rows.append((len(rows), " ".join([sentence(rng, before), *copy, sentence(rng, 9)])))
+    bench = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = decontamination.leaked_passages(spark.createDataFrame(rows, "doc_id long, text string"), bench).collect()
+    assert {(r["doc_id"], r["item_id"], r["first_word"], r["matched_words"]) for r in found} == expected
+
+
 def test_license_phrases_and_templates(spark, odd, empty):
     rng = random.Random(4)
     phrases = {label: p.split() for label, p in licenses.PHRASES.items()}
