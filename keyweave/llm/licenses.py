@@ -6,6 +6,8 @@ blocks without comparing each with each template, words are ordered from rare to
 frequent: a block that contains enough of a template must hold one of its few
 rarest words (prefix filter), enough template words in all (length filter), and
 enough of them from that word on (positional filter). What passes is counted.
+Licenses often differ in a single word, which such a share lets be missing, so the
+phrases that tell a template from its neighbours have to be there as well.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyweave.llm.text import read, terms
@@ -23,20 +25,31 @@ class Template(NamedTuple):
     label: str
     words: str
     containment: float = 0.8
+    # Of each group, one phrase has to stand in the block word for word.
+    marks: tuple[tuple[str, ...], ...] = ()
 
 
 # Found word for word; every place is counted.
 PHRASES = {"cc-by": "cc by", "gpl": "general public license", "reserved": "all rights reserved"}
 # Found as a set of words, so that small changes of wording don't matter.
 TEMPLATES = [
-    Template("apache-2.0", "licensed under the apache license version 2 0"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0"),
-    Template("gpl-3.0", "gnu general public license version 3"),
-    Template("mit", "released under the mit license"),
+    Template("apache-2.0", "licensed under the apache license version 2 0",
+             marks=(("apache",), ("version 2", "license 2", "apache 2"))),
+    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", marks=(("nc 4", "nc version 4", "nc license 4"),)),
+    # The lesser and the Affero license have a word of their own before "general".
+    Template("gpl-3.0", "gnu general public license version 3",
+             marks=(("gnu general", "the general", "under general"), ("version 3", "license 3", "or 3"))),
+    Template("mit", "released under the mit license", marks=(("mit license", "under the mit", "under mit"),)),
 ]
 STEP = 16   # a block holds 2 * STEP words and begins STEP words after the last
 
 
+def _stands_at(phrase: Column, position: Column) -> Column:
+    """Whether the words of ``phrase`` are in the block's ``found`` from ``position`` on."""
+    return F.forall(F.transform(phrase, lambda w, i: F.struct((position + i).alias("position"), w.alias("term"))),
+                    lambda word: F.array_contains("found", word))
+
+
 def matching_blocks(documents: DataFrame, templates: list[Template]) -> DataFrame:
     """All blocks that contain enough of a template.
 
@@ -47,7 +60,7 @@ def matching_blocks(documents: DataFrame, templates: list[Template]) -> DataFram
     sets = {t: sorted(set(t.words.split())) for t in templates}
     if any(not words or len(t.words.split()) > STEP + 1 for t, words in sets.items()):
         raise ValueError(f"a template has 1 to {STEP + 1} words")
-    vocabulary = sorted(set().union(*sets.values()))
+    vocabulary = sorted(set().union(*sets.values(), *(p.split() for t in templates for group in t.marks for p in group)))
     found = (documents.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "term"))
              .filter(F.col("term").isin(vocabulary)))
     # One count for each template word, so the driver holds no more than the templates.
@@ -59,10 +72,12 @@ def matching_blocks(documents: DataFrame, templates: list[Template]) -> DataFram
     for t, words in sets.items():
         words = sorted(words, key=place.get)
         needed = math.ceil(t.containment * len(words) - 1e-9)
-        prefixes += [(t.label, words, needed, word, len(words) - i)
+        marks = [[phrase.split() for phrase in group] for group in t.marks]
+        prefixes += [(t.label, words, needed, marks, word, len(words) - i)
                      for i, word in enumerate(words[:len(words) - needed + 1])]
     prefixes = documents.sparkSession.createDataFrame(
-        prefixes, "label string, words array<string>, needed int, term string, template_rest int")
+        prefixes, "label string, words array<string>, needed int, marks array<array<array<string>>>, "
+                  "term string, template_rest int")
 
     order = F.create_map(*[x for w, i in place.items() for x in (F.lit(w), F.lit(i))])
     step = F.floor(F.col("position") / STEP)
@@ -78,6 +93,8 @@ def matching_blocks(documents: DataFrame, templates: list[Template]) -> DataFram
                     & (F.least(F.col("template_rest"), F.size("_terms") - F.col("_at")) >= F.col("needed")))
             .withColumn("_shared", F.size(F.array_intersect(F.transform("_terms", lambda x: x["term"]), "words")))
             .filter("_shared >= needed")
+            .filter(F.forall("marks", lambda group: F.exists(group, lambda phrase: F.exists(
+                "found", lambda x: _stands_at(phrase, x["position"])))))
             .select("doc_id", "block", "label", (F.col("_shared") / F.size("words")).alias("containment"), "found")
             .dropDuplicates(["doc_id", "block", "label"]))
 
@@ -96,9 +113,8 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES,
                              for x in (F.lit(label), F.split(F.lit(words), " "))])
     # A phrase counts in the block whose first half holds its first word.
     starts = F.when(F.col("_words").isNull(), F.array().cast("array<int>")).otherwise(F.transform(
-        F.filter("found", lambda x: (x["position"] < (F.col("block") + 1) * STEP) & F.forall(
-            F.transform("_words", lambda w, i: F.struct((x["position"] + i).alias("position"), w.alias("term"))),
-            lambda word: F.array_contains("found", word))),
+        F.filter("found", lambda x: (x["position"] < (F.col("block") + 1) * STEP)
+                 & _stands_at(F.col("_words"), x["position"])),
         lambda x: x["position"]))
     matches = (matching_blocks(documents, exact + templates)
                .withColumn("_words", wording[F.col("label")])

@@ -227,6 +227,23 @@ def test_license_phrases_and_templates(spark, odd, empty):
     assert licenses.scan_licenses(empty).count() == 0
 
 
+def test_neighbouring_licenses_are_told_apart(spark):
+    notices = {
+        "Released under the MIT license": ["mit"], "It is released under MIT license terms": ["mit"],
+        "Released under the BSD license": [], "Released under the ISC license": [],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc-4.0"], "Licensed under CC BY 4.0": [],
+        "Licensed under CC BY-NC 3.0": [], "Licensed under CC BY-NC-SA 4.0": [],
+        "GNU General Public License, version 3": ["gpl-3.0"], "the General Public License version 3 of GNU": ["gpl-3.0"],
+        "GNU General Public License version 2": [], "GNU Lesser General Public License version 3": [],
+        "GNU Affero General Public License version 3": [],
+        "Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+        "Licensed under the Apache License, Version 1.0": [], "Licensed under the Mozilla License, Version 2.0": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r["doc_id"]: set(r["labels"] or []) - set(licenses.PHRASES) for r in licenses.scan_licenses(docs).collect()}
+    assert {text: sorted(found[i]) for i, text in enumerate(notices)} == notices
+
+
 def test_nearest_matches_all_products(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(-300, 300, (200, 40))
