@@ -13,12 +13,52 @@ phrases that tell a template from its neighbours have to be there as well.
 from __future__ import annotations
 
 import math
+import re
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyweave.llm.text import read, terms
+from keyweave.llm.text import bind, read, terms
+
+
+MIT_TEXT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions: The above copyright notice and
+this permission notice shall be included in all copies or substantial portions of the Software. THE SOFTWARE IS
+PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT
+HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE,
+ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+# What the variants with two, three and four clauses share.
+BSD_TEXT = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR
+PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT,
+INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE
+GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF
+THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+APACHE_HEADER = """
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
+License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by
+applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License.
+"""
+
+
+def _plain(text: str) -> str:
+    return " ".join(re.findall("[0-9a-z]+", text.lower()))
 
 
 class Template(NamedTuple):
@@ -40,8 +80,13 @@ TEMPLATES = [
     Template("gpl-3.0", "gnu general public license version 3",
              marks=(("gnu general", "the general", "under general"), ("version 3", "license 3", "or 3"))),
     Template("mit", "released under the mit license", marks=(("mit license", "under the mit", "under mit"),)),
+    Template("apache-2.0", _plain(APACHE_HEADER), marks=(("apache",), ("version 2", "license 2", "apache 2"))),
+    Template("bsd", _plain(BSD_TEXT), marks=(("redistribution and use", "redistributions of source"),)),
+    Template("mit", _plain(MIT_TEXT), marks=(("permission notice", "copyright notice"),)),
 ]
-STEP = 16   # a block holds 2 * STEP words and begins STEP words after the last
+# A block holds two steps of words and begins a step after the last. Templates of up
+# to STEP + 1 words share this step; longer ones get a step that fits the longest.
+STEP = 16
 
 
 def _stands_at(phrase: Column, position: Column) -> Column:
@@ -53,14 +98,24 @@ def _stands_at(phrase: Column, position: Column) -> Column:
 def matching_blocks(documents: DataFrame, templates: list[Template]) -> DataFrame:
     """All blocks that contain enough of a template.
 
-    Columns: ``doc_id``, ``block``, ``label``, ``containment`` (0 to 1) and ``found``, the
-    block's template words as ``(position, term)``. Templates may have up to
-    ``STEP`` + 1 words. Rows that share a ``doc_id`` should be equal.
+    Columns: ``doc_id``, ``block``, ``label``, ``containment`` (0 to 1), ``found``, the
+    block's template words as ``(position, term)``, and ``next_block``, the position where
+    the next block begins. The longest template sets the length of the blocks.
+    Rows that share a ``doc_id`` should be equal.
     """
     sets = {t: sorted(set(t.words.split())) for t in templates}
-    if any(not words or len(t.words.split()) > STEP + 1 for t, words in sets.items()):
-        raise ValueError(f"a template has 1 to {STEP + 1} words")
+    if not all(sets.values()):
+        raise ValueError("a template has at least one word")
+    length = max([STEP, *(len(t.words.split()) - 1 for t in templates)])
+    needed = {t: math.ceil(t.containment * len(words) - 1e-9) for t, words in sets.items()}
     vocabulary = sorted(set().union(*sets.values(), *(p.split() for t in templates for group in t.marks for p in group)))
+    if length > STEP:
+        # Few texts hold enough words of a long template anywhere; only those are cut into blocks.
+        literal = lambda words: F.split(F.lit(" ".join(words)), " ")
+        documents = documents.filter(bind(
+            F.array_intersect(terms(F.col("text")), literal(sorted(set().union(*sets.values())))),
+            lambda held: reduce(Column.__or__, [F.size(F.array_intersect(held, literal(words))) >= needed[t]
+                                                for t, words in sets.items()])))
     found = (documents.select("doc_id", F.posexplode(terms(F.col("text"))).alias("position", "term"))
              .filter(F.col("term").isin(vocabulary)))
     # One count for each template word, so the driver holds no more than the templates.
@@ -71,16 +126,15 @@ def matching_blocks(documents: DataFrame, templates: list[Template]) -> DataFram
     prefixes = []
     for t, words in sets.items():
         words = sorted(words, key=place.get)
-        needed = math.ceil(t.containment * len(words) - 1e-9)
         marks = [[phrase.split() for phrase in group] for group in t.marks]
-        prefixes += [(t.label, words, needed, marks, word, len(words) - i)
-                     for i, word in enumerate(words[:len(words) - needed + 1])]
+        prefixes += [(t.label, words, needed[t], marks, word, len(words) - i)
+                     for i, word in enumerate(words[:len(words) - needed[t] + 1])]
     prefixes = documents.sparkSession.createDataFrame(
         prefixes, "label string, words array<string>, needed int, marks array<array<array<string>>>, "
                   "term string, template_rest int")
 
     order = F.create_map(*[x for w, i in place.items() for x in (F.lit(w), F.lit(i))])
-    step = F.floor(F.col("position") / STEP)
+    step = F.floor(F.col("position") / length)
     blocks = (found.select("*", F.explode(F.array(step, step - 1)).alias("block"))
               .groupBy("doc_id", "block").agg(F.collect_set(F.struct("position", "term")).alias("found"))
               .withColumn("_terms", F.array_sort(F.transform(
@@ -95,7 +149,8 @@ def matching_blocks(documents: DataFrame, templates: list[Template]) -> DataFram
             .filter("_shared >= needed")
             .filter(F.forall("marks", lambda group: F.exists(group, lambda phrase: F.exists(
                 "found", lambda x: _stands_at(phrase, x["position"])))))
-            .select("doc_id", "block", "label", (F.col("_shared") / F.size("words")).alias("containment"), "found")
+            .select("doc_id", "block", "label", (F.col("_shared") / F.size("words")).alias("containment"), "found",
+                    ((F.col("block") + 1) * length).alias("next_block"))
             .dropDuplicates(["doc_id", "block", "label"]))
 
 
@@ -113,10 +168,11 @@ def scan_licenses(documents: DataFrame, phrases: dict[str, str] = PHRASES,
                              for x in (F.lit(label), F.split(F.lit(words), " "))])
     # A phrase counts in the block whose first half holds its first word.
     starts = F.when(F.col("_words").isNull(), F.array().cast("array<int>")).otherwise(F.transform(
-        F.filter("found", lambda x: (x["position"] < (F.col("block") + 1) * STEP)
+        F.filter("found", lambda x: (x["position"] < F.col("next_block"))
                  & _stands_at(F.col("_words"), x["position"])),
         lambda x: x["position"]))
-    matches = (matching_blocks(documents, exact + templates)
+    by_length = [[t for t in exact + templates if (len(t.words.split()) > STEP + 1) == long] for long in (False, True)]
+    matches = (reduce(DataFrame.unionByName, [matching_blocks(documents, group) for group in by_length if group])
                .withColumn("_words", wording[F.col("label")])
                .withColumn("_starts", starts)
                .filter(F.col("_words").isNull() | (F.size("_starts") > 0)))

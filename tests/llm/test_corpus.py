@@ -244,6 +244,26 @@ def test_neighbouring_licenses_are_told_apart(spark):
     assert {text: sorted(found[i]) for i, text in enumerate(notices)} == notices
 
 
+def test_full_license_texts_are_found(spark):
+    rng = random.Random(6)
+    full = {"mit": licenses.MIT_TEXT, "bsd": licenses.BSD_TEXT, "apache-2.0": licenses.APACHE_HEADER}
+    rows, expected = [], {}
+    for label, text in full.items():
+        for before in (0, 150, 333):
+            words = text.split()
+            words[7] = words[30] = "changed"
+            expected[len(rows)] = [label]
+            rows.append((len(rows), f"{sentence(rng, before)} {' '.join(words)} {sentence(rng, 50)}"))
+        expected[len(rows)] = None
+        rows.append((len(rows), " ".join(text.split()[:len(text.split()) // 3][10:])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(docs).collect()} == expected
+    phrase = " ".join(f"w{i}" for i in range(40))
+    long = spark.createDataFrame([(1, f"{sentence(rng, 35)} {phrase} {sentence(rng, 9)} {phrase}")], "doc_id long, text string")
+    found = licenses.scan_licenses(long, {"long": phrase}, []).first()
+    assert sorted(p["start"] for p in found["places"]) == [35, 84]
+
+
 def test_nearest_matches_all_products(spark):
     rng = np.random.default_rng(3)
     x = rng.integers(-300, 300, (200, 40))
