@@ -30,7 +30,10 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language: null texts and texts without a letter."""
-    found = identify_languages(docs, learn_languages(docs))
+    model = learn_languages(docs)
+    if not model.languages:     # no document is labelled, so none can be told from the others
+        return docs.filter(F.col("text").rlike("\\p{L}"))
+    found = identify_languages(docs, model)
     return _without(docs, found.filter(F.col("lang_pred") == UNKNOWN))
 
 

@@ -335,6 +335,12 @@ def test_quality_follows_labels(spark, odd, empty):
     assert quality.score_quality(empty, model).count() == 0
 
 
+def test_documents_without_language_labels_stay(odd):
+    unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.known_language(odd.sparkSession, unlabelled, "").select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter((i, t) for i, t in texts() if re.search("[^\\W\\d_]", t or ""))
+
+
 def test_pipeline_stages(spark, odd, empty, tmp_path):
     bench = texts()[20][1]
     spark.createDataFrame([(1, bench)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
