@@ -31,7 +31,8 @@ from keyweave.llm.hashing import text_groups
 from keyweave.llm.text import read
 from keyweave.session import ship_package, stage
 
-BLOCK_BYTES = 6 << 20
+STEP_BYTES = 1 << 19      # of text, tokenized and aligned at a time
+BLOCK_LINKS = 3_000_000   # whose distinct pairs are counted together
 # How byte-level tokenizers split a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -40,6 +41,15 @@ class Tokenizer(NamedTuple):
     """``encode`` takes texts without the space before them; ``pieces`` has the bytes of each id."""
     encode: Callable[[list[str]], list[list[int]]]
     pieces: list[bytes]
+    sizes: np.ndarray      # their lengths
+
+    def side(self, tokens: list[list[int]]) -> Side:
+        ids = np.concatenate([np.zeros(0, np.int64), *[np.array(t, np.int64) for t in tokens]])
+        return Side(ids, np.array([len(t) for t in tokens], np.int64), Rows.of_runs(self.sizes[ids]))
+
+
+def _lengths(pieces: list[bytes]) -> np.ndarray:
+    return np.array([len(p) for p in pieces])
 
 
 def byte_characters() -> dict[str, int]:
@@ -64,7 +74,7 @@ def byte_level(path: str) -> Tokenizer:
     pieces = [b""] * (max(ranks.values()) + 1)
     for piece, i in ranks.items():
         pieces[i] = piece
-    return Tokenizer(lambda texts: [encoding.encode_ordinary(" " + text) for text in texts], pieces)
+    return Tokenizer(lambda texts: [encoding.encode_ordinary(" " + text) for text in texts], pieces, _lengths(pieces))
 
 
 @lru_cache(maxsize=2)
@@ -75,7 +85,7 @@ def sentence_pieces(path: str) -> Tokenizer:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
               for i, p in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
-    return Tokenizer(lambda texts: model.encode(texts, num_threads=1), pieces)
+    return Tokenizer(lambda texts: model.encode(texts, num_threads=1), pieces, _lengths(pieces))
 
 
 class Side(NamedTuple):
@@ -84,12 +94,6 @@ class Side(NamedTuple):
     per_text: np.ndarray     # tokens of each text
     over_bytes: Rows
 
-    @classmethod
-    def of(cls, tokens: list[list[int]], pieces: list[bytes]) -> Side:
-        ids = np.concatenate([np.asarray(t, np.int64) for t in tokens] or [np.zeros(0, np.int64)])
-        return cls(ids, np.array([len(t) for t in tokens], np.int64),
-                   Rows.of_runs(np.array([len(p) for p in pieces])[ids]))
-
 
 def encode_both(texts: list[bytes], first: Tokenizer, second: Tokenizer) -> tuple[Side, Side]:
     """Tokens of both tokenizers. A text that is empty, or that one of them doesn't give back
@@ -102,7 +106,7 @@ def encode_both(texts: list[bytes], first: Tokenizer, second: Tokenizer) -> tupl
         if (b"".join(map(first.pieces.__getitem__, a)) == whole
                 and b"".join(map(second.pieces.__getitem__, b)) == whole):
             found[0][i], found[1][i] = a, b
-    return Side.of(found[0], first.pieces), Side.of(found[1], second.pieces)
+    return first.side(found[0]), second.side(found[1])
 
 
 def groups_of(a: Side, b: Side) -> tuple[Rows, Rows]:
@@ -151,52 +155,63 @@ BLOCK = ("block string, doc_id array<long>, n_a array<long>, n_b array<long>, n_
          "ids array<struct<a: int, b: int, links: long>>")
 
 
-def _list(values: np.ndarray | pa.Array | list, kind: pa.DataType) -> pa.ListArray:
-    values = values if isinstance(values, pa.Array) else pa.array(values, kind)
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+class Aligned(NamedTuple):
+    """Some aligned texts: a row of figures for each, and the id pairs that are linked in them."""
+    figures: pa.Table
+    text: np.ndarray      # of each link
+    pair: np.ndarray      # both ids of each link in one number
+
+
+def align_block(doc_ids: pa.Array, texts: list[bytes], first: Tokenizer, second: Tokenizer) -> Aligned:
+    a, b = encode_both(texts, first, second)
+    in_a, in_b = groups_of(a, b)
+    ends = np.concatenate(([0], np.cumsum(a.per_text)))
+    bounds = np.searchsorted(in_a.starts, ends)
+    text_of = np.repeat(np.arange(len(texts)), a.per_text)
+    links = [(text_of[i], a.ids[i] << 32 | b.ids[j]) for i, j, _ in overlaps(a, b)]
+    text, pair = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*links) if links else ((), ())))
+    shared = np.concatenate(([0], np.cumsum(product_sizes(in_a.transposed(), in_b))))[ends]
+    written = _written(a, b, in_a, in_b, bounds)
+    return Aligned(pa.table({
+        "doc_id": doc_ids, "n_a": a.per_text, "n_b": b.per_text, "n_groups": np.diff(bounds),
+        "n_links": np.bincount(text, minlength=len(texts)), "n_shared": np.diff(shared),
+        "groups_sha256": pa.array([w and hashlib.sha256(w.encode()).hexdigest() for w in written], pa.string())}), text, pair)
+
+
+def _packed(parts: list[Aligned], name: str) -> pa.RecordBatch:
+    """One row for a block: its figures, its distinct pairs of linked ids (``ids``), and which of
+    them each text has (``n_pairs`` places in ``ids``, each ``held`` times)."""
+    figures = pa.concat_tables([p.figures for p in parts])
+    firsts = np.cumsum([0] + [p.figures.num_rows for p in parts])
+    distinct = pa.array(np.concatenate([p.pair for p in parts])).dictionary_encode()
+    places, ids = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
+    size = max(len(ids), 1)
+    held = np.concatenate([p.text + first for p, first in zip(parts, firsts)]) * size + places
+    held.sort()
+    new = np.flatnonzero(np.diff(held, prepend=-1))
+    columns = {name: figures[name].combine_chunks() for name in FIGURES} | {
+        "n_pairs": pa.array(np.bincount(held[new] // size, minlength=figures.num_rows), pa.int32()),
+        "pair": pa.array(held[new] % size, pa.int32()), "held": pa.array(np.diff(new, append=len(held)), pa.int32()),
+        "ids": pa.StructArray.from_arrays([pa.array(ids >> 32, pa.int32()), pa.array(ids & 0xFFFFFFFF, pa.int32()),
+                                           pa.array(np.bincount(places, minlength=len(ids)), pa.int64())], ["a", "b", "links"])}
+    row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+    return pa.RecordBatch.from_pydict({"block": pa.array([name])} | {k: row(v) for k, v in columns.items()})
 
 
 def _align(load: Callable[[], tuple[Tokenizer, Tokenizer]]) -> Callable:
-    """Blocks of aligned texts: a row of figures for each text, the block's distinct pairs of
-    linked ids, and which of them each text has (``pair``, ``held`` times each)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = load()
-        made = 0
+        parts: list[Aligned] = []
+        made = links = 0
         for batch in batches:
-            for part, texts in text_groups(batch, BLOCK_BYTES):
-                a, b = encode_both(texts, first, second)
-                in_a, in_b = groups_of(a, b)
-                of_text = lambda counts: np.concatenate(([0], np.cumsum(counts)))
-                bounds = np.searchsorted(in_a.starts, of_text(a.per_text))
-                text_of = np.repeat(np.arange(len(texts)), a.per_text)
-                linked, codes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                for i, j, _ in overlaps(a, b):
-                    linked.append(text_of[i])
-                    codes.append(a.ids[i] << 32 | b.ids[j])
-                linked = np.concatenate(linked)
-                distinct = pa.array(np.concatenate(codes)).dictionary_encode()
-                places, ids = distinct.indices.to_numpy().astype(np.int64), distinct.dictionary.to_numpy()
-                held = np.sort(linked * len(ids) + places)
-                new = np.flatnonzero(np.diff(held, prepend=-1))
-                text_pairs = np.bincount(held[new] // max(len(ids), 1), minlength=len(texts))
-                shared = of_text(product_sizes(in_a.transposed(), in_b))[of_text(a.per_text)]
-                written = _written(a, b, in_a, in_b, bounds)
-                made += 1
-                columns = {
-                    "block": pa.array([f"{TaskContext.get().partitionId()}-{made}"]),
-                    "doc_id": _list(pa.concat_arrays([part.column("doc_id")]), pa.int64()),
-                    "n_a": _list(a.per_text, pa.int64()), "n_b": _list(b.per_text, pa.int64()),
-                    "n_groups": _list(np.diff(bounds), pa.int64()),
-                    "n_links": _list(np.bincount(linked, minlength=len(texts)), pa.int64()),
-                    "n_shared": _list(np.diff(shared), pa.int64()),
-                    "groups_sha256": _list([w and hashlib.sha256(w.encode()).hexdigest() for w in written], pa.string()),
-                    "n_pairs": _list(text_pairs, pa.int32()),
-                    "pair": _list(held[new] % max(len(ids), 1), pa.int32()),
-                    "held": _list(np.diff(new, append=len(held)), pa.int32()),
-                    "ids": _list(pa.StructArray.from_arrays(
-                        [pa.array(ids >> 32, pa.int32()), pa.array(ids & 0xFFFFFFFF, pa.int32()),
-                         pa.array(np.bincount(places, minlength=len(ids)), pa.int64())], ["a", "b", "links"]), None)}
-                yield pa.RecordBatch.from_pydict(columns)
+            for part, texts in text_groups(batch, STEP_BYTES):
+                parts.append(align_block(part.column("doc_id"), texts, first, second))
+                links += len(parts[-1].pair)
+                if links >= BLOCK_LINKS:
+                    yield _packed(parts, f"{TaskContext.get().partitionId()}-{made}")
+                    parts, links, made = [], 0, made + 1
+        if parts:
+            yield _packed(parts, f"{TaskContext.get().partitionId()}-{made}")
     return run
 
 
