@@ -74,7 +74,7 @@ def _shards(shard_words: int):
 
 def _without_gaps(sequence: np.ndarray) -> np.ndarray:
     """The sequence with one 0 between pieces, at its start and at its end."""
-    sequence = np.concatenate(([0], sequence, [0]))
+    sequence = np.pad(sequence, 1)
     return sequence[np.concatenate(([True], (sequence[1:] > 0) | (sequence[:-1] > 0)))]
 
 
@@ -83,13 +83,11 @@ FREQUENT_WORDS = "shard string, ids array<long>, sequence array<int>, pairs arra
 
 def _count_pairs(shard: pa.Table, answers: pa.Table) -> pa.Table:
     """Keep the frequent words of a shard, numbered anew, and count all pairs of them."""
-    if not shard.num_rows:
-        return pa.table({})
-    places = np.sort(answers["place"].to_numpy())
-    ids = answers["id"].to_numpy()[np.argsort(answers["place"].to_numpy())]
-    number = np.zeros(max(pc.list_value_length(shard["words"])[0].as_py(), 0) + 1, np.int64)
-    number[places + 1] = np.arange(1, len(places) + 1)
-    sequence = _without_gaps(number[pc.list_flatten(shard["sequence"]).to_numpy()])
+    answers = answers.sort_by("place")
+    ids, sequence = answers["id"].to_numpy(), pc.list_flatten(shard["sequence"]).to_numpy()
+    number = np.zeros(sequence.max(initial=0) + 1, np.int32)
+    number[answers["place"].to_numpy() + 1] = np.arange(1, len(ids) + 1)
+    sequence = _without_gaps(number[sequence])
     index = WordIndex(sequence, 2)
     pairs = index.add_after(index.single())
     named = ids[pairs.words - 1]
@@ -136,7 +134,8 @@ def frequent_phrases(documents: DataFrame, min_count: int, shard_words: int = SH
     words = stage(total_before(common.withColumns({"_all": F.lit(0), "_one": F.lit(1)}), "_all", "_one", ["lang", "word"], "_n")
                   .select((F.col("_n") + 1).cast("long").alias("id"), "lang", "word", "f"), "numbered_words")
     answers = seen.join(words, ["lang", "word"]).select("asking", "place", "id")
-    pairs = stage(shards.groupBy("shard").cogroup(answers.groupBy("asking")).applyInArrow(_count_pairs, FREQUENT_WORDS), "word_pairs")
+    pairs = stage(shards.select("shard", "sequence").groupBy("shard").cogroup(answers.groupBy("asking"))
+                  .applyInArrow(_count_pairs, FREQUENT_WORDS), "word_pairs")
 
     # One shuffle both sums the pairs and tells each shard which of its own are frequent.
     total = F.sum("n").over(Window.partitionBy("pair"))

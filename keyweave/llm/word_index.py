@@ -8,6 +8,7 @@ leads to the places of every longer phrase, as in a search by Burrows-Wheeler tr
 
 from __future__ import annotations
 
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -49,9 +50,17 @@ class WordIndex:
     """``words`` begins and ends with 0. Phrases of up to ``depth`` words can be found."""
 
     def __init__(self, words: np.ndarray, depth: int):
-        self.ahead, self.back = Direction(words, depth), Direction(words[::-1], depth)
+        self.words, self.depth = words, depth
         self.counts = np.bincount(words, minlength=1)
 
+    @cached_property
+    def ahead(self) -> Direction:
+        return Direction(self.words, self.depth)
+
+    @cached_property
+    def back(self) -> Direction:
+        return Direction(self.words[::-1], self.depth)
+
     def single(self) -> Phrases:
         """All words, in order of their numbers."""
         first = np.cumsum(self.counts) - self.counts
