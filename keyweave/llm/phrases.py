@@ -24,7 +24,7 @@ from keyweave.llm.text import read
 from keyweave.llm.word_index import WordIndex
 from keyweave.session import ship_package, stage
 
-SHARD_WORDS = 3_000_000
+SHARD_WORDS = 2_000_000
 STEP_BYTES = 4 << 20
 BREAK = "."      # stands between pieces; no word contains it
 
@@ -106,7 +106,7 @@ def _count_longer(shard: pa.Table, answers: pa.Table) -> pa.Table:
     frequent = np.unique(pair[real])[answers["place"].to_numpy()]
     linked = np.isin(pair, frequent) & real
     # A break after each word whose pair with the next one is rare; words without any pair go.
-    apart = np.zeros((len(sequence), 2), np.int64)
+    apart = np.zeros((len(sequence), 2), np.int32)
     apart[:, 0] = sequence * (np.append(linked, False) | np.insert(linked, 0, False))
     used = np.column_stack((np.ones(len(sequence), bool), np.append(~linked, True)))
     index = WordIndex(_without_gaps(apart[used]), 4)
