@@ -36,8 +36,9 @@ def ingest_sensor_lines(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
 def route_sensor_lines(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Route every line to 'reject', 'breach' or 'normal' and write each route
     to its own folder (``out_dir/route=<name>``). Returns all routed lines."""
-    routes(spark, data_dir).write.partitionBy("route").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("line_no", "route", "sensor_id", "temperature")
+    routed = routes(spark, data_dir)
+    routed.write.partitionBy("route").parquet(out_dir)
+    return spark.read.schema(routed.schema).parquet(out_dir).select("line_no", "route", "sensor_id", "temperature")
 
 
 def group_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -56,8 +56,8 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def median_line(spark: SparkSession, data_dir: str, table: str, column: str) -> int:
-    """About the middle id of a table, from partial summaries of its parts."""
-    return int(read_table(spark, data_dir, table).select(F.percentile_approx(column, 0.5)).first()[0])
+    """About the middle id of a table, from partial summaries of its parts; 0 for an empty table."""
+    return int(read_table(spark, data_dir, table).select(F.percentile_approx(column, 0.5)).first()[0] or 0)
 
 
 def streak_reseed(spark: SparkSession, data_dir: str, cut: int | None = None) -> DataFrame:

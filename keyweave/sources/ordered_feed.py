@@ -118,7 +118,8 @@ class _BatchReader(DataSourceReader):
         return [RowGroupSlice(fs, p, rg, None, None) for fs, p, rg, _, _ in self.footers.row_groups()]
 
     def read(self, partition):
-        yield from _read_slice(partition, self.order, self.columns)
+        if partition is not None:    # a table without row groups is read as one part without a slice
+            yield from _read_slice(partition, self.order, self.columns)
 
 
 class _StreamReader(DataSourceStreamReader):

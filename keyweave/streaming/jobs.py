@@ -440,13 +440,24 @@ def late_frame_drop_job(spark: SparkSession, messages: DataFrame, out_dir: str,
                     F.sum(F.col("pass_count").cast("bigint")).alias("riders"))
                .select("camera_id", F.col("window.start").alias("window_start"),
                        F.col("window.end").alias("window_end"), "frames", "riders"))
-    q = (counted.writeStream.outputMode("append").foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/windows", i))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_to_end(q)
-    dropped = [(p["batchId"], sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", [])))
-               for p in q.recentProgress]
+    dropped: dict[int, int] = {}
+    started = []
+
+    def note_dropped() -> None:
+        """Spark remembers the latest batches only, so their figures are noted at every batch."""
+        for p in started[0].recentProgress if started else []:
+            dropped[p["batchId"]] = sum(op.get("numRowsDroppedByWatermark", 0) for op in p.get("stateOperators", []))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        note_dropped()
+        write_batch(batch, f"{out_dir}/windows", batch_id)
+
+    started.append(counted.writeStream.outputMode("append").foreachBatch(write)
+                   .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    run_to_end(started[0])
+    note_dropped()
     if dropped:
-        spark.createDataFrame(dropped, "batch_id bigint, dropped bigint") \
+        spark.createDataFrame(sorted(dropped.items()), "batch_id bigint, dropped bigint") \
             .write.mode("append").parquet(f"{out_dir}/dropped")
     still_open = open_groups(spark, checkpoint)
     if still_open:

@@ -176,19 +176,16 @@ def test_chunked_line_scans_match_reference(spark, data_root):
 # --- worked examples -----------------------------------------------------------
 
 def test_sensor_alert_example(spark):
-    temps = [("sensor_1", [45, 52, 53, 51, 49]), ("sensor_2", [68, 52, 53, 51, 60]),
-             ("sensor_1", [55]), ("sensor_3", [58, 52, 53, 51]), ("sensor_2", [60]),
-             ("sensor_3", [59])]
-    rows, seq = [], 0
-    for sensor, values in temps:
-        for v in values:
-            seq += 1
-            rows.append((sensor, seq, v))
+    # Made-up readings of two sensors in turn: one breaches ten times with a pause after
+    # the sixth, the other never five times in a row.
+    hot = [51, 90, 51, 70, 51, 60, 50, 51, 52, 53, 54]
+    mild = [51, 51, 51, 51, 50, 51, 51, 51, 51, 0, 51]
+    rows = [(name, 2 * i + k, t) for i, pair in enumerate(zip(hot, mild)) for k, (name, t) in enumerate(zip(("a", "b"), pair))]
     df = spark.createDataFrame(rows, "sensor_id string, line_no long, temperature int")
     got = {(r.sensor_id, r.line_no) for r in
            streak_alerts(df, ["sensor_id"], ["line_no"], number_chunk(F.col("line_no"), 4),
                          F.col("temperature") > 50).collect()}
-    assert got == {("sensor_2", 10), ("sensor_3", 17)}
+    assert got == {("a", 8)}
 
 
 def test_sensor_line_parser_edges(spark):

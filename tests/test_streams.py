@@ -87,7 +87,7 @@ def test_detectors_resume_and_place_late_frames(spark, data_root, tmp_path):
         part_rows = messages.where(part)
         part_rows.write.mode("append").parquet(f"{folder}/camera_messages.parquet")
         for name in ("cameras", "ride_profiles", "profile_hours"):
-            shutil.copy(f"{source}/{name}.parquet", folder)
+            shutil.copyfile(f"{source}/{name}.parquet", f"{folder}/{name}.parquet")
         found = {name: spark_rows(run(spark, folder, job_dir=str(tmp_path / name)), cols)
                  for name, (run, _, cols) in jobs.items()}
     con = duck(source)
@@ -134,6 +134,27 @@ def test_frames_behind_the_watermark_are_dropped(spark, tmp_path):
     assert spark.read.parquet(f"{out}/dropped").agg(F.sum("dropped")).first()[0] == 1
 
 
+def test_dropped_frames_of_every_batch_are_counted(spark, tmp_path):
+    """More batches than Spark remembers: each frame but the first is behind the watermark."""
+    from keyweave.sources.tables import CAMERA_MESSAGES
+    from keyweave.streaming import jobs
+
+    spark.createDataFrame([(i, f'{{"camera_id": "cam-1", "ts": {1780305600000 - 1000000 * i}, "cross_count": 2}}')
+                           for i in range(9)], "msg_id long, payload string") \
+        .selectExpr("msg_id", "1 topic_partition", "timestamp '2026-06-01 10:00:00' received_at", "'cam-1' msg_key",
+                    "payload").repartitionByRange(9, "msg_id").sortWithinPartitions("msg_id").write.parquet(f"{tmp_path}/topic")
+    topic = spark.readStream.schema(CAMERA_MESSAGES).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/topic")
+    kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        jobs.late_frame_drop_job(spark, topic, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    finally:
+        spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", kept)
+    found = spark.read.parquet(f"{tmp_path}/out/dropped")
+    frames = jobs.window_counts(spark, f"{tmp_path}/out").agg(F.sum("frames")).first()[0]
+    assert found.count() >= 9 and found.agg(F.sum("dropped")).first()[0] + frames == 9
+
+
 def test_early_updates_let_the_smallest_id_win(spark, tmp_path):
     """A frame arrives again in a second run with a smaller id and another count."""
     from keyweave.sources.tables import CAMERA_MESSAGES
