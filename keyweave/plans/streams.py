@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyweave.functions.parse import sensor_readings
-from keyweave.operators.rides import coded_cycles
+from keyweave.operators.machines import CycleMachine, RideMachine
 from keyweave.plans import camera, sensors
 from keyweave.session import new_run_dir, stage
 from keyweave.sources import ordered_feed
 from keyweave.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
-from keyweave.streaming import jobs
+from keyweave.streaming import detection, jobs
 
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str, order: str) -> DataFrame:
@@ -142,21 +142,25 @@ def inactivity_stream(spark: SparkSession, data_dir: str, gap_s: int = 10,
 
 def departure_stream(spark: SparkSession, data_dir: str, span_s: int = 10, threshold: int = 5,
                      job_dir: str | None = None) -> DataFrame:
-    """Departures: more than ``threshold`` people within ``span_s``."""
-    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "departures"))
-    return camera.departures_in(f, span_s, threshold)
+    """The table of departures: more than ``threshold`` people within ``span_s``."""
+    return detection.departure_job(spark, read_table_stream(spark, data_dir, "camera_messages"),
+                                   job_dir or new_run_dir(spark, "departures"), span_s, threshold)
 
 
 def cycle_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Cycles of the cumulative peak and valley counters."""
-    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "cycles"))
-    return coded_cycles(f, 1, 3, 10)
+    """The table of cycles of the cumulative peak and valley counters."""
+    return detection.machine_job(
+        spark, read_table_stream(spark, data_dir, "camera_messages"), job_dir or new_run_dir(spark, "cycles"),
+        CycleMachine(), "cycles", "camera_id string, closed_at timestamp, people bigint")
 
 
 def ride_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
-    """Rides with each camera's profile, one row per (camera_id, start_time)."""
-    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "rides"))
-    return camera.rides_in(f, spark, data_dir)
+    """The table of rides with each camera's profile, one row per (camera_id, start_time)."""
+    return detection.machine_job(
+        spark, read_table_stream(spark, data_dir, "camera_messages"), job_dir or new_run_dir(spark, "rides"),
+        RideMachine(), "rides",
+        "camera_id string, start_time timestamp, end_time timestamp, riders bigint, closed_at timestamp",
+        lambda frames: camera.frames_by_profile(frames, spark, data_dir))
 
 
 def read_time_streak_stream(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:

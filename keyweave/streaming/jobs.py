@@ -9,9 +9,9 @@ after a failure replaces its own output instead of adding a copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from keyweave.functions.parse import parse_sensor_lines, validate_camera_messages
 from keyweave.functions.text import explode_tokens, tokens
 from keyweave.operators.frames import dedupe_frames, topic_messages
+from keyweave.operators.scan import millis_chunk
 from keyweave.session import ship_package, use_rocksdb_state
 from keyweave.sources.tables import TEXT_LINES
 from keyweave.streaming.processors import ALERT_SCHEMA, StreakCounter
@@ -43,9 +44,9 @@ def batch_path(out: str, batch_id: int) -> str:
     return f"{out}/batch_id={batch_id}"
 
 
-def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet") -> None:
+def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet", parts: Sequence[str] = ()) -> None:
     """Write one micro-batch to its own folder, replacing an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_path(out, batch_id))
+    df.write.mode("overwrite").format(fmt).partitionBy(*parts).save(batch_path(out, batch_id))
 
 
 def read_batches(spark: SparkSession, out: str, schema: T.StructType | str) -> DataFrame:
@@ -241,6 +242,11 @@ CAMERA_REJECT_SCHEMA = T.StructType([
 ])
 
 
+def span_of(ts: Column) -> Column:
+    """The number of the span of time, about 70 minutes long, by which frames are kept."""
+    return millis_chunk(ts)
+
+
 def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, checkpoint: str,
                       trigger: dict | None = None, then: Callable[[DataFrame, int], None] | None = None) -> None:
     """Validate the camera topic on a stream into a frames table and a
@@ -265,7 +271,7 @@ def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, ch
                .select("msg_id", "msg_key", "received_at", "payload", "reason").distinct())
         write_batch(bad, f"{out_dir}/rejects", batch_id)
         good = dedupe_frames(batch.where("valid")).select(*FRAME_SCHEMA.fieldNames())
-        write_batch(good, f"{out_dir}/frames", batch_id)
+        write_batch(good.withColumn("part", span_of(F.col("ts"))), f"{out_dir}/frames", batch_id, parts=["part"])
         if then:
             then(good, batch_id)
         batch.unpersist()
@@ -275,6 +281,15 @@ def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, ch
     run_to_end(q)
 
 
+def frame_parts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The frames as written, with their ``batch_id`` and their span of time, ``part``.
+
+    A frame may occur in several batches. Filters on both columns choose the files to read.
+    """
+    schema = T.StructType([*FRAME_SCHEMA, T.StructField("batch_id", T.LongType()), T.StructField("part", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/frames")
+
+
 def frames_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The upserted frames: one row per (camera_id, ts), smallest msg_id."""
     parts = read_batches(spark, f"{out_dir}/frames", FRAME_SCHEMA)
