@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from keyweave.functions.parse import sensor_readings
 from keyweave.operators.machines import CycleMachine, RideMachine
 from keyweave.plans import camera, sensors
-from keyweave.session import new_run_dir, stage
+from keyweave.session import new_run_dir
 from keyweave.sources import ordered_feed
 from keyweave.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
-from keyweave.streaming import detection, jobs
+from keyweave.streaming import camera_timers, detection, jobs
 
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str, order: str) -> DataFrame:
@@ -114,30 +114,22 @@ def keyed_pass_through_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- detectors on running feeds -------------------------------------------------------
 #
-# Each job adds what arrived to a table and detects over the whole table. So late rows
-# fall into place however late they are, and a job may be stopped and started again:
+# Late rows fall into place however late they are. A job may be stopped and started again:
 # give the same ``job_dir`` to go on where it stopped.
 
-def _ingested_frames(spark: SparkSession, data_dir: str, job_dir: str) -> DataFrame:
-    """The frames table of a job after taking in all new messages, for several reads."""
-    jobs.camera_ingest_job(spark, read_table_stream(spark, data_dir, "camera_messages"),
-                           f"{job_dir}/out", f"{job_dir}/checkpoint")
-    return stage(jobs.frames_table(spark, f"{job_dir}/out"), "frames")
-
-
 def frame_timer_stream(spark: SparkSession, data_dir: str, delay_s: int = 5,
                        job_dir: str | None = None) -> DataFrame:
     """Each frame passed on and its event-time timer fired ``delay_s`` later, up to the
     greatest frame time so far."""
-    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "frame_timers"))
-    return camera.timers_in(f, delay_s)
+    return camera_timers.frame_timer_job(spark, read_table_stream(spark, data_dir, "camera_messages"),
+                                         job_dir or new_run_dir(spark, "frame_timers"), delay_s)
 
 
 def inactivity_stream(spark: SparkSession, data_dir: str, gap_s: int = 10,
                       job_dir: str | None = None) -> DataFrame:
-    """A report for each silence of a camera; late frames are placed by their own time."""
-    f = _ingested_frames(spark, data_dir, job_dir or new_run_dir(spark, "inactivity"))
-    return camera.silences_in(f, gap_s)
+    """A report for each silence of a camera, the one after its last frame included."""
+    return camera_timers.silence_job(spark, read_table_stream(spark, data_dir, "camera_messages"),
+                                     job_dir or new_run_dir(spark, "inactivity"), gap_s).drop("reported")
 
 
 def departure_stream(spark: SparkSession, data_dir: str, span_s: int = 10, threshold: int = 5,

@@ -271,7 +271,8 @@ def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, ch
                .select("msg_id", "msg_key", "received_at", "payload", "reason").distinct())
         write_batch(bad, f"{out_dir}/rejects", batch_id)
         good = dedupe_frames(batch.where("valid")).select(*FRAME_SCHEMA.fieldNames())
-        write_batch(good.withColumn("part", span_of(F.col("ts"))), f"{out_dir}/frames", batch_id, parts=["part"])
+        spans = good.withColumn("part", span_of(F.col("ts"))).hint("rebalance", "part")    # few files for each span
+        write_batch(spans, f"{out_dir}/frames", batch_id, parts=["part"])
         if then:
             then(good, batch_id)
         batch.unpersist()

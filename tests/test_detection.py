@@ -165,3 +165,29 @@ def test_old_versions_go_one_batch_later(spark, tmp_path):
     assert again.read("t").count() == 2     # until the commit
     again.commit(4)
     assert again.read("t").count() == 1
+
+
+def test_timers_for_any_arrival_order(spark, tmp_path):
+    """Frames land in four steps in any order of time, with a restart after each. A report is
+    taken back when a late frame ends the silence, and none is out before its time."""
+    from keyweave.streaming import camera_timers
+
+    rng = random.Random(8)
+    frames = [(i, rng.choice(["cam-a", "cam-a", "cam-b"]), rng.randrange(4000) + 50_000 * rng.randrange(4), 1) for i in range(1500)]
+    topic = f"{tmp_path}/topic"
+    reports, late = set(), False
+    for step in range(4):
+        land(spark, topic, frames[step::4])
+        stream = spark.readStream.schema(CAMERA_MESSAGES).parquet(topic)
+        known = camera.frame_ops.camera_frames(spark.read.parquet(topic)).persist()
+        found = camera_timers.silence_job(spark, stream, f"{tmp_path}/silences")
+        cols = ["camera_id", "last_seen", "reported_at"]
+        assert spark_rows(found, cols) == spark_rows(camera.silences_in(known), cols)
+        newest = known.agg(F.max("ts")).first()[0]
+        assert all(r.reported == (r.reported_at <= newest) for r in found.collect())
+        late |= bool(reports - set(found.where("reported").collect()))
+        reports = set(found.where("reported").collect())
+        found = camera_timers.frame_timer_job(spark, stream, f"{tmp_path}/timers")
+        assert spark_rows(found, found.columns) == spark_rows(camera.timers_in(known), found.columns)
+        known.unpersist()
+    assert late
