@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyweave.functions.timecols import utc_date
+from keyweave.operators.history import detections_over_time, frame_versions
+from keyweave.operators.machines import RideMachine
 from keyweave.operators.rides import PEAK, VALLEY, class_runs, episodes_of
 from keyweave.operators.scan import Agg, keyed_scan, millis_chunk
 from keyweave.operators.sequences import previous_value, running_totals
 from keyweave.plans.camera import departures_in, frames_by_profile, rides_in, staged_frames
-from keyweave.session import stage
+from keyweave.session import new_run_dir, stage
+from keyweave.sources.tables import read_table
+from keyweave.streaming.jobs import read_batches, write_batch
 
 
 def ride_waits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +98,63 @@ def board_of(frames: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame
                  F.max(departed).alias("last_departed_at"), F.max_by("riders", departed).alias("last_riders"),
                  F.coalesce(F.sum(F.when(~F.col("ended"), F.col("riders"))), F.lit(0)).alias("boarded")))
     return last_frames.join(rides, "camera_id")
+
+
+# --- rides as they were known at earlier moments --------------------------------------
+
+def rides_over_time(spark: SparkSession, data_dir: str, moment_of: Callable[[Column], Column]) -> DataFrame:
+    """The rides known at each moment, with each camera's profile (see :mod:`keyweave.operators.history`)."""
+    frames = frame_versions(read_table(spark, data_dir, "camera_messages"), moment_of)
+    return detections_over_time(frames_by_profile(frames, spark, data_dir), RideMachine())
+
+
+def restated_reports(spark: SparkSession, data_dir: str, grace_s: int = 3600, out_dir: str | None = None) -> DataFrame:
+    """Daily ride reports as published, ``grace_s`` after the end of each day, against the final ones.
+
+    Writes one row per camera and day found in either report to the new folder ``out_dir``.
+    """
+    day = 86_400_000_000
+    rides = rides_over_time(spark, data_dir, lambda received: F.floor(
+        (F.unix_micros(received) - grace_s * 1_000_000) / F.lit(day)) + 1)
+    # Moment n publishes the day that begins n - 1 days after the epoch.
+    published_at = F.floor(F.unix_micros("end_time") / F.lit(day)) + 1
+    published = (F.col("since") <= published_at) & (F.col("until").isNull() | (F.col("until") > published_at))
+    final = F.col("until").isNull()
+    figures = [f(when).alias(f"{name}_{what}") for name, when in (("published", published), ("final", final)) for what, f in (
+        ("rides", F.count_if), ("riders", lambda w: F.coalesce(F.sum(F.when(w, F.col("riders"))), F.lit(0))))]
+    out_dir = out_dir or new_run_dir(spark, "restated_reports")
+    (rides.groupBy("camera_id", utc_date(F.col("end_time")).alias("day")).agg(*figures)
+     .where("published_rides > 0 or final_rides > 0")
+     .withColumn("restated", F.expr("published_rides != final_rides or published_riders != final_riders"))
+     .write.parquet(out_dir))
+    return spark.read.parquet(out_dir)
+
+
+RIDE_CHANGES = ("changed_at timestamp, camera_id string, start_time timestamp, change string, end_time timestamp, "
+                "riders bigint, closed_at timestamp")
+
+
+def publish_ride_changes(spark: SparkSession, data_dir: str, step_s: int = 3600, out_dir: str | None = None) -> DataFrame:
+    """Append the changes of the rides table since the last published moment to ``out_dir``.
+
+    Moments are ``step_s`` apart. A change is an insert, an update or a delete of the ride with
+    a camera_id and start_time; applied in order, all changes give the rides table. Messages
+    have to land in order of received_at: what was published isn't published again. Returns
+    all changes so far.
+    """
+    step = step_s * 1_000_000
+    out_dir = out_dir or new_run_dir(spark, "ride_changes")
+    published = read_batches(spark, out_dir, RIDE_CHANGES)
+    last = published.agg(F.max(F.unix_micros("changed_at"))).first()[0] or 0
+    rides = rides_over_time(spark, data_dir, lambda received: F.floor(F.unix_micros(received) / F.lit(step)) + 1)
+    values = F.struct("end_time", "riders", "closed_at")
+    sides = F.array(F.struct(F.col("since").alias("moment"), values.alias("new"), F.lit(None).alias("old")),
+                    F.struct(F.col("until").alias("moment"), F.lit(None).alias("new"), values.alias("old")))
+    changes = (rides.select("camera_id", "start_time", F.inline(sides)).where("moment is not null")
+               .groupBy("moment", "camera_id", "start_time").agg(F.max("new").alias("new"), F.max("old").alias("old"))
+               .where("not (new <=> old)")
+               .select(F.timestamp_micros(F.col("moment") * step).alias("changed_at"), "camera_id", "start_time",
+                       F.expr("case when old is null then 'insert' when new is null then 'delete' else 'update' end").alias("change"),
+                       "new.*"))
+    write_batch(changes.where(F.unix_micros("changed_at") > last), out_dir, last // step)
+    return read_batches(spark, out_dir, RIDE_CHANGES)
