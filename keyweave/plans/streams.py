@@ -73,8 +73,7 @@ def streak_reseed(spark: SparkSession, data_dir: str, cut: int | None = None) ->
     lines = feed_stream(spark, data_dir, "sensor_lines", "line_no")
     jobs.sensor_alert_job(spark, lines.where(F.col("line_no") <= cut),
                           f"{run}/first", f"{run}/first_checkpoint")
-    state = jobs.export_streak_state(spark, f"{run}/first_checkpoint")
-    state.write.mode("overwrite").parquet(f"{run}/streak_state")
+    jobs.streak_state(spark, f"{run}/first").write.mode("overwrite").parquet(f"{run}/streak_state")
     seeded = spark.read.parquet(f"{run}/streak_state")
     jobs.sensor_alert_job(spark, lines.where(F.col("line_no") > cut),
                           f"{run}/second", f"{run}/second_checkpoint", initial_state=seeded)

@@ -19,10 +19,10 @@ from pyspark.errors import AnalysisException
 from keyweave.functions.parse import parse_sensor_lines, validate_camera_messages
 from keyweave.functions.text import explode_tokens, tokens
 from keyweave.operators.frames import dedupe_frames, topic_messages
-from keyweave.operators.scan import millis_chunk
+from keyweave.operators.scan import millis_chunk, number_chunk, run_positions
 from keyweave.session import ship_package, use_rocksdb_state
 from keyweave.sources.tables import TEXT_LINES
-from keyweave.streaming.processors import ALERT_SCHEMA, StreakCounter
+from keyweave.streaming.tables import JobTables
 
 
 def wire_schema(schema: T.StructType) -> T.StructType:
@@ -163,6 +163,18 @@ REJECT_SCHEMA = T.StructType([
 ])
 
 
+ALERT_SCHEMA = T.StructType([
+    T.StructField("sensor_id", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("read_at", T.TimestampType()),
+    T.StructField("streak", T.IntegerType()),
+    T.StructField("message", T.StringType()),
+])
+
+COUNTERS = {"counters": "sensor_id string, count int"}
+COUNTER_PARTS = 64
+
+
 def sensor_alert_job(
     spark: SparkSession,
     lines: DataFrame,
@@ -172,55 +184,59 @@ def sensor_alert_job(
     n: int = 5,
     initial_state: DataFrame | None = None,
 ) -> None:
-    """Five-in-a-row overheating alerts from raw CSV lines, on a stream.
-
-    Lines are parsed; rejects go to a side output (``out_dir/rejects``, with
-    line_no and reason) and never stop the job. Readings are keyed by sensor
-    and fed to :class:`StreakCounter`, whose integer state carries each
-    sensor's streak across micro-batches and restarts. Alerts are written as
-    rows (``out_dir/alerts``) and as text lines (``out_dir/alert_text``).
-    ``initial_state`` (sensor_id, count) seeds the counters of a new job.
+    """Five-in-a-row overheating alerts from raw CSV lines, on a stream in line order.
+
+    Lines are parsed once; rejects go to a side output (``out_dir/rejects``, with line_no and
+    reason) and never stop the job. Alerts are written as rows (``out_dir/alerts``) and as text
+    lines (``out_dir/alert_text``). A sensor's counter rises on a reading above ``threshold``,
+    returns to 0 on any other, and alerts and returns to 0 at ``n``. Counters are kept in a table
+    from one micro-batch to the next. There, a sensor's count stands for as many readings before
+    the batch, so the batch is worked out like a whole feed and a busy sensor is spread over
+    many tasks. ``initial_state`` (sensor_id, count) seeds the counters of a new job.
     """
-    use_rocksdb_state(spark)
-    ship_package(spark)
-    parsed = parse_sensor_lines(lines)
+    tables = JobTables(spark, f"{out_dir}/state", COUNTERS)
+    part = F.pmod(F.hash("sensor_id"), F.lit(COUNTER_PARTS)).cast("bigint").alias("part")
 
-    rejects = parsed.where(~F.col("valid")).select("line_no", "line", "error")
+    def keep(counts: DataFrame, batch_id: int) -> None:
+        counts = counts.select("sensor_id", "count", part)
+        tables.replace("counters", counts.where("count > 0"), counts.select("sensor_id", "part"),
+                       list(range(COUNTER_PARTS)), batch_id)
+        tables.commit(batch_id)
 
-    readings = parsed.where("valid").select("line_no", "sensor_id", "temperature",
-                                            F.unix_micros("read_at").alias("event_us"))
-    kwargs = dict(statefulProcessor=StreakCounter(threshold, n), outputStructType=wire_schema(ALERT_SCHEMA),
-                  outputMode="Append", timeMode="None")
-    if initial_state is not None:
-        kwargs["initialState"] = initial_state.select("sensor_id", "count").groupBy("sensor_id")
-    alerts = from_wire(readings.groupBy("sensor_id").transformWithStateInPandas(**kwargs), ALERT_SCHEMA)
+    if initial_state is not None and tables.last_batch < 0:
+        keep(initial_state, -1)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= tables.last_batch:
+            return
         batch.persist()
-        write_batch(batch, f"{out_dir}/alerts", batch_id)
-        write_batch(batch.select("message"), f"{out_dir}/alert_text", batch_id, "text")
+        write_batch(batch.where(~F.col("valid")).select("line_no", "line", "error"), f"{out_dir}/rejects", batch_id)
+        readings = batch.where("valid").select("sensor_id", "line_no", "read_at", (F.col("temperature") > threshold).alias("breach"))
+        start = readings.agg(F.min("line_no")).first()[0] or 0
+        earlier = tables.read("counters").select(
+            "sensor_id", F.explode(F.sequence(F.lit(start) - F.col("count"), F.lit(start) - 1)).alias("line_no"),
+            F.lit(None).cast("timestamp").alias("read_at"), F.lit(True).alias("breach"))
+        placed = run_positions(readings.unionByName(earlier), ["sensor_id"], ["line_no"], number_chunk(F.col("line_no")),
+                               F.col("breach"), "position").persist()
+        alerts = placed.where(f"position > 0 and position % {n} = 0").select(
+            "sensor_id", "line_no", "read_at", F.lit(n).alias("streak"),
+            F.format_string(f"sensor %s read above {threshold} degrees {n} times in a row", "sensor_id").alias("message"))
+        write_batch(alerts, f"{out_dir}/alerts", batch_id)
+        write_batch(alerts.select("message"), f"{out_dir}/alert_text", batch_id, "text")
+        keep(placed.groupBy("sensor_id").agg((F.max_by("position", "line_no") % n).cast("int").alias("count")), batch_id)
+        placed.unpersist()
         batch.unpersist()
 
-    # The two outputs run one after the other, each on its own checkpoint.
-    aq = (alerts.writeStream.outputMode("append").foreachBatch(sink)
-          .option("checkpointLocation", f"{checkpoint}/alerts").trigger(availableNow=True).start())
-    run_to_end(aq)
-    rq = (rejects.writeStream.foreachBatch(lambda b, i: write_batch(b, f"{out_dir}/rejects", i))
-          .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
-    run_to_end(rq)
+    foreach_batch_sink(parse_sensor_lines(lines), checkpoint, update)
 
 
 def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
 
 
-def export_streak_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """The per-sensor streak counters held by a stopped alert job, as a table
-    (sensor_id, count), read from its checkpoint."""
-    state = (spark.read.format("statestore").option("path", f"{checkpoint}/alerts")
-             .option("stateVarName", "count").load())
-    return state.select(F.col("key.sensor_id").alias("sensor_id"),
-                        F.col("value.count").alias("count"))
+def streak_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The streak counters of a stopped alert job: sensor_id, count."""
+    return JobTables(spark, f"{out_dir}/state", COUNTERS).read("counters").drop("part")
 
 
 # --- camera ingest -----------------------------------------------------------------

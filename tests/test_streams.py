@@ -250,3 +250,27 @@ def test_camera_ingest_keeps_running_until_stopped(spark, data_root, tmp_path):
     cols = ["camera_id", "ts", "pass_count", "msg_id", "received_at"]
     got = spark_rows(jobs.frames_table(spark, f"{tmp_path}/out"), cols)
     assert got == duck_rows(duck(f"{data_root}/sf0.001"), camera_sql.CAMERA_FRAMES, cols)
+
+
+def test_streaks_go_on_across_batches(spark, tmp_path):
+    """One made-up sensor has most lines; it alerts at every fifth breach, wherever batches end."""
+    from keyweave.sources.tables import SCHEMAS
+    from keyweave.streaming import jobs
+
+    hot = lambda i: i % 101 != 100
+    lines = [(i, "busy" if i % 7 else f"sen-{i % 3}", 90 if hot(i) else 20) for i in range(4000)]
+    want, count = [], {}
+    for i, sensor, t in lines:
+        count[sensor] = count.get(sensor, 0) + 1 if t > 50 else 0
+        if count[sensor] == 5:
+            want.append((sensor, i))
+            count[sensor] = 0
+    cuts = [0, 3, 1000, 1001, 1002, 4000]
+    for first, last in zip(cuts, cuts[1:]):
+        spark.createDataFrame([(i, f"{s},{t}") for i, s, t in lines[first:last]], "line_no long, line string").selectExpr(
+            "line_no", "timestamp_seconds(line_no) landed_at", "timestamp_seconds(line_no) read_at", "'g' gateway", "line") \
+            .write.mode("append").parquet(f"{tmp_path}/feed")
+        jobs.sensor_alert_job(spark, spark.readStream.schema(SCHEMAS["sensor_lines"]).parquet(f"{tmp_path}/feed"),
+                              f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sorted((r.sensor_id, r.line_no) for r in jobs.alerts(spark, f"{tmp_path}/out").collect()) == sorted(want)
+    assert {r.sensor_id: r["count"] for r in jobs.streak_state(spark, f"{tmp_path}/out").collect()} == {s: c for s, c in count.items() if c}
