@@ -16,16 +16,16 @@ from keyweave.llm.language import UNKNOWN, identify_languages, learn_languages
 from keyweave.llm.mixing import in_training_order, plan_mix, sizes
 from keyweave.llm.near_duplicates import near_duplicates
 from keyweave.llm.sharding import shard_of, uniform_tree
-from keyweave.llm.text import broadcast_if_small, read
+from keyweave.llm.text import broadcast_if_small, keep, read
 from keyweave.session import new_run_dir
 
 SHARDS = 16
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
-    return docs.join(broadcast_if_small(ids.select("doc_id").distinct(), BROADCAST_ROWS), "doc_id", "left_anti"
-                     ).select(*docs.columns)
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``, which are worked out once."""
+    dropped = keep(ids.select("doc_id").distinct())
+    return docs.join(broadcast_if_small(dropped, BROADCAST_ROWS), "doc_id", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
