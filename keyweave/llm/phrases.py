@@ -24,8 +24,8 @@ from keyweave.llm.text import read
 from keyweave.llm.word_index import WordIndex
 from keyweave.session import ship_package, stage
 
-SHARD_WORDS = 2_000_000
-STEP_BYTES = 4 << 20
+SHARD_WORDS = 1_000_000
+STEP_BYTES = 2 << 20
 BREAK = "."      # stands between pieces; no word contains it
 
 
@@ -97,19 +97,22 @@ def _count_pairs(shard: pa.Table, answers: pa.Table) -> pa.Table:
                                             ["pair", "n"])})])
 
 
+def _only_pairs(sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Break a sequence after each word whose pair with the next one is rare, and leave out words
+    without any frequent pair. ``places`` are those of the frequent pairs among all, in order."""
+    pair = sequence[:-1] * (sequence.max(initial=0) + 1) + sequence[1:]
+    real = (sequence[:-1] > 0) & (sequence[1:] > 0)
+    linked = np.isin(pair, np.unique(pair[real])[places]) & real
+    apart = np.zeros((len(sequence), 2), np.int32)
+    apart[:, 0] = sequence * (np.append(linked, False) | np.insert(linked, 0, False))
+    return _without_gaps(apart[np.column_stack((np.ones(len(sequence), bool), np.append(~linked, True)))])
+
+
 def _count_longer(shard: pa.Table, answers: pa.Table) -> pa.Table:
     """Count the phrases of three and four words that consist of frequent pairs."""
     ids = pc.list_flatten(shard["ids"]).to_numpy()
     sequence = pc.list_flatten(shard["sequence"]).to_numpy().astype(np.int64)
-    pair = sequence[:-1] * (len(ids) + 1) + sequence[1:]
-    real = (sequence[:-1] > 0) & (sequence[1:] > 0)
-    frequent = np.unique(pair[real])[answers["place"].to_numpy()]
-    linked = np.isin(pair, frequent) & real
-    # A break after each word whose pair with the next one is rare; words without any pair go.
-    apart = np.zeros((len(sequence), 2), np.int32)
-    apart[:, 0] = sequence * (np.append(linked, False) | np.insert(linked, 0, False))
-    used = np.column_stack((np.ones(len(sequence), bool), np.append(~linked, True)))
-    index = WordIndex(_without_gaps(apart[used]), 4)
+    index = WordIndex(_only_pairs(sequence, answers["place"].to_numpy()), 4)
     three = index.add_before(index.add_after(index.single()))
     four = index.add_after(three)
     named = ids[np.concatenate((np.column_stack((three.words, np.ones(len(three.words), np.int64))), four.words)) - 1]
