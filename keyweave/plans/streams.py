@@ -18,7 +18,7 @@ from keyweave.plans import camera, sensors
 from keyweave.session import new_run_dir
 from keyweave.sources import ordered_feed
 from keyweave.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
-from keyweave.streaming import camera_timers, detection, jobs
+from keyweave.streaming import camera_timers, delivery, detection, jobs
 
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str, order: str) -> DataFrame:
@@ -55,6 +55,30 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.alerts(spark, f"{run}/out")
 
 
+# Alerts of so many lines in a row go out together.
+PORTION_LINES = 100_000
+
+
+def delivered_alerts(spark: SparkSession, data_dir: str, sink: delivery.Sink | None = None,
+                     job_dir: str | None = None) -> DataFrame | None:
+    """Run the alert job and hand every alert to ``sink`` once (see :mod:`keyweave.streaming.delivery`).
+
+    Rows have line_no, sensor_id, read_us (epoch microseconds) and message. Without a sink, a
+    rehearsed one keeps the alerts and fails once; its alerts are returned.
+    """
+    job_dir = job_dir or new_run_dir(spark, "delivered_alerts")
+    jobs.sensor_alert_job(spark, feed_stream(spark, data_dir, "sensor_lines", "line_no"), f"{job_dir}/out", f"{job_dir}/checkpoint")
+    # Alerts of one batch never change, so neither do portions of a batch.
+    alerts = jobs.read_alert_batches(spark, f"{job_dir}/out").select(
+        "batch_id", "line_no", "sensor_id", F.unix_micros("read_at").alias("read_us"), "message")
+    portion = F.format_string("%d-%d", "batch_id", F.floor(F.col("line_no") / PORTION_LINES))
+    delivery.deliver(alerts, portion, "line_no", sink or delivery.RehearsedSink(f"{job_dir}/kept"), f"{job_dir}/delivered")
+    if sink:
+        return None
+    kept = delivery.RehearsedSink.kept(spark, f"{job_dir}/kept", "line_no bigint, sensor_id string, read_us bigint, message string")
+    return kept.select("line_no", "sensor_id", F.timestamp_micros("read_us").alias("read_at"), "message")
+
+
 def median_line(spark: SparkSession, data_dir: str, table: str, column: str) -> int:
     """About the middle id of a table, from partial summaries of its parts; 0 for an empty table."""
     return int(read_table(spark, data_dir, table).select(F.percentile_approx(column, 0.5)).first()[0] or 0)

@@ -49,10 +49,11 @@ def write_batch(df: DataFrame, out: str, batch_id: int, fmt: str = "parquet", pa
     df.write.mode("overwrite").format(fmt).partitionBy(*parts).save(batch_path(out, batch_id))
 
 
-def read_batches(spark: SparkSession, out: str, schema: T.StructType | str) -> DataFrame:
+def read_batches(spark: SparkSession, out: str, schema: T.StructType | str, keep_batch: bool = False) -> DataFrame:
     """All micro-batch outputs written by :func:`write_batch` (empty if none)."""
     try:
-        return spark.read.schema(schema).parquet(out).drop("batch_id")
+        found = spark.read.schema(schema).parquet(out)
+        return found if keep_batch else found.drop("batch_id")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -231,7 +232,13 @@ def sensor_alert_job(
 
 
 def alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/alerts", ALERT_SCHEMA)
+    return read_alert_batches(spark, out_dir).drop("batch_id")
+
+
+def read_alert_batches(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All alerts with the ``batch_id`` that found them."""
+    schema = T.StructType([*ALERT_SCHEMA, T.StructField("batch_id", T.LongType())])
+    return read_batches(spark, f"{out_dir}/alerts", schema, keep_batch=True)
 
 
 def streak_state(spark: SparkSession, out_dir: str) -> DataFrame:
