@@ -197,7 +197,8 @@ def learn_weights(cells: np.ndarray, rounds: int = 60) -> np.ndarray:
     """Weights of the three estimates for each bucket, by expectation-maximisation.
 
     ``cells`` has rows of bucket, pair estimate, word estimate and number of words.
-    Buckets lean on the weights of all together, which count as ten words.
+    Buckets lean on the weights of all together, which count as ten words. In each, the
+    probabilities of all words after a context sum to 1.
     """
     shares = np.column_stack([cells[:, 1], cells[:, 2], np.ones(len(cells))])
     n, bucket = cells[:, 3:4], cells[:, 0].astype(int)
@@ -212,6 +213,8 @@ def learn_weights(cells: np.ndarray, rounds: int = 60) -> np.ndarray:
         part *= n / part.sum(axis=1, keepdims=True)
         weights = 10 * overall + np.column_stack([np.bincount(bucket, p, BUCKETS) for p in part.T])
         weights /= weights.sum(axis=1, keepdims=True)
+    weights[0, 0] = 0     # a context never counted has no pairs, so the other two share its weight
+    weights[0] /= weights[0].sum()
     return weights
 
 

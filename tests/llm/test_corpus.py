@@ -357,3 +357,14 @@ def test_pipeline_stages(spark, odd, empty, tmp_path):
     assert kept["sharding"] == kept["mixing"]
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("seen", [[], [(0, 0, 0.5, 40), (3, 5, 1, 70), (3, 0, 2, 9)]])
+def test_word_probabilities_sum_to_one(seen):
+    """Over all known words and one unknown one, after contexts counted never, once and often."""
+    weights = language_model.learn_weights(np.array(seen, float).reshape(-1, 4))
+    words = np.array([6, 3, 1, 0])
+    for context, pairs in ((0, [0, 0, 0, 0]), (1, [1, 0, 0, 0]), (6, [2, 3, 1, 0])):
+        model = language_model.Model(10, 3, weights)
+        counts = language_model.Counts(None, None, np.full(4, context), words, np.array(pairs))
+        assert (10 ** model.log_probability(counts)).sum() == pytest.approx(1)
