@@ -239,6 +239,9 @@ SELECT t.camera_id, t.tick,
           AND f.ts <= t.tick) AS frames_last_period
 FROM ticks t"""
 
+STATUS_SO_FAR = f"""WITH status AS ({CAMERA_PERIODIC_STATUS}), {FRAMES_CTE}
+SELECT * FROM status WHERE tick <= (SELECT max(ts) FROM frames)"""
+
 CAMERA_SESSIONS = f"""WITH {FRAMES_CTE},
 g AS (SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts > lag(ts) OVER w + INTERVAL 10 SECOND THEN 1 ELSE 0 END AS s
       FROM frames WINDOW w AS (PARTITION BY camera_id ORDER BY ts)),

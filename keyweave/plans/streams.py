@@ -18,7 +18,7 @@ from keyweave.plans import camera, sensors
 from keyweave.session import new_run_dir
 from keyweave.sources import ordered_feed
 from keyweave.sources.tables import SCHEMAS, read_table, read_table_stream, table_path
-from keyweave.streaming import camera_timers, delivery, detection, jobs
+from keyweave.streaming import camera_timers, camera_updates, delivery, detection, jobs
 
 
 def feed_stream(spark: SparkSession, data_dir: str, name: str, order: str) -> DataFrame:
@@ -155,6 +155,13 @@ def inactivity_stream(spark: SparkSession, data_dir: str, gap_s: int = 10,
                                      job_dir or new_run_dir(spark, "inactivity"), gap_s).drop("reported")
 
 
+def status_stream(spark: SparkSession, data_dir: str, period_s: int = 60, idle_s: int = 300,
+                  job_dir: str | None = None) -> DataFrame:
+    """A status row per active camera and minute, up to the greatest frame time so far."""
+    return camera_updates.status_job(spark, read_table_stream(spark, data_dir, "camera_messages"),
+                                     job_dir or new_run_dir(spark, "status"), period_s, idle_s)
+
+
 def departure_stream(spark: SparkSession, data_dir: str, span_s: int = 10, threshold: int = 5,
                      job_dir: str | None = None) -> DataFrame:
     """The table of departures: more than ``threshold`` people within ``span_s``."""

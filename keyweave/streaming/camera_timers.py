@@ -8,11 +8,11 @@ already past takes effect at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor
@@ -25,16 +25,19 @@ US = 1_000_000
 DAY = 86_400 * US
 
 
-def _due_ms(us: int) -> int:
+def due_ms(us: int) -> int:
+    """The first whole millisecond, as timers are set, at or after a time in microseconds."""
     return -(-int(us) // 1000)
 
 
 def timer_job(spark: SparkSession, messages: DataFrame, summarise, columns: str, keys: list[str],
-              processor: StatefulProcessor, out_schema: T.StructType, job_dir: str) -> DataFrame:
+              processor: StatefulProcessor, out_schema: T.StructType, job_dir: str,
+              frame_columns: Sequence[str | Column] = (), trigger_s: float | None = None) -> DataFrame:
     """Run ``processor`` over the valid frames of a camera stream until the input is used up.
 
-    ``summarise`` turns the frames of a part of a micro-batch (camera_id and ``us``, the time) into
-    rows with ``columns`` for the processor. Returns all rows it has put out, with their ``batch_id``.
+    ``summarise`` turns the frames of a part of a micro-batch (camera_id, ``us``, the time, and any
+    ``frame_columns``) into rows with ``columns`` for the processor. With ``trigger_s``, a micro-batch
+    starts every so many seconds. Returns all rows put out, with their ``batch_id``.
     """
     use_rocksdb_state(spark)
     ship_package(spark)
@@ -48,16 +51,21 @@ def timer_job(spark: SparkSession, messages: DataFrame, summarise, columns: str,
         if rows is not None:
             yield rows.head(1).assign(clock_us=latest)
 
-    frames = validate_camera_messages(messages).where("valid").select("camera_id", F.unix_micros("ts").alias("us"))
+    frames = validate_camera_messages(messages).where("valid").select(
+        "camera_id", F.unix_micros("ts").alias("us"), *frame_columns)
     ticking = (frames.mapInPandas(with_clock, f"{columns}, clock_us bigint")
                .withColumn("clock", F.timestamp_micros("clock_us")).withWatermark("clock", "0 seconds")
                .where(F.col("clock").isNull()).drop("clock_us"))
     out = jobs.from_wire(ticking.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=jobs.wire_schema(out_schema), outputMode="Append",
         timeMode="EventTime"), out_schema)
-    jobs.run_to_end(out.writeStream.outputMode("append")
-                    .foreachBatch(lambda batch, i: jobs.write_batch(batch, f"{job_dir}/rows", i))
-                    .option("checkpointLocation", f"{job_dir}/checkpoint").trigger(availableNow=True).start())
+    query = (out.writeStream.outputMode("append")
+             .foreachBatch(lambda batch, i: jobs.write_batch(batch, f"{job_dir}/rows", i))
+             .option("checkpointLocation", f"{job_dir}/checkpoint"))
+    if trigger_s:
+        jobs.run_until_idle(query.trigger(processingTime=f"{trigger_s} seconds").start())
+    else:
+        jobs.run_to_end(query.trigger(availableNow=True).start())
     return spark.read.schema(T.StructType([*out_schema, T.StructField("batch_id", T.LongType())])).parquet(f"{job_dir}/rows")
 
 
@@ -128,7 +136,7 @@ class SilenceTimers(StatefulProcessor):
             self.spells.updateValue((day,), (np.column_stack(merged).ravel().tolist(),))
         after = self._ends(looked_at, now)
         # The next end to become silent may lie on a later day than those looked at.
-        due = next((_due_ms(min(w) + self.gap) for d in known_days if d >= (now - self.gap) // DAY and (w := [
+        due = next((due_ms(min(w) + self.gap) for d in known_days if d >= (now - self.gap) // DAY and (w := [
             e for e, s in self._ends([d], now).items() if s == "waiting"])), 0)
         if due != timer_ms:
             if timer_ms and timer_ms * 1000 > now:
@@ -203,7 +211,7 @@ class FrameTimers(StatefulProcessor):
         due = us + self.delay <= now
         if not due.all():
             self.waiting.update((us[~due].tolist(),))
-            self.handle.registerTimer(_due_ms(us[~due][0] + self.delay))
+            self.handle.registerTimer(due_ms(us[~due][0] + self.delay))
         elif len(old):
             self.waiting.clear()
         return pd.DataFrame({"camera_id": camera_id, "ts__us": np.append(new, us[due]),

@@ -444,11 +444,6 @@ def _frame_events(messages: DataFrame) -> DataFrame:
             .select(*FRAME_EVENT.fieldNames()))
 
 
-# Frames with their window, in folders by micro-batch and by day since 1970.
-WINDOWED_FRAMES = T.StructType([*FRAME_SCHEMA, T.StructField("window_start", T.TimestampType()),
-                                T.StructField("batch_id", T.LongType()), T.StructField("day", T.IntegerType())])
-
-
 def run_until_idle(query) -> None:
     """Let a continuously triggered query process everything available, then
     stop it."""
@@ -512,45 +507,6 @@ def window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
             .agg(F.max("frames").alias("frames"), F.max("riders").alias("riders")))
 
 
-def window_early_updates_job(spark: SparkSession, messages: DataFrame, out_dir: str,
-                             checkpoint: str, size_s: int = 10, trigger_s: float = 1.0) -> None:
-    """Per-camera window counts emitted and updated before windows close.
-
-    On a processing-time trigger, every micro-batch adds its frames to the table
-    ``out_dir/frames``, which is split by day, and counts the windows it touched
-    anew from that table. The new totals go to ``out_dir/emissions``, tagged with the
-    batch id. So counts are exact for any lateness, the smallest msg_id of a frame
-    wins, and no state grows with the feed.
-    """
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        start = F.window("ts", f"{size_s} seconds").start
-        new = dedupe_frames(batch.where("valid")).select(*FRAME_SCHEMA.fieldNames(), start.alias("window_start"))
-        (new.withColumn("day", F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
-         .write.mode("overwrite").partitionBy("day").parquet(batch_path(f"{out_dir}/frames", batch_id)))
-        frames = spark.read.schema(WINDOWED_FRAMES).parquet(f"{out_dir}/frames")
-        touched = frames.where(F.col("batch_id") == batch_id)
-        days = [r["day"] for r in touched.select("day").distinct().collect()]
-        counted = (frames.where(F.col("day").isin(days))
-                   .join(touched.select("camera_id", "window_start").distinct(), ["camera_id", "window_start"], "left_semi")
-                   .groupBy("camera_id", "window_start", "ts").agg(F.min_by("pass_count", "msg_id").alias("pass_count"))
-                   .groupBy("camera_id", "window_start")
-                   .agg(F.count(F.lit(1)).alias("frames"), F.sum(F.col("pass_count").cast("bigint")).alias("riders")))
-        write_batch(counted.withColumn("emitted_in", F.lit(batch_id).cast("bigint")), f"{out_dir}/emissions", batch_id)
-
-    q = (validate_camera_messages(messages).writeStream.foreachBatch(sink)
-         .option("checkpointLocation", checkpoint)
-         .trigger(processingTime=f"{trigger_s} seconds").start())
-    run_until_idle(q)
-
-
-def latest_window_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The last emission of every camera window."""
-    em = spark.read.parquet(f"{out_dir}/emissions")
-    return em.groupBy("camera_id", "window_start").agg(
-        F.max_by("frames", "emitted_in").alias("frames"),
-        F.max_by("riders", "emitted_in").alias("riders"))
-
-
 # --- keyed event-time jobs -------------------------------------------------------
 
 FAR_FUTURE = "9999-12-31 00:00:00"

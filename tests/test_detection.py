@@ -191,3 +191,32 @@ def test_timers_for_any_arrival_order(spark, tmp_path):
         assert spark_rows(found, found.columns) == spark_rows(camera.timers_in(known), found.columns)
         known.unpersist()
     assert late
+
+
+def test_status_and_window_updates_for_any_arrival_order(spark, tmp_path):
+    """Frames land in four steps in any order of time, some of them again with a smaller id. After
+    each step, results equal those worked out from all frames so far."""
+    from keyweave.operators.windows import periodic_status
+    from keyweave.streaming import camera_updates
+
+    rng = random.Random(5)
+    frames = [(2000 - i, rng.choice(["cam-a", "cam-a", "cam-b"]), rng.randrange(1500) + 5000 * rng.randrange(4), rng.randrange(9))
+              for i in range(1200)]
+    topic, seen = f"{tmp_path}/topic", {}
+    for step in range(4):
+        land(spark, topic, frames[step::4])
+        stream = spark.readStream.schema(CAMERA_MESSAGES).parquet(topic)
+        known = camera.frame_ops.camera_frames(spark.read.parquet(topic)).persist()
+        newest = known.agg(F.max("ts")).first()[0]
+        found = camera_updates.status_job(spark, stream, f"{tmp_path}/status")
+        want = periodic_status(known, ["camera_id"], "ts", "pass_count", 60_000_000, 300_000_000).where(F.col("tick") <= newest)
+        assert spark_rows(found, found.columns) == spark_rows(want, found.columns)
+        updates = camera_updates.window_updates_job(spark, stream, f"{tmp_path}/windows")
+        found = camera_updates.latest_windows(updates)
+        want = (known.groupBy("camera_id", F.window("ts", "10 seconds").start.alias("window_start"))
+                .agg(F.count("*").alias("frames"), F.sum("pass_count").alias("riders")))
+        assert spark_rows(found, found.columns) == spark_rows(want, found.columns)
+        now = {(r.camera_id, r.window_start): r.frames for r in found.collect()}
+        assert all(now[w] >= n for w, n in seen.items())
+        seen = now
+        known.unpersist()

@@ -158,20 +158,20 @@ def test_dropped_frames_of_every_batch_are_counted(spark, tmp_path):
 def test_early_updates_let_the_smallest_id_win(spark, tmp_path):
     """A frame arrives again in a second run with a smaller id and another count."""
     from keyweave.sources.tables import CAMERA_MESSAGES
-    from keyweave.streaming import jobs
+    from keyweave.streaming import camera_updates
 
-    topic, out = str(tmp_path / "topic"), str(tmp_path / "out")
+    topic = str(tmp_path / "topic")
     payload = '{"camera_id": "cam-1", "ts": %d, "cross_count": %d}'
     for messages in ([(5, 0, 1), (6, 1, 1), (7, 60, 1)], [(2, 0, 9), (8, 2, 1)], [(9, 3, -1)]):
         spark.createDataFrame([(i, payload % (1780305600000 + 1000 * s, n)) for i, s, n in messages],
                               "msg_id long, payload string") \
             .selectExpr("msg_id", "1 topic_partition", "timestamp '2026-06-01 10:00:00' received_at", "'cam-1' msg_key",
                         "payload").write.mode("append").parquet(topic)
-        jobs.window_early_updates_job(spark, spark.readStream.schema(CAMERA_MESSAGES).parquet(topic), out,
-                                      str(tmp_path / "checkpoint"))
-    found = jobs.latest_window_counts(spark, out).orderBy("window_start").collect()
+        updates = camera_updates.window_updates_job(spark, spark.readStream.schema(CAMERA_MESSAGES).parquet(topic),
+                                                    str(tmp_path / "job"))
+    found = camera_updates.latest_windows(updates).orderBy("window_start").collect()
     assert [(r["frames"], r["riders"]) for r in found] == [(3, 11), (1, 1)]
-    assert spark.read.parquet(f"{out}/emissions").count() == 3
+    assert updates.count() == 3
 
 
 def test_waiting_has_no_limit_but_a_given_one(spark):
