@@ -37,7 +37,8 @@ def timer_job(spark: SparkSession, messages: DataFrame, summarise, columns: str,
 
     ``summarise`` turns the frames of a part of a micro-batch (camera_id, ``us``, the time, and any
     ``frame_columns``) into rows with ``columns`` for the processor. With ``trigger_s``, a micro-batch
-    starts every so many seconds. Returns all rows put out, with their ``batch_id``.
+    starts every so many seconds, and there are no timers. Returns all rows put out, with their
+    ``batch_id``.
     """
     use_rocksdb_state(spark)
     ship_package(spark)
@@ -53,12 +54,15 @@ def timer_job(spark: SparkSession, messages: DataFrame, summarise, columns: str,
 
     frames = validate_camera_messages(messages).where("valid").select(
         "camera_id", F.unix_micros("ts").alias("us"), *frame_columns)
-    ticking = (frames.mapInPandas(with_clock, f"{columns}, clock_us bigint")
-               .withColumn("clock", F.timestamp_micros("clock_us")).withWatermark("clock", "0 seconds")
-               .where(F.col("clock").isNull()).drop("clock_us"))
-    out = jobs.from_wire(ticking.groupBy(*keys).transformWithStateInPandas(
+    if trigger_s:
+        rows = frames.mapInPandas(lambda parts: (summarise(part) for part in parts if len(part)), columns)
+    else:
+        rows = (frames.mapInPandas(with_clock, f"{columns}, clock_us bigint")
+                .withColumn("clock", F.timestamp_micros("clock_us")).withWatermark("clock", "0 seconds")
+                .where(F.col("clock").isNull()).drop("clock_us"))
+    out = jobs.from_wire(rows.groupBy(*keys).transformWithStateInPandas(
         statefulProcessor=processor, outputStructType=jobs.wire_schema(out_schema), outputMode="Append",
-        timeMode="EventTime"), out_schema)
+        timeMode="None" if trigger_s else "EventTime"), out_schema)
     query = (out.writeStream.outputMode("append")
              .foreachBatch(lambda batch, i: jobs.write_batch(batch, f"{job_dir}/rows", i))
              .option("checkpointLocation", f"{job_dir}/checkpoint"))
