@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +34,21 @@ def features(texts: list[bytes]) -> np.ndarray:
     return np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
 
 
-def codewords(classes: int) -> np.ndarray:
+@cache
+def codewords(classes: int, draws: int = 200) -> np.ndarray:
     """A codeword of -1 and 1 for each class.
 
-    Up to 5 classes get every way to split them in two; more get random splits,
-    drawn with a fixed seed, about ten for each doubling of the number of classes.
+    Up to 5 classes get every way to split them in two. More get random splits, about ten
+    for each doubling of the number of classes: of several draws with a fixed seed, the one
+    whose two closest codewords differ in the most bits.
     """
     if classes <= 5:
         splits = np.arange(1, 1 << max(classes - 1, 0))
         return np.where(splits[None, :] >> np.arange(classes)[:, None] & 1, 1, -1)
     width = int(10 * np.log2(classes))
-    return np.random.default_rng(7).choice([-1, 1], size=(classes, width))
+    drawn = np.random.default_rng(7).choice([-1, 1], size=(draws, classes, width))
+    alike = [(words @ words.T - 2 * width * np.eye(classes, dtype=int)).max() for words in drawn]
+    return drawn[int(np.argmin(alike))]
 
 
 @dataclass
