@@ -3,12 +3,13 @@
 The model learns from pairs of a preferred and a rejected document: the logistic
 loss on the difference of their features gives each document a score such that
 the chance of being preferred depends on the difference of two scores alone. The
-threshold is the quantile of the scores at the share of rejected documents.
+threshold is the quantile of the scores of all labelled documents at the share of
+rejected ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -65,7 +66,7 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.raw(x) - self.cut + odds, -500, 500)))
 
 
-def fit(preferred: np.ndarray, rejected: np.ndarray, rejected_share: float, pairs: int = PAIRS,
+def fit(preferred: np.ndarray, rejected: np.ndarray, pairs: int = PAIRS,
         steps: int = 300, rate: float = 0.3, penalty: float = 1e-3) -> QualityModel:
     """Learn from random pairs of a preferred and a rejected document.
 
@@ -87,18 +88,14 @@ def fit(preferred: np.ndarray, rejected: np.ndarray, rejected_share: float, pair
         slope = -ahead.T @ (1 / (1 + np.exp(np.clip(ahead @ model.weights, -30, 30)))) / len(ahead)
         speed = 0.9 * speed - 0.1 * rate * (slope + penalty * model.weights)
         model.weights = model.weights + speed
-    # Both samples count by their share of all labels.
-    raw = np.concatenate([model.raw(preferred), model.raw(rejected)])
-    weight = np.concatenate([np.full(len(preferred), (1 - rejected_share) / len(preferred)),
-                             np.full(len(rejected), rejected_share / len(rejected))])
-    order = np.argsort(raw, kind="stable")
-    at = min(int(np.searchsorted(np.cumsum(weight[order]), rejected_share)), len(raw) - 1)
-    model.cut = float((raw[order][at] + raw[order][min(at + 1, len(raw) - 1)]) / 2)
     return model
 
 
 def learn_quality(labelled: DataFrame, documents: DataFrame, per_quality: int = SAMPLE_PER_LABEL) -> QualityModel:
-    """Fit on at most ``per_quality`` rows (``doc_id``, ``quality`` 1 or 0) of either label."""
+    """Fit on at most ``per_quality`` rows (``doc_id``, ``quality`` 1 or 0) of either label.
+
+    The threshold comes from all labelled documents.
+    """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, group in text_groups(batch):
@@ -109,7 +106,6 @@ def learn_quality(labelled: DataFrame, documents: DataFrame, per_quality: int =
     ship_package(documents.sparkSession)
     labelled = labelled.select("doc_id", F.col("quality").cast("int").alias("quality")).filter(
         "doc_id is not null and quality in (0, 1)")
-    share = labelled.agg(F.avg(1 - F.col("quality"))).first()[0] or 0.0
     # The number of ids has a bound, so they are broadcast.
     ids = F.broadcast(per_label(labelled, "quality", "doc_id", per_quality))
     rows = (documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -117,22 +113,32 @@ def learn_quality(labelled: DataFrame, documents: DataFrame, per_quality: int =
     width = features([b""]).shape[1]
     sides = [np.array([np.frombuffer(x, np.float32) for x in sorted(bytes(r["x"]) for r in rows if r["quality"] == q)],
                       np.float32).reshape(-1, width) for q in (1, 0)]
-    return fit(*sides, float(share))
+    model = fit(*sides)
+    if all(map(len, sides)):
+        ranked = _map_texts(documents, model.raw).join(labelled, "doc_id")
+        n, rejected = ranked.agg(F.count(F.lit(1)), F.sum(1 - F.col("quality"))).first()
+        # Halfway between the last score below the quantile and the next one.
+        places = [min((rejected + step) / n, 1.0) for step in (-0.5, 0.5)]
+        model.cut = float(np.mean(ranked.agg(F.percentile_approx("score", places, 100_000)).first()[0]))
+    return model
 
 
-def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id``, ``score`` and ``predicted`` of every document; null texts count as empty."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _map_texts(documents: DataFrame, score: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``doc_id`` and ``score`` of every document, from the features of its text."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, group in text_groups(batch):
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": part.column("doc_id"),
-                    "score": pa.array(model.score(features(group)).astype(float))})
+                    "doc_id": part.column("doc_id"), "score": pa.array(score(features(group)).astype(float))})
 
     ship_package(documents.sparkSession)
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(score, "doc_id long, score double")
-            .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")))
+            .mapInArrow(run, "doc_id long, score double"))
+
+
+def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id``, ``score`` and ``predicted`` of every document; null texts count as empty."""
+    return _map_texts(documents, model.score).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def held_out() -> Column:

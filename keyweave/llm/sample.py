@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Spark cuts groups to their first rows before the shuffle up to this limit.
-RANKED_BEFORE_SHUFFLE = 1000
-
 
 def per_label(rows: DataFrame, label: str, key: str, most: int) -> DataFrame:
-    """Up to ``most`` rows of each label, chosen by a hash of ``key``; the same on every run.
+    """Up to ``most`` rows of each label, those with the smallest hashes of ``key``; the same on every run.
 
-    Labels are ranked in parts small enough for Spark to drop the other rows
-    before the shuffle, so a frequent label doesn't gather in one task.
+    Labels are counted first. A frequent label's rows are then cut at a hash that leaves about
+    twice as many as needed, so that ranking sees few rows however large the table is.
     """
-    parts = math.ceil(most / RANKED_BEFORE_SHUFFLE)
-    chosen = (Window.partitionBy(label, F.pmod(F.xxhash64(F.lit("part"), key), F.lit(parts)))
-              .orderBy(F.xxhash64(F.lit("sample"), key), key))
-    return rows.withColumn("_rank", F.row_number().over(chosen)).filter(F.col("_rank") <= most // parts).drop("_rank")
+    place = F.xxhash64(F.lit("sample"), key)
+    # A sample of every label fits on the driver, so their counts do too.
+    counts = F.broadcast(rows.groupBy(label).agg(F.count(F.lit(1)).alias("_rows")))
+    share = place.cast("double") / 2.0**64 + 0.5
+    chosen = Window.partitionBy(label).orderBy(place, key)
+    return (rows.join(counts, label).filter(share * F.col("_rows") < 2 * most + 100)
+            .withColumn("_rank", F.row_number().over(chosen)).filter(F.col("_rank") <= most).drop("_rank", "_rows"))

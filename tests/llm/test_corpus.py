@@ -16,6 +16,7 @@ import corpus_pipeline
 from keyweave.llm import (decontamination, language, language_model, licenses, lines, mixing,
                           near_duplicates, nearest, quality, sharding)
 from keyweave.llm.hashing import word_hashes
+from keyweave.llm.sample import per_label
 
 # Columns that no operator should mistake for its own.
 SCHEMA = ("doc_id long, text string, lang string, source string, hash string, position string, "
@@ -335,6 +336,33 @@ def test_quality_follows_labels(spark, odd, empty):
     assert quality.score_quality(empty, model).count() == 0
 
 
+def test_quality_threshold_comes_from_all_labelled_documents(spark):
+    """As many labelled documents lie below the threshold as are rejected, though few are learned from."""
+    rng = random.Random(9)
+    texts = [(i, sentence(rng, rng.randrange(1, 40)) + "$" * rng.randrange(8 if i % 5 else 30)) for i in range(500)]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.range(500).selectExpr("id doc_id", "if(id % 5 = 0, 0, 1) quality")
+    model = quality.learn_quality(labels, table, per_quality=20)
+    assert quality.score_quality(table, model).filter("predicted = 0").count() == 100
+
+
+def test_samples_take_the_smallest_hashes_of_each_label(spark):
+    rows = spark.range(20_000).selectExpr("id doc_id", "case when id % 100 > 1 then 'hot' when id % 100 = 1 then 'rare' end label")
+    rows = rows.filter("label is not null").unionByName(spark.createDataFrame([(-1, "single")], "doc_id long, label string"))
+    found = {(r["label"], r["doc_id"]) for r in per_label(rows, "label", "doc_id", 30).collect()}
+    placed = rows.select("label", "doc_id", F.xxhash64(F.lit("sample"), "doc_id").alias("place")).collect()
+    want = {(label, r["doc_id"]) for label in ("hot", "rare", "single")
+            for r in sorted((r for r in placed if r["label"] == label), key=lambda r: r["place"])[:30]}
+    assert found == want and len(want) == 61
+
+
+@pytest.mark.parametrize("classes", [2, 5, 6, 20, 60])
+def test_codewords_lie_apart(classes):
+    words = language.codewords(classes)
+    apart = [(a != b).sum() for i, a in enumerate(words) for b in words[:i]]
+    assert min(apart) >= (1 if classes < 3 else words.shape[1] // 4)
+
+
 def test_documents_without_language_labels_stay(odd):
     unlabelled = odd.withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.known_language(odd.sparkSession, unlabelled, "").select("doc_id", "text").collect()
