@@ -129,7 +129,7 @@ def frequent_phrases(documents: DataFrame, min_count: int, shard_words: int = SH
     """
     ship_package(documents.sparkSession)
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    shards = stage(texts.mapInArrow(_shards(shard_words), SHARD), "word_shards")
+    shards = stage(texts.mapInArrow(_shards(shard_words), SHARD), "word_shards", large_rows=True)
     seen = shards.select(F.col("shard").alias("asking"), "lang", F.posexplode("words").alias("place", "_w")) \
         .select("asking", "lang", "place", "_w.*")
     sizes = seen.groupBy("lang").agg(F.sum("n").alias("n"))
@@ -138,7 +138,7 @@ def frequent_phrases(documents: DataFrame, min_count: int, shard_words: int = SH
                   .select((F.col("_n") + 1).cast("long").alias("id"), "lang", "word", "f"), "numbered_words")
     answers = seen.join(words, ["lang", "word"]).select("asking", "place", "id")
     pairs = stage(shards.select("shard", "sequence").groupBy("shard").cogroup(answers.groupBy("asking"))
-                  .applyInArrow(_count_pairs, FREQUENT_WORDS), "word_pairs")
+                  .applyInArrow(_count_pairs, FREQUENT_WORDS), "word_pairs", large_rows=True)
 
     # One shuffle both sums the pairs and tells each shard which of its own are frequent.
     total = F.sum("n").over(Window.partitionBy("pair"))

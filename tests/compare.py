@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import math
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 
 TABLES = ["camera_messages", "cameras", "ride_profiles", "profile_hours", "sensor_lines", "text_lines"]
 
@@ -62,3 +64,9 @@ def diff(a: list[tuple], b: list[tuple], limit: int = 5) -> str:
     only_a = list((ca - cb).elements())[:limit]
     only_b = list((cb - ca).elements())[:limit]
     return f"spark={len(a)} reference={len(b)}; only spark: {only_a}; only reference: {only_b}"
+
+
+def row_groups(spark, name: str) -> list[tuple[int, int]]:
+    """Rows and row groups of each file of the tables called ``name`` that jobs have staged."""
+    files = glob.glob(f"{spark.conf.get('spark.checkpoint.dir')}/{name}-*/{name}/*.parquet")
+    return [(m.num_rows, m.num_row_groups) for m in (pq.ParquetFile(f).metadata for f in files)]

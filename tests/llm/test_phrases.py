@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from compare import row_groups
 
-from keyweave.llm.phrases import collocations
+from keyweave.llm.phrases import collocations, frequent_phrases
 from keyweave.llm.word_index import WordIndex
 
 
@@ -80,3 +81,13 @@ def test_no_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations(empty).count() == 0
     assert collocations(spark.createDataFrame([("en", "one two")], empty.schema)).count() == 0
+
+
+def test_tasks_hold_one_shard_at_a_time(spark):
+    """Parquet keeps a row group in memory, so the shards of a task must not share one."""
+    rows = [(f"language {i % 20}", "some words that come again") for i in range(100)]
+    frequent_phrases(spark.createDataFrame(rows, "lang string, text string").coalesce(1), 2)
+    for table in ("word_shards", "word_pairs"):
+        written = row_groups(spark, table)
+        assert max(rows for rows, _ in written) > 1
+        assert all(rows == groups for rows, groups in written if rows)
