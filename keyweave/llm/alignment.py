@@ -242,7 +242,7 @@ def align_texts(documents: DataFrame, load: Callable[[], tuple[Tokenizer, Tokeni
     """
     ship_package(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    blocks = stage(texts.mapInArrow(_align(load), BLOCK), "aligned_texts")
+    blocks = stage(texts.mapInArrow(_align(load), BLOCK), "aligned_texts", large_rows=True)
     pairs = blocks.select(F.col("block").alias("asking"), F.posexplode("ids").alias("place", "_id")).select("asking", "place", "_id.*")
     totals = stage(pairs.groupBy("a", "b").agg(F.sum("links").alias("total")), "linked_ids")
     most = totals.groupBy("b").agg(F.max("total").alias("most"))

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from compare import row_groups
 
 from keyweave.llm import alignment, csr
 
@@ -105,3 +106,17 @@ def test_shared_groups(folder):
     links = {(i, j) for rows, columns, _ in alignment.shared_groups(in_a, in_b) for i, j in zip(rows.tolist(), columns.tolist())}
     overlapping = {(i, j) for rows, columns, _ in alignment.overlaps(a, b) for i, j in zip(rows.tolist(), columns.tolist())}
     assert overlapping <= links and len(links) == (in_a.sizes() * in_b.sizes()).sum()
+
+
+def test_tasks_hold_one_block_at_a_time(spark, monkeypatch):
+    """Parquet keeps a row group in memory, so the blocks of a task must not share one."""
+    monkeypatch.setattr(alignment, "STEP_BYTES", 10)
+    monkeypatch.setattr(alignment, "BLOCK_LINKS", 10)
+    pieces = [bytes([i]) for i in range(256)]
+    single_bytes = alignment.Tokenizer(lambda texts: [list(f" {t}".encode()) for t in texts], pieces, np.ones(256, np.int64))
+    documents = spark.createDataFrame([(i, "a text of some length") for i in range(20)], "doc_id long, text string").coalesce(1)
+    found = alignment.align_texts(documents, lambda: (single_bytes, single_bytes)).collect()
+    assert {(r["n_a"], r["n_links"], r["n_best"]) for r in found} == {(22, 22, 22)}
+    written = row_groups(spark, "aligned_texts")
+    assert max(rows for rows, _ in written) > 1
+    assert all(rows == groups for rows, groups in written if rows)
