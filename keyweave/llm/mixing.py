@@ -86,14 +86,20 @@ def plan_mix(sized: DataFrame, passes: int = 2, **settings) -> DataFrame:
             .drop("_source", "_start", "_starts", "trend"))
 
 
+def sort_by_moment(rows: DataFrame, moment: str, *ties: str) -> DataFrame:
+    """``rows`` range-sorted over all tasks by ``moment``, then by ``ties``. Rows without one come last."""
+    order = [F.asc_nulls_last(c) for c in (moment, *ties)]
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def in_training_order(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The documents as the mix reads them: repeated, left out, and range-sorted by
     moment. Rows that share a ``doc_id`` share the plan of that id."""
     moments = (plan.groupBy("doc_id").agg(F.max("positions").alias("_positions"))
                .filter(F.size("_positions") > 0))
-    return (documents.join(moments, documents["doc_id"].eqNullSafe(moments["doc_id"]))
-            .select(*[documents[c] for c in documents.columns], F.explode("_positions").alias("_moment"))
-            .repartitionByRange("_moment").sortWithinPartitions("_moment").drop("_moment"))
+    repeated = (documents.join(moments, documents["doc_id"].eqNullSafe(moments["doc_id"]))
+                .select(*[documents[c] for c in documents.columns], F.explode("_positions").alias("_moment")))
+    return sort_by_moment(repeated, "_moment").drop("_moment")
 
 
 def sizes(documents: DataFrame) -> DataFrame:
@@ -101,6 +107,9 @@ def sizes(documents: DataFrame) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mix of all documents: what it takes of each, and when."""
-    return plan_mix(sizes(read(spark, data_dir, "documents"))).select(
-        "doc_id", "size", "source_size", "target", "taken", "positions")
+    """The mix of all documents, in training order: what it takes of each, and when.
+
+    Documents come in the order in which they are first read; those left out come last.
+    """
+    plan = plan_mix(sizes(read(spark, data_dir, "documents"))).withColumn("_first", F.array_min("positions"))
+    return sort_by_moment(plan, "_first", "doc_id").select("doc_id", "size", "source_size", "target", "taken", "positions")

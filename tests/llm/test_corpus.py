@@ -163,6 +163,14 @@ def test_mix_meets_targets(spark, odd, empty):
     assert order.columns == odd.columns
 
 
+def test_document_mix_is_in_training_order(spark, odd, tmp_path):
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    mix = mixing.document_mix(spark, str(tmp_path)).collect()
+    first = [min(r["positions"], default=math.inf) for r in mix]
+    assert len(mix) == odd.count() and len(set(first)) > 5
+    assert first == sorted(first)
+
+
 def test_moment_inverts_the_schedule(spark):
     for trend in (-0.5, 0.0, 0.5, 1.0):
         t = spark.range(1, 10).select(mixing.moment(F.col("id") * 10, F.lit(100), F.lit(trend)).alias("t")).collect()
