@@ -32,7 +32,6 @@ HALF_KEYS = 12
 HASHES = 2
 BLOCK = 400        # documents of a cluster in one block
 COLUMNS = 8192     # shingles compared at a time
-FEW = 4            # nodes in a bucket that are tied without further evidence
 # Ids up to this many are broadcast: about 30 MB.
 BROADCAST_ROWS = 1_000_000
 _SEEDS = mix(np.arange(1, HALF_KEYS * HASHES + 1, dtype=np.uint64))[:, None]
@@ -126,24 +125,17 @@ def _links(percent: int):
 
 
 def _clusters(nodes: DataFrame) -> DataFrame:
-    """``id`` and ``root`` of nodes that may have similar ones, the root left out.
+    """``a`` and ``root`` of nodes that may have similar ones, the root left out.
 
-    In a table bucket all nodes are tied to its smallest and its largest id. Where
-    many nodes meet, often over one passage, a tie needs a third half key in common:
-    similar nodes there meet in many tables and over many others.
+    All nodes of a table bucket, however many, are tied to its smallest id. So any two
+    that meet in a table are in one cluster, where their full sets are compared.
     """
     half = F.col("half_keys")
     keys = nodes.select("id", F.explode(F.array(*[
         F.xxhash64(F.lit(i * HALF_KEYS + j), half[i], half[j])
         for i, j in combinations(range(HALF_KEYS), 2)])).alias("key"))
-    buckets = (keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-               .filter("low < high"))
-    ties = (keys.join(buckets, "key")
-            .select(F.col("id").alias("a"), F.explode(F.array("low", "high")).alias("b"), (F.col("n") <= FEW).alias("few"))
-            .filter("a != b").groupBy("a", "b").agg(F.max("few").alias("few")))
-    side = lambda name: nodes.select(F.col("id").alias(name), half.alias(f"{name}_keys"))
-    agreeing = F.aggregate(F.zip_with("a_keys", "b_keys", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return components(ties.join(side("a"), "a").join(side("b"), "b").filter(F.col("few") | (agreeing >= 3)))
+    buckets = keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
+    return components(keys.join(buckets, "key").select(F.col("id").alias("a"), F.col("low").alias("b")))
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:

@@ -99,6 +99,13 @@ def test_large_cluster_is_compared_in_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_all_nodes_of_a_large_bucket_meet(spark):
+    """Twenty nodes that agree in two half keys only, so that they meet in a single table."""
+    rows = [(i, [7, 8, *(100 * i + k for k in range(near_duplicates.HALF_KEYS - 2))]) for i in range(1, 21)]
+    found = near_duplicates._clusters(spark.createDataFrame(rows, "id long, half_keys array<long>")).collect()
+    assert {(r["a"], r["root"]) for r in found} == {(i, 1) for i in range(2, 21)}
+
+
 def test_common_lines_are_dropped(spark, odd, empty):
     rows = [(i, f"own {i}\n Shared Line\t\n\nend {i % 2}") for i in range(6)] + [(6, None), (7, ""), (8, "SHARED line")]
     found = {r["doc_id"]: r for r in lines.drop_common_lines(
