@@ -2,16 +2,15 @@
 
 Event times arrive as epoch microseconds (``event_us``) and output times
 leave as ``<name>__us`` columns, so no step depends on the session time zone.
-Each processor keeps a key's pending deadlines in list state and arms a
-single Spark timer at the earliest one. When it fires, every deadline the
-watermark has reached is handled at once and the timer is re-armed at the
-earliest remaining deadline. Deadlines that coincide are kept apart, so each
-token gets its own marker even though Spark keeps one timer per key
-and time.
-
-* :class:`TokenTimers` passes every token on and emits its marker ``delay``
-  after its arrival (deadlines in microseconds, the arrival time's precision).
-  Its key may be any hash bucket; rows carry their word.
+
+:class:`TokenTimers` keeps the timer of every token in its key's state and arms one
+Spark timer at the earliest deadline. When it fires, every token whose deadline the
+watermark has reached gets its marker, and the timer is armed again for the rest.
+Deadlines that coincide are kept apart, so each token gets its own marker even though
+Spark keeps one timer per key and time.
+
+Spark hands rows and state to Python one by one, so a row holds a line's tokens and an
+element of the state the timers of many lines.
 """
 
 from __future__ import annotations
@@ -24,49 +23,6 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 MS = 1_000
 US = 1_000_000
 
-
-def event_us(pdf: pd.DataFrame) -> np.ndarray:
-    return pdf["event_us"].to_numpy().astype("int64")
-
-
-def _ceil_ms(us: int) -> int:
-    return -(-int(us) // MS)
-
-
-class _Deadlines(StatefulProcessor):
-    """Pending rows keyed by a deadline (microseconds), one timer per key."""
-
-    pending_schema: T.StructType   # first field: deadline in microseconds
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.pending = handle.getListState("pending", self.pending_schema)
-
-    def _add(self, rows: list[tuple]) -> None:
-        self.pending.appendList(rows)
-        self.handle.registerTimer(_ceil_ms(min(r[0] for r in rows)))
-
-    def _due(self, timerValues) -> pd.DataFrame | None:
-        """Remove and return the pending rows whose deadline the watermark
-        has reached; re-arm the timer for the rest."""
-        items = list(self.pending.get())
-        if not items:
-            return None
-        pdf = pd.DataFrame(items, columns=self.pending_schema.fieldNames())
-        limit = timerValues.getCurrentWatermarkInMs() * MS
-        first = self.pending_schema.fieldNames()[0]
-        due = pdf[first] <= limit
-        rest = pdf[~due]
-        self.pending.clear()
-        if len(rest):
-            self.pending.put([tuple(int(x) for x in r) for r in rest.itertuples(index=False, name=None)])
-            self.handle.registerTimer(_ceil_ms(rest[first].min()))
-        return pdf[due] if due.any() else None
-
-    def close(self) -> None:
-        pass
-
-
 TOKEN_TIMER_OUT = T.StructType([
     T.StructField("line_id", T.LongType()),
     T.StructField("position", T.IntegerType()),
@@ -77,29 +33,54 @@ TOKEN_TIMER_OUT = T.StructType([
 ])
 
 
-class TokenTimers(_Deadlines):
-    pending_schema = T.StructType([T.StructField("deadline_us", T.LongType()),
-                                   T.StructField("line_id", T.LongType()),
-                                   T.StructField("position", T.IntegerType())])
+TIMERS = np.dtype([("deadline_us", np.int64), ("line_id", np.int64), ("position", np.int32)])
+
+
+class TokenTimers(StatefulProcessor):
+    """Passes the ``words`` of lines on one by one, each with a marker ``delay_s`` after its arrival.
+
+    The key may be any hash bucket of the lines.
+    """
 
     def __init__(self, delay_s: int = 5, label: str = "timer fired"):
         self.delay, self.label = delay_s * US, label
 
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", T.StructType([T.StructField("timers", T.BinaryType())]))
+
+    def _arm(self, timers: np.ndarray) -> None:
+        self.handle.registerTimer(-(-int(timers["deadline_us"].min()) // MS))
+
+    def _rows(self, timers: np.ndarray, kind: str, words, at: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"line_id": timers["line_id"], "position": timers["position"], "kind": kind, "word": words,
+                             "at__us": at, "count": np.int32(1)})
+
     def handleInputRows(self, key, rows, timerValues):
-        pdf = pd.concat(list(rows), ignore_index=True)
-        us = event_us(pdf)
-        self._add(list(zip((us + self.delay).tolist(), pdf["line_id"].tolist(),
-                           pdf["position"].tolist())))
-        yield pd.DataFrame({"line_id": pdf["line_id"], "position": pdf["position"].astype("int32"),
-                            "kind": "token", "word": pdf["word"], "at__us": us,
-                            "count": np.ones(len(pdf), dtype=np.int32)})
+        for lines in rows:
+            sizes = lines["words"].map(len).to_numpy()
+            timers = np.empty(sizes.sum(), TIMERS)
+            if not len(timers):
+                continue
+            timers["deadline_us"] = np.repeat(lines["event_us"].to_numpy(np.int64) + self.delay, sizes)
+            timers["line_id"] = np.repeat(lines["line_id"].to_numpy(np.int64), sizes)
+            timers["position"] = np.arange(1, len(timers) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            self.pending.appendValue((timers.tobytes(),))
+            self._arm(timers)
+            yield self._rows(timers, "token", np.concatenate(lines["words"].to_list()), timers["deadline_us"] - self.delay)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        due = self._due(timerValues)
-        if due is not None:
-            n = len(due)
-            yield pd.DataFrame({"line_id": due["line_id"].astype("int64"),
-                                "position": due["position"].astype("int32"),
-                                "kind": ["timer"] * n, "word": [self.label] * n,
-                                "at__us": due["deadline_us"].to_numpy().astype("int64"),
-                                "count": np.ones(n, dtype=np.int32)})
+        now = timerValues.getCurrentWatermarkInMs() * MS
+        pending = [np.frombuffer(timers, TIMERS) for timers, in self.pending.get()]
+        waiting = [rest for timers in pending if len(rest := timers[timers["deadline_us"] > now])]
+        self.pending.clear()
+        if waiting:
+            self.pending.put([(timers.tobytes(),) for timers in waiting])
+            self._arm(np.concatenate(waiting))
+        for timers in pending:
+            due = timers[timers["deadline_us"] <= now]
+            if len(due):
+                yield self._rows(due, "timer", self.label, due["deadline_us"])
+
+    def close(self) -> None:
+        pass

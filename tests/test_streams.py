@@ -174,6 +174,55 @@ def test_early_updates_let_the_smallest_id_win(spark, tmp_path):
     assert updates.count() == 3
 
 
+class KeptState:
+    """The state of one key: a list, and the timers set for it."""
+
+    def __init__(self):
+        self.values, self.timers = [], []
+
+    def getListState(self, name, schema):
+        return self
+
+    def getCurrentWatermarkInMs(self):
+        return self.now
+
+    def registerTimer(self, ms):
+        self.timers.append(ms)
+
+    def appendValue(self, value):
+        self.values.append(value)
+
+    def put(self, values):
+        self.values = list(values)
+
+    def get(self):
+        return iter(self.values)
+
+    def clear(self):
+        self.values = []
+
+
+def test_token_timers_are_kept_many_to_an_element():
+    import numpy as np
+    import pandas as pd
+
+    from keyweave.streaming.timers import TokenTimers
+
+    state, timers = KeptState(), TokenTimers(5, "timer")
+    timers.init(state)
+    words = [np.array(w, object) for w in (["a", "b"], [], ["a"])] * 1000
+    lines = pd.DataFrame({"line_id": range(3000), "event_us": [i * 1000 for i in range(3000)], "words": words})
+    tokens = pd.concat(timers.handleInputRows((0,), iter([lines]), state))
+    assert tokens["word"].tolist() == ["a", "b", "a"] * 1000 and tokens["position"].tolist() == [1, 2, 1] * 1000
+    assert len(state.values) == 1 and state.timers == [5000]
+    found = []
+    for state.now in (5003, 9000):
+        found.append(pd.concat(timers.handleExpiredTimer((0,), state, None)))
+    assert found[0][["line_id", "position", "at__us"]].values.tolist() == [
+        [0, 1, 5_000_000], [0, 2, 5_000_000], [2, 1, 5_002_000], [3, 1, 5_003_000], [3, 2, 5_003_000]]
+    assert state.timers == [5000, 5005] and len(pd.concat(found)) == 3000 and not state.values
+
+
 def test_waiting_has_no_limit_but_a_given_one(spark):
     from keyweave.streaming.jobs import run_to_end
 
