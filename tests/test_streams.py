@@ -260,6 +260,22 @@ def test_ingest_quarantine_matches_reference(spark, data_root):
                                ["camera_id", "ts", "pass_count", "msg_id", "received_at"])
 
 
+def test_ingest_keeps_raw_messages_of_rejects_only(spark, tmp_path, monkeypatch):
+    from keyweave.sources.tables import CAMERA_MESSAGES
+    from keyweave.streaming import jobs
+
+    payloads = ['{"camera_id": "cam-1", "ts": 1780305600000, "cross_count": 2}', "no JSON"]
+    spark.createDataFrame(list(enumerate(payloads)), "msg_id long, payload string").selectExpr(
+        "msg_id", "1 topic_partition", "timestamp '2026-06-01 10:00:00' received_at", "'cam-1' msg_key", "payload") \
+        .write.parquet(f"{tmp_path}/topic")
+    raw, dedupe = [], jobs.dedupe_frames
+    monkeypatch.setattr(jobs, "dedupe_frames", lambda valid: raw.append(valid.select("msg_key", "payload").collect()) or dedupe(valid))
+    jobs.camera_ingest_job(spark, spark.readStream.schema(CAMERA_MESSAGES).parquet(f"{tmp_path}/topic"),
+                           f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert raw == [[(None, None)]]
+    assert [(r.msg_key, r.payload) for r in jobs.camera_rejects_table(spark, f"{tmp_path}/out").collect()] == [("cam-1", "no JSON")]
+
+
 def test_streams_do_not_depend_on_session_zone(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     zone = spark.conf.get("spark.sql.session.timeZone")
