@@ -30,6 +30,22 @@ def due_ms(us: int) -> int:
     return -(-int(us) // 1000)
 
 
+# Frames summarised at a time: about 50 MB.
+SUMMARISED = 500_000
+
+
+def in_large_parts(parts: Iterable[pd.DataFrame], rows: int = SUMMARISED) -> Iterator[pd.DataFrame]:
+    """The rows of ``parts``, at least ``rows`` at a time but for the last ones."""
+    held, size = [], 0
+    for part in parts:
+        held, size = [*held, part], size + len(part)
+        if size >= rows:
+            yield pd.concat(held, ignore_index=True)
+            held, size = [], 0
+    if size:
+        yield pd.concat(held, ignore_index=True)
+
+
 def timer_job(spark: SparkSession, messages: DataFrame, summarise, columns: str, keys: list[str],
               processor: StatefulProcessor, out_schema: T.StructType, job_dir: str,
               frame_columns: Sequence[str | Column] = (), trigger_s: float | None = None) -> DataFrame:
@@ -45,17 +61,16 @@ def timer_job(spark: SparkSession, messages: DataFrame, summarise, columns: str,
 
     def with_clock(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         latest, rows = 0, None
-        for frames in parts:
-            if len(frames):
-                latest, rows = max(latest, frames["us"].max()), summarise(frames)
-                yield rows.assign(clock_us=None)
+        for frames in in_large_parts(parts):
+            latest, rows = max(latest, frames["us"].max()), summarise(frames)
+            yield rows.assign(clock_us=None)
         if rows is not None:
             yield rows.head(1).assign(clock_us=latest)
 
     frames = validate_camera_messages(messages).where("valid").select(
         "camera_id", F.unix_micros("ts").alias("us"), *frame_columns)
     if trigger_s:
-        rows = frames.mapInPandas(lambda parts: (summarise(part) for part in parts if len(part)), columns)
+        rows = frames.mapInPandas(lambda parts: map(summarise, in_large_parts(parts)), columns)
     else:
         rows = (frames.mapInPandas(with_clock, f"{columns}, clock_us bigint")
                 .withColumn("clock", F.timestamp_micros("clock_us")).withWatermark("clock", "0 seconds")

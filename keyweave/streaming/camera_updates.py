@@ -3,12 +3,13 @@
 A camera's frames are kept in state by slots of time, each frame once (the smallest
 msg_id wins). When frames arrive or a timer fires, a slot works its results out from its own
 frames and puts out those that differ from before. So nothing is read again, a frame may be
-late by any time, and a busy camera spreads over as many keys as it has slots.
+late by any time, and a busy camera spreads over as many keys as it has slots. Spark hands
+rows to Python one by one, so frames travel and are kept many to a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,11 +26,27 @@ RESULT = T.StructType([
     T.StructField("first", T.LongType()),
     T.StructField("second", T.LongType()),
 ])
+# Every slot costs the same few calls, so slots are long: this many idle times.
+IDLE_TIMES_IN_SLOT = 48
 # From a slot, its frames' times in order, their counts and the event time: rows of a time
 # and two numbers, and the next time at which there will be more (or None).
 Results = Callable[[int, np.ndarray, np.ndarray, int], tuple[np.ndarray, int | None]]
 
 
+def packed(frames: pd.DataFrame) -> pd.DataFrame:
+    """One row for each camera and slot, its ``frames`` as bytes: all times, then all msg_ids, then all counts."""
+    frames = frames.sort_values(["camera_id", "slot"], kind="stable")
+    camera, slot = frames["camera_id"].to_numpy(), frames["slot"].to_numpy()
+    first = np.flatnonzero(np.append(True, (camera[1:] != camera[:-1]) | (slot[1:] != slot[:-1])))
+    numbers = frames[["us", "msg_id", "pass_count"]].to_numpy(np.int64).T
+    return pd.DataFrame({"camera_id": camera[first], "slot": slot[first],
+                         "frames": [part.tobytes() for part in np.split(numbers, first[1:], axis=1)]})
+
+
+def unpacked(frames: bytes) -> np.ndarray:
+    return np.frombuffer(frames, np.int64).reshape(3, -1)
+
+
 class SlotResults(StatefulProcessor):
     """Puts out a slot's ``results`` as soon as they change."""
 
@@ -38,32 +55,31 @@ class SlotResults(StatefulProcessor):
 
     def init(self, handle) -> None:
         self.handle = handle
-        numbers = T.ArrayType(T.LongType())
         self.kept = handle.getValueState("frames", T.StructType([
-            T.StructField("us", numbers), T.StructField("msg_id", numbers), T.StructField("pass_count", numbers),
-            T.StructField("told_upto", T.LongType())]))
+            T.StructField("frames", T.BinaryType()), T.StructField("told_upto", T.LongType())]))
 
-    def _update(self, key, new: np.ndarray, now: int) -> pd.DataFrame:
-        """Take in ``new`` frames, columns of time, msg_id and count; return the changed results."""
-        *kept, told_upto = self.kept.get() if self.kept.exists() else ([], [], [], 0)
-        old = np.array(kept, np.int64)
+    def _update(self, key, new: list[bytes], now: int) -> Iterator[pd.DataFrame]:
+        """Take in ``new`` frames, as :func:`packed`; return the changed results."""
+        kept, told_upto = self.kept.get() or (b"", 0)
+        old = unpacked(kept)
         before = set(map(tuple, self.results(key[1], old[0], old[2], told_upto)[0].tolist())) if old.size else set()
-        frames = np.concatenate([old, new], axis=1)
+        frames = np.concatenate([old, *map(unpacked, new)], axis=1)
         frames = frames[:, np.lexsort(frames[1::-1])]
         frames = frames[:, np.diff(frames[0], prepend=-1) != 0]
         found, look_again = self.results(key[1], frames[0], frames[2], now)
         if look_again is not None:
             self.handle.registerTimer(due_ms(look_again))
-        self.kept.update((*frames.tolist(), now))
+        self.kept.update((frames.tobytes(), now))
         changed = np.array([row for row in map(tuple, found.tolist()) if row not in before], np.int64).reshape(-1, 3)
-        return pd.DataFrame({"camera_id": key[0], "at__us": changed[:, 0], "first": changed[:, 1], "second": changed[:, 2]})
+        if len(changed):
+            yield pd.DataFrame({"camera_id": key[0], "at__us": changed[:, 0], "first": changed[:, 1], "second": changed[:, 2]})
 
     def handleInputRows(self, key, rows, timerValues):
-        new = pd.concat([r[["us", "msg_id", "pass_count"]] for r in rows]).to_numpy(np.int64).T
-        yield self._update(key, new, timerValues.getCurrentWatermarkInMs() * 1000)
+        new = [frames for part in rows for frames in part["frames"]]
+        yield from self._update(key, new, timerValues.getCurrentWatermarkInMs() * 1000)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        yield self._update(key, np.zeros((3, 0), np.int64), timerValues.getCurrentWatermarkInMs() * 1000)
+        yield from self._update(key, [], timerValues.getCurrentWatermarkInMs() * 1000)
 
     def close(self) -> None:
         pass
@@ -78,10 +94,9 @@ def slot_job(spark: SparkSession, messages: DataFrame, results: Results, slot_us
     """
     def slots(frames: pd.DataFrame) -> pd.DataFrame:
         own, last = frames["us"] // slot_us, reach(frames["us"]) // slot_us
-        return pd.concat([frames.assign(slot=own), frames.assign(slot=last)[last != own]])
+        return packed(pd.concat([frames.assign(slot=own), frames.assign(slot=last)[last != own]]))
 
-    columns = "camera_id string, us bigint, msg_id bigint, pass_count bigint, slot bigint"
-    return timer_job(spark, messages, slots, columns, ["camera_id", "slot"], SlotResults(results), RESULT, job_dir,
+    return timer_job(spark, messages, slots, "camera_id string, slot bigint, frames binary", ["camera_id", "slot"], SlotResults(results), RESULT, job_dir,
                      ["msg_id", F.col("pass_count").cast("bigint").alias("pass_count")], trigger_s)
 
 
@@ -139,7 +154,7 @@ def status_job(spark: SparkSession, messages: DataFrame, job_dir: str, period_s:
     frames_last_period, up to the stream's greatest frame time.
     """
     period, idle = period_s * US, idle_s * US
-    slot_us = 2 * max(idle, period)
+    slot_us = IDLE_TIMES_IN_SLOT * max(idle, period)
     last_tick = lambda us: (us + idle - 1) // period * period
     rows = slot_job(spark, messages, statuses_of(period, idle, slot_us), slot_us, last_tick, job_dir)
     return latest(rows, "tick", "last_pass_count", "frames_last_period").withColumn(

@@ -223,6 +223,27 @@ def test_token_timers_are_kept_many_to_an_element():
     assert state.timers == [5000, 5005] and len(pd.concat(found)) == 3000 and not state.values
 
 
+def hour_of_frames(spark, monkeypatch, job):
+    """The rows in which ``job`` hands an hour of one camera's frames to its state."""
+    import pandas as pd
+
+    from keyweave.streaming import camera_updates
+
+    steps = []
+    results = spark.createDataFrame([], "camera_id string, at timestamp, first long, second long, batch_id long")
+    monkeypatch.setattr(camera_updates, "timer_job", lambda spark, messages, slots, *rest: steps.append(slots) or results)
+    job(spark, None, "")
+    seconds = range(1780308000, 1780311600)
+    return steps[0](pd.DataFrame({"camera_id": "cam-1", "us": [s * 1_000_000 for s in seconds], "msg_id": seconds, "pass_count": 1}))
+
+
+def test_statuses_take_an_hour_of_frames_in_one_row(spark, monkeypatch):
+    from keyweave.streaming import camera_updates
+
+    rows = hour_of_frames(spark, monkeypatch, camera_updates.status_job)
+    assert len(rows) == 1 and camera_updates.unpacked(rows["frames"][0]).shape == (3, 3600)
+
+
 def test_waiting_has_no_limit_but_a_given_one(spark):
     from keyweave.streaming.jobs import run_to_end
 
