@@ -26,7 +26,8 @@ RESULT = T.StructType([
     T.StructField("first", T.LongType()),
     T.StructField("second", T.LongType()),
 ])
-# Every slot costs the same few calls, so slots are long: this many idle times.
+# Every slot costs the same few calls, so slots are long: this many windows, or idle times.
+WINDOWS_IN_SLOT = 1440
 IDLE_TIMES_IN_SLOT = 48
 # From a slot, its frames' times in order, their counts and the event time: rows of a time
 # and two numbers, and the next time at which there will be more (or None).
@@ -124,7 +125,7 @@ def window_updates_job(spark: SparkSession, messages: DataFrame, job_dir: str, s
     batch_id. Frames of a window never decrease.
     """
     size = size_s * US
-    return slot_job(spark, messages, windows_of(size), 60 * size, lambda us: us, job_dir, trigger_s)
+    return slot_job(spark, messages, windows_of(size), WINDOWS_IN_SLOT * size, lambda us: us, job_dir, trigger_s)
 
 
 def latest_windows(updates: DataFrame) -> DataFrame:

@@ -244,6 +244,12 @@ def test_statuses_take_an_hour_of_frames_in_one_row(spark, monkeypatch):
     assert len(rows) == 1 and camera_updates.unpacked(rows["frames"][0]).shape == (3, 3600)
 
 
+def test_window_updates_take_an_hour_of_frames_in_one_row(spark, monkeypatch):
+    from keyweave.streaming import camera_updates
+
+    assert len(hour_of_frames(spark, monkeypatch, camera_updates.window_updates_job)) == 1
+
+
 def test_waiting_has_no_limit_but_a_given_one(spark):
     from keyweave.streaming.jobs import run_to_end
 
