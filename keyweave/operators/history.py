@@ -9,18 +9,22 @@ late frames and not with the number of moments.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice, pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keyweave.functions.parse import validate_camera_messages
-from keyweave.operators.machines import Machine
+from keyweave.operators.machines import Frames, Machine
 from keyweave.operators.scan import millis_chunk
 from keyweave.session import ship_package, stage
 
 SPAN = ["camera_id", "part"]
+ALWAYS = 2**63 - 1     # ``until`` of what still holds
+ROWS_AT_ONCE = 10_000
 
 
 def frame_versions(messages: DataFrame, moment_of: Callable[[Column], Column]) -> DataFrame:
@@ -39,16 +43,41 @@ def frame_versions(messages: DataFrame, moment_of: Callable[[Column], Column]) -
             .withColumn("until", F.lead("since").over(in_order)).drop("_winner", "msg_id"))
 
 
-def _at(frames: pd.DataFrame, moment: int) -> pd.DataFrame:
-    return frames[(frames["since"] <= moment) & ~(frames["until"] <= moment)]
+def _at(frames: Frames, moment: int) -> Frames:
+    known = (frames["since"] <= moment) & (frames["until"] > moment)
+    return {c: values[known] for c, values in frames.items()}
 
 
-def _summaries(machine: Machine):
-    def run(key, frames: pd.DataFrame) -> pd.DataFrame:
-        moments = sorted(frames["since"].unique().tolist())
-        return pd.DataFrame({"camera_id": key[0], "part": key[1], "since": moments,
-                             "summary": [machine.summary(_at(frames, m)) for m in moments]})
-    return run
+def _pieces(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[tuple[str, int], Frames]]:
+    """Cut sorted batches where a new span begins."""
+    for batch in batches:
+        columns = {c: batch[c].to_numpy() for c in batch}
+        camera, part = (columns[c] for c in SPAN)
+        begins = np.flatnonzero((camera[1:] != camera[:-1]) | (part[1:] != part[:-1])) + 1
+        for first, end in pairwise([0, *begins.tolist(), len(batch)]):
+            if first < end:
+                yield (camera[first], int(part[first])), {c: values[first:end] for c, values in columns.items()}
+
+
+def _for_each_span(rows: DataFrame, find: Callable[[tuple[str, int], Frames], Iterable[tuple]], schema: str) -> DataFrame:
+    """The rows that ``find`` gives for the key and the columns of each span.
+
+    Spans are many and small, so tasks read them one after another from large batches. A task
+    holds one span and one batch at a time.
+    """
+    names = [column.split()[0] for column in schema.split(", ")]
+
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for key, pieces in groupby(_pieces(batches), lambda piece: piece[0]):
+            pieces = [columns for _, columns in pieces]
+            yield from find(key, {c: np.concatenate([p[c] for p in pieces]) for c in pieces[0]})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = found(batches)
+        while some := list(islice(rows, ROWS_AT_ONCE)):
+            yield pd.DataFrame(some, columns=names)
+
+    return rows.repartition(*SPAN).sortWithinPartitions(*SPAN).mapInPandas(run, schema)
 
 
 def _states(machine: Machine):
@@ -85,21 +114,29 @@ def detections_over_time(frames: DataFrame, machine: Machine) -> DataFrame:
     moment ``since`` on and before ``until``; a row that stays the same may come in several pieces.
     """
     ship_package(frames.sparkSession)
-    frames = stage(frames.select("camera_id", F.unix_micros("ts").alias("ts"), *machine.frame_columns, "since", "until",
-                                 millis_chunk(F.col("ts")).alias("part")), "frame_versions")
-    summaries = frames.groupBy(*SPAN).applyInPandas(
-        _summaries(machine), "camera_id string, part bigint, since bigint, summary array<bigint>")
+    columns = ["ts", *machine.frame_columns, "since", "until"]
+    frames = stage(frames.withColumns({"ts": F.unix_micros("ts"), "until": F.coalesce("until", F.lit(ALWAYS)),
+                                       "part": millis_chunk(F.col("ts"))}).select(*SPAN, *columns), "frame_versions")
+
+    def summarise(key: tuple[str, int], frames: Frames) -> Iterator[tuple]:
+        for moment in np.unique(frames["since"]).tolist():
+            yield *key, moment, machine.summary(_at(frames, moment))
+
+    summaries = _for_each_span(frames, summarise, "camera_id string, part bigint, since bigint, summary array<bigint>")
     states = stage(summaries.groupBy("camera_id").applyInPandas(
         _states(machine), "camera_id string, part bigint, since bigint, state array<bigint>"), "states_over_time")
 
-    def find(key, frames: pd.DataFrame, states: pd.DataFrame) -> pd.DataFrame:
-        states = states.sort_values("since")
-        untils = [*states["since"].tolist()[1:], None]
-        rows = [(key[0], *row, since, until) for since, until, state in zip(states["since"], untils, states["state"])
-                for row in machine.rows(_at(frames, since), [int(x) for x in state])]
-        return pd.DataFrame(rows, columns=["camera_id", *machine.row_columns, "since", "until"]).astype({"until": "Int64"})
-
-    found = frames.groupBy(*SPAN).cogroup(states.groupBy(*SPAN)).applyInPandas(
-        find, f"camera_id string, {', '.join(f'{c} bigint' for c in machine.row_columns)}, since bigint, until bigint")
+    def find(key: tuple[str, int], rows: Frames) -> Iterator[tuple]:
+        is_state = rows["is_state"]
+        frames = {c: rows[c][~is_state] for c in columns}
+        states = sorted(zip(rows["since"][is_state].tolist(), rows["state"][is_state]), key=lambda state: state[0])
+        for (since, state), (until, _) in pairwise([*states, (ALWAYS, None)]):
+            for row in machine.rows(_at(frames, since), [int(x) for x in state]):
+                yield key[0], *row, since, until
+
+    # The states of a span travel with its frames.
+    both = frames.withColumn("is_state", F.lit(False)).unionByName(
+        states.withColumns({"is_state": F.lit(True)} | {c: F.lit(0) for c in columns if c != "since"}), allowMissingColumns=True)
+    found = _for_each_span(both, find, f"camera_id string, {', '.join(f'{c} bigint' for c in machine.row_columns)}, since bigint, until bigint")
     return found.select("camera_id", *[F.timestamp_micros(c).alias(c.removesuffix("_us")) if c.endswith("_us") else F.col(c)
-                                       for c in machine.row_columns], "since", "until")
+                                       for c in machine.row_columns], "since", F.nullif("until", F.lit(ALWAYS)).alias("until"))

@@ -9,6 +9,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from keyweave.operators import history
 from keyweave.plans import camera, ride_reports
 from keyweave.sources.tables import read_table
 
@@ -56,6 +57,22 @@ def received_before(spark, folder: str, moment: dt.datetime, name: str) -> str:
     return part
 
 
+def test_spans_are_read_many_at_a_time(spark):
+    """Spans end within a batch, go on over several, or share one."""
+    sizes = {("a", 0): 1, ("a", 1): 12, ("b", 1): 4, ("b", -2): 5, ("c", 7): 2}
+    rows = spark.createDataFrame([(*key, n) for key, size in sizes.items() for n in range(size)],
+                                 "camera_id string, part bigint, n bigint").repartition(3)
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, 5)
+    try:
+        found = history._for_each_span(rows, lambda key, columns: [(*key, sorted(columns["n"].tolist()))],
+                                       "camera_id string, part bigint, all array<bigint>").collect()
+    finally:
+        spark.conf.set(name, usual)
+    assert sorted((r.camera_id, r.part, r["all"]) for r in found) == sorted((*key, list(range(size))) for key, size in sizes.items())
+
+
 def test_restated_reports(spark, late_topic):
     report = lambda folder: {(r.camera_id, r.day): (r.rides, r.riders) for r in camera.daily_report(spark, folder).collect()}
     final, want = report(late_topic), {}
