@@ -303,6 +303,25 @@ def test_ingest_keeps_raw_messages_of_rejects_only(spark, tmp_path, monkeypatch)
     assert [(r.msg_key, r.payload) for r in jobs.camera_rejects_table(spark, f"{tmp_path}/out").collect()] == [("cam-1", "no JSON")]
 
 
+FRAME_JOBS = {"rides": streams.ride_stream}
+
+
+@pytest.mark.parametrize("name", sorted(FRAME_JOBS))
+def test_frame_jobs_keep_no_raw_messages_of_frames(spark, data_root, monkeypatch, name):
+    from keyweave.streaming import jobs
+
+    raw, dedupe = [], jobs.dedupe_frames
+
+    def look(frames):
+        if "payload" in frames.columns:
+            raw.append(frames.where("payload is not null or msg_key is not null").count())
+        return dedupe(frames)
+
+    monkeypatch.setattr(jobs, "dedupe_frames", look)
+    FRAME_JOBS[name](spark, f"{data_root}/sf0.001")
+    assert raw == [0]
+
+
 def test_streams_do_not_depend_on_session_zone(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     zone = spark.conf.get("spark.sql.session.timeZone")
