@@ -303,7 +303,19 @@ def test_ingest_keeps_raw_messages_of_rejects_only(spark, tmp_path, monkeypatch)
     assert [(r.msg_key, r.payload) for r in jobs.camera_rejects_table(spark, f"{tmp_path}/out").collect()] == [("cam-1", "no JSON")]
 
 
-FRAME_JOBS = {"rides": streams.ride_stream}
+def board_stream(spark, data_dir):
+    from keyweave.plans.ride_reports import board_of
+    from keyweave.session import new_run_dir
+    from keyweave.sources.tables import read_table_stream
+    from keyweave.streaming import jobs
+
+    topic = read_table_stream(spark, data_dir, "camera_messages").selectExpr(
+        "cast(msg_key as binary) key", "cast(payload as binary) value", "topic_partition partition", "msg_id offset", "received_at timestamp")
+    run = new_run_dir(spark, "board")
+    jobs.ride_board_job(spark, topic, lambda frames: board_of(frames, spark, data_dir), f"{run}/out", f"{run}/checkpoint")
+
+
+FRAME_JOBS = {"rides": streams.ride_stream, "board": board_stream}
 
 
 @pytest.mark.parametrize("name", sorted(FRAME_JOBS))
