@@ -315,7 +315,7 @@ def board_stream(spark, data_dir):
     jobs.ride_board_job(spark, topic, lambda frames: board_of(frames, spark, data_dir), f"{run}/out", f"{run}/checkpoint")
 
 
-FRAME_JOBS = {"rides": streams.ride_stream, "board": board_stream, "cycles": streams.cycle_stream}
+FRAME_JOBS = {"rides": streams.ride_stream, "board": board_stream, "cycles": streams.cycle_stream, "departures": streams.departure_stream}
 
 
 @pytest.mark.parametrize("name", sorted(FRAME_JOBS))
