ride_board_job: read each frame once to work out the board

Symptom: The board read its frames back from files, then sorted and joined them again for every figure it needs.
Evidence: Over 2.9 million messages it read 5.81 million rows and shuffled 394 MB; the plan had 51 exchanges.
Fix: New frames come from the batch at hand. They are cut into runs within each span of time, and all figures follow from these runs, which are written once. Scans over segments no longer join their chunk table to itself.
Effect: at 1 GB of input CPU 1770 -> 1031 s, shuffle 5.67 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 12.82 -> 4.65 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 537 -> 436 MB; at 6 GB of input CPU 7273 -> 4376 s, shuffle 32.60 -> 16.70 GB, spill 19.82 -> 6.49 GB, read 79.86 -> 27.82 GB, longest task 57 -> 44 s, peak JVM execution memory of a task 739 -> 755 MB; with hot keys, at 1 GB of input CPU 1739 -> 1019 s, shuffle 5.67 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 12.85 -> 4.65 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 537 -> 436 MB.

@@ -176,8 +176,8 @@ def last_n(
     return joined.select(*[c for c in base.columns], trimmed.alias(out))
 
 
-def _carry_open_segment(chunks: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    """Per chunk, the open segment carried in from earlier chunks.
+def _carry_open_segment(chunks: DataFrame, keys: list[str], sums: list[str], kept: Sequence[str] = ()) -> DataFrame:
+    """Per chunk, the open segment carried in from earlier chunks, beside the ``kept`` columns.
 
     ``chunks`` has, per (key, chunk): ``_has_start`` (a segment starts inside
     the chunk), ``_end_start`` and ``_end_<s>`` (the segment open at the chunk's
@@ -198,7 +198,7 @@ def _carry_open_segment(chunks: DataFrame, keys: list[str], sums: list[str]) ->
         *[F.col(f"_pre_{s}").alias(f"pre_{s}") for s in sums]))).over(before)
     carried = with_prefix.withColumn("_j", last)
     return carried.select(
-        *keys, CHUNK,
+        *keys, CHUNK, *kept,
         F.col("_j.start").alias("_carry_start"),
         *[F.coalesce(F.col(f"_j.{s}") + (F.col(f"_pre_{s}") - F.col(f"_all_{s}")) - F.col(f"_j.pre_{s}"),
                      F.col(f"_pre_{s}") - F.col(f"_all_{s}"))
@@ -258,9 +258,8 @@ def segments(
          .otherwise(F.col("_all_n")).alias("_end_n"),
         F.when(inner.isNotNull(), F.col("_all_total") - inner["tot_before"])
          .otherwise(F.col("_all_total")).alias("_end_total"))
-    carry = _carry_open_segment(chunks, keys, ["n", "total"])
-    info = chunks.select(*part, "_first_m", "_first_starts").join(carry, on=part)
-    joined = local.join(info, on=part, how="left")
+    carry = _carry_open_segment(chunks, keys, ["n", "total"], ["_first_m", "_first_starts"])
+    joined = local.join(carry, on=part, how="left")
     ls = F.col("_lstart")
     start_m = (F.when(ls.isNotNull(), ls["m"])
                 .when(F.col("_first_starts"), F.col("_first_m"))

@@ -61,7 +61,7 @@ def settings_backtest(spark: SparkSession, data_dir: str, peak_frames: Sequence[
     frames = staged_frames(spark, data_dir)
     classified = (frames.select("camera_id", "ts", "pass_count", _each(min_pass).alias("min_pass"))
                   .withColumn("status", F.when(F.col("pass_count") >= F.col("min_pass"), PEAK).otherwise(VALLEY)))
-    runs = stage(class_runs(classified, ["camera_id", "min_pass"]), "runs")
+    runs = stage(class_runs(classified, ["camera_id", "min_pass"]).drop("last_count"), "runs")
     rides = (episodes_of(for_each_length(runs), keys, F.col("peak_frames"), F.col("valley_frames"))
              .where("ended and start_time is not null")
              .select(*keys, F.col("start_time").alias("at"), F.lit(0).alias("departure"), "end_time", "riders"))
@@ -87,13 +87,14 @@ def board_of(frames: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame
 
     Columns: camera_id, last_frame_at, last_pass_count, last_departed_at and last_riders
     (of its latest ride, null if none), and boarded: riders of the episode still open.
+    ``frames`` is read once; the rest follows from its runs.
     """
     keys = ["camera_id", "peak_frames", "valley_frames"]
-    classified = frames_by_profile(frames, spark, data_dir)
-    last_frames = classified.groupBy("camera_id").agg(
-        F.max("ts").alias("last_frame_at"), F.max_by("pass_count", "ts").alias("last_pass_count"))
+    runs = stage(class_runs(frames_by_profile(frames, spark, data_dir), keys), "runs")
+    last_frames = runs.groupBy("camera_id").agg(
+        F.max("run_end").alias("last_frame_at"), F.max_by("last_count", "run_end").alias("last_pass_count"))
     departed = F.when(F.col("ended"), F.col("end_time"))
-    rides = (episodes_of(class_runs(classified, keys), keys, F.col("peak_frames"), F.col("valley_frames"))
+    rides = (episodes_of(runs, keys, F.col("peak_frames"), F.col("valley_frames"))
              .groupBy("camera_id").agg(
                  F.max(departed).alias("last_departed_at"), F.max_by("riders", departed).alias("last_riders"),
                  F.coalesce(F.sum(F.when(~F.col("ended"), F.col("riders"))), F.lit(0)).alias("boarded")))

@@ -282,9 +282,9 @@ def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, ch
     so replays, retries in later batches and re-run batches leave one row per
     key and the result does not depend on how the input was split.
 
-    ``then`` is called with the frames of each micro-batch and its id once they are
-    written. With a ``trigger`` such as ``{"processingTime": "10 seconds"}`` the job keeps
-    running until its query is stopped.
+    ``then`` is called with the frames of each micro-batch, copies included, and its id once
+    they are written. With a ``trigger`` such as ``{"processingTime": "10 seconds"}`` the job
+    keeps running until its query is stopped.
     """
     # Both outputs read the kept batch, which holds the raw message of rejects only.
     raw = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in ("msg_key", "payload")]
@@ -295,11 +295,12 @@ def camera_ingest_job(spark: SparkSession, messages: DataFrame, out_dir: str, ch
         bad = (batch.where(~F.col("valid"))
                .select("msg_id", "msg_key", "received_at", "payload", "reason").distinct())
         write_batch(bad, f"{out_dir}/rejects", batch_id)
-        good = dedupe_frames(batch.where("valid")).select(*FRAME_SCHEMA.fieldNames())
+        valid = batch.where("valid")
+        good = dedupe_frames(valid).select(*FRAME_SCHEMA.fieldNames())
         spans = good.withColumn("part", span_of(F.col("ts"))).hint("rebalance", "part")    # few files for each span
         write_batch(spans, f"{out_dir}/frames", batch_id, parts=["part"])
         if then:
-            then(good, batch_id)
+            then(valid.select(*FRAME_SCHEMA.fieldNames()), batch_id)
         batch.unpersist()
 
     q = (checked.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -316,9 +317,15 @@ def frame_parts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{out_dir}/frames")
 
 
-def frames_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The upserted frames: one row per (camera_id, ts), smallest msg_id."""
-    parts = read_batches(spark, f"{out_dir}/frames", FRAME_SCHEMA)
+def frames_table(spark: SparkSession, out_dir: str, new: DataFrame | None = None, batch_id: int | None = None) -> DataFrame:
+    """The upserted frames: one row per (camera_id, ts), smallest msg_id.
+
+    With ``new``, the frames of micro-batch ``batch_id`` are taken from there, not from its files.
+    """
+    if new is None:
+        parts = read_batches(spark, f"{out_dir}/frames", FRAME_SCHEMA)
+    else:
+        parts = frame_parts(spark, out_dir).where(F.col("batch_id") != batch_id).drop("batch_id", "part").unionByName(new)
     return dedupe_frames(parts).select(*FRAME_SCHEMA.fieldNames())
 
 
@@ -350,10 +357,9 @@ def ride_board_job(spark: SparkSession, topic: DataFrame, board_of: Callable[[Da
     """
     def update(new: DataFrame, batch_id: int) -> None:
         touched = new.select("camera_id").distinct()
-        frames = frames_table(spark, out_dir).join(touched, "camera_id", "left_semi").persist()
+        frames = frames_table(spark, out_dir, new, batch_id).join(touched, "camera_id", "left_semi")
         rows = board_of(frames).withColumn("updated_in", F.lit(batch_id).cast("bigint"))
         write_batch(rows.select(*BOARD_SCHEMA.fieldNames()), f"{out_dir}/board", batch_id)
-        frames.unpersist()
 
     camera_ingest_job(spark, topic_messages(topic), out_dir, checkpoint, trigger, update)
 

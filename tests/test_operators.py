@@ -151,6 +151,44 @@ def test_ride_detectors_match_models(spark, seed):
     assert got == expect_rides
 
 
+def model_runs(counts, threshold):
+    """counts in order, each (second, count) -> rows of class_runs for one camera."""
+    out = []
+    for second, count in counts:
+        status = 1 if count >= threshold else -1
+        if not out or out[-1][2] != status:
+            out.append([at(second), at(second), status, 0, 0, count])
+        out[-1][1], out[-1][3:] = at(second), [out[-1][3] + 1, out[-1][4] + count, count]
+    return out
+
+
+RUN_COLUMNS = ["run_start", "run_end", "status", "run_len", "run_riders", "last_count"]
+
+
+def test_runs_across_chunks_and_with_repeated_frames(spark):
+    rng = random.Random(5)
+    counts = {c: sorted((s, rng.choice([0, 0, 1, 3])) for s in rng.sample(range(400), 150)) for c in ("a", "b")}
+    counts["b"] = [f for f in counts["b"] for _ in range(2)]
+    frames = spark.createDataFrame([(c, at(s), n) for c, rows in counts.items() for s, n in rows],
+                                   "camera_id string, ts timestamp, pass_count int")
+    want = sorted((c, *run) for c, rows in counts.items() for run in model_runs(rows, 1))
+    classified = rides.classify_fixed(frames)
+    for closing in (None, F.lit(3)):
+        runs = rides.class_runs(classified, ["camera_id"], 16_000, closing)
+        assert sorted(map(tuple, runs.select("camera_id", *RUN_COLUMNS).collect())) == want
+
+
+def test_board_reads_frames_once(spark, data_root, tmp_path):
+    from keyweave.plans import camera
+    from keyweave.plans.ride_reports import board_of
+
+    data_dir = f"{data_root}/sf0.001"
+    camera.frames(spark, data_dir).write.parquet(f"{tmp_path}/frames")
+    board = board_of(spark.read.parquet(f"{tmp_path}/frames"), spark, data_dir)
+    assert board.count() > 0
+    assert not [f for f in board.inputFiles() if str(tmp_path) in f]
+
+
 def test_chunked_line_scans_match_reference(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     con = duck(data_dir)

@@ -334,6 +334,24 @@ def test_frame_jobs_keep_no_raw_messages_of_frames(spark, data_root, monkeypatch
     assert raw == [0]
 
 
+def test_frames_at_hand_are_not_read_again(spark, tmp_path):
+    from keyweave.streaming import jobs
+
+    def batch(i, *rows):
+        frames = spark.createDataFrame(rows, "camera_id string, second long, pass_count int, msg_id long").selectExpr(
+            "camera_id", "timestamp_seconds(second) ts", "pass_count", "msg_id", "timestamp_seconds(second) received_at")
+        jobs.write_batch(frames.selectExpr("*", "0L part"), f"{tmp_path}/frames", i, parts=["part"])
+        return frames
+
+    batch(0, ("a", 1, 4, 10), ("a", 2, 5, 11))
+    new = batch(1, ("a", 2, 6, 9), ("a", 3, 7, 12), ("a", 3, 7, 12))
+    table = jobs.frames_table(spark, str(tmp_path), new, 1)
+    assert sorted(r.pass_count for r in table.collect()) == [4, 6, 7]
+    assert sorted(r.pass_count for r in jobs.frames_table(spark, str(tmp_path)).collect()) == [4, 6, 7]
+    read = table._jdf.queryExecution().executedPlan().toString()
+    assert "isnotnull(batch_id" in read and "NOT (batch_id" in read.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_streams_do_not_depend_on_session_zone(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     zone = spark.conf.get("spark.sql.session.timeZone")
